@@ -46,30 +46,55 @@ def schema_fields(schema: T.StructType) -> list[dict]:
     ]
 
 
-def parse_schema_json(text: str | None) -> T.StructType | None:
-    """Parse a schema in Spark's JSON form; None when it is not one."""
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-        if not isinstance(value, dict) or value.get("type") != "struct":
+def _schema_parser():
+    """Build the schema-JSON parser as a closure.
+
+    Spark ships a closure to executors by value, so parsing works on workers
+    without the package installed there.
+    """
+
+    def parse(text):
+        import json
+
+        from pyspark.sql.types import StructType
+
+        if text is None:
+            return None
+        try:
+            value = json.loads(text)
+            if not isinstance(value, dict) or value.get("type") != "struct":
+                return None
+            return StructType.fromJson(value)
+        except Exception:
             return None
-        schema = T.StructType.fromJson(value)
-    except Exception:
-        return None
-    return schema
 
+    return parse
+
+
+parse_schema_json = _schema_parser()
+parse_schema_json.__doc__ = "Parse a schema in Spark's JSON form; None when it is not one."
+
+
+def _canonical_fields_udf():
+    parse = _schema_parser()
+
+    def canonical(docs: pd.Series) -> pd.Series:
+        import json
 
-def canonical_fields_json(text: str | None) -> str | None:
-    schema = parse_schema_json(text)
-    if schema is None:
-        return None
-    return json.dumps(schema_fields(schema))
+        def one(text):
+            schema = parse(text)
+            if schema is None:
+                return None
+            return json.dumps(
+                [
+                    {"name": f.name, "type_json": f.dataType.json(), "type_name": f.dataType.simpleString()}
+                    for f in schema.fields
+                ]
+            )
 
+        return docs.map(one)
 
-@F.pandas_udf(T.StringType())
-def _canonical_fields_udf(docs: pd.Series) -> pd.Series:
-    return docs.map(canonical_fields_json)
+    return F.pandas_udf(canonical, T.StringType())
 
 
 def fields_from_json(schema_json: Column) -> Column:
@@ -78,7 +103,7 @@ def fields_from_json(schema_json: Column) -> Column:
     Parsing uses Spark's own schema JSON reader (a small vectorised helper);
     everything after it stays in JVM expressions.
     """
-    return F.from_json(_canonical_fields_udf(schema_json), FIELDS_TYPE)
+    return F.from_json(_canonical_fields_udf()(schema_json), FIELDS_TYPE)
 
 
 def fields_literal(schema: T.StructType) -> Column:
