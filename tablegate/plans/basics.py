@@ -88,3 +88,43 @@ def dedup_by_id_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct rows that differ only in case or edge white space."""
     return near_duplicate_groups(read_landing_table(spark, data_dir, "user_records"))
+
+
+# DuckDB statements over the landing tables (registered as views under their
+# names) that state what the jobs above return; the tests compare with them.
+USER_COLUMNS_SQL = (
+    "registration_dttm, id, first_name, last_name, email, gender, ip_address, "
+    "cc, country, birthdate, salary, title, comments"
+)
+ALL_USER_ROWS_SQL = "SELECT * FROM user_records"
+RENAMED_CARD_COLUMN_SQL = (
+    "SELECT registration_dttm, id, first_name, last_name, email, gender, ip_address, "
+    "cc AS cc_mod, country, birthdate, salary, title, comments FROM user_records"
+)
+IDS_UP_TO_BOUND_SQL = "SELECT * FROM user_records WHERE id <= 50000"
+DISTINCT_USER_ROWS_SQL = "SELECT DISTINCT * FROM user_records"
+DUPLICATE_ROWS_SQL = (
+    f"SELECT {USER_COLUMNS_SQL}, count(*) AS copies FROM user_records "
+    f"GROUP BY ALL HAVING count(*) > 1"
+)
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM user_records),
+n AS (
+  SELECT registration_dttm, id,
+         lower(regexp_replace(first_name, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS first_name,
+         lower(regexp_replace(last_name, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS last_name,
+         lower(regexp_replace(email, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS email,
+         lower(regexp_replace(gender, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS gender,
+         lower(regexp_replace(ip_address, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS ip_address,
+         lower(regexp_replace(cc, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS cc,
+         lower(regexp_replace(country, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS country,
+         lower(regexp_replace(birthdate, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS birthdate,
+         salary,
+         lower(regexp_replace(title, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS title,
+         lower(regexp_replace(comments, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS comments
+  FROM d)
+SELECT id, registration_dttm, count(*) AS variants FROM n
+GROUP BY registration_dttm, id, first_name, last_name, email, gender, ip_address, cc, country,
+         birthdate, salary, title, comments
+HAVING count(*) >= 2
+"""

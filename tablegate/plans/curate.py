@@ -194,3 +194,18 @@ def curation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# DuckDB statements over the landing tables that state the curated rows and
+# the run report; the tests compare the jobs with them.
+CURATED_USER_ROWS_SQL = (
+    "SELECT DISTINCT registration_dttm, id, first_name, last_name, email, gender, ip_address, "
+    "cc AS cc_mod, country, birthdate, salary, title, comments FROM user_records"
+)
+CURATION_SUMMARY_SQL = """
+SELECT 'pass' AS verdict, 0 AS n_violations, count(*) AS rows_in,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM user_records)) AS rows_out,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM user_records)) AS duplicates_removed,
+       count(*) FILTER (WHERE id IS NULL) AS null_id_rows
+FROM user_records
+"""

@@ -97,3 +97,29 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "arrived_ts",
     ).withColumn("days_late", F.datediff(utc_date(F.col("arrived_ts")), F.col("path_date")).cast("int"))
     return dated.where(F.col("path_date").isNotNull() & (F.col("days_late") > 1))
+
+
+# DuckDB statements over the manifest that state what the jobs return.
+LANDING_DAILY_VOLUME_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_ts, file_id) > 1 AS redelivered
+  FROM landing_files)
+SELECT dataset, CAST(timezone('UTC', arrived_ts) AS DATE) AS arrival_date,
+       count(*) AS files, sum(size_bytes) AS bytes, sum(row_count) AS parquet_rows,
+       count(*) FILTER (WHERE redelivered) AS redeliveries
+FROM f GROUP BY ALL
+"""
+REDELIVERED_PATHS_SQL = """
+SELECT path, count(*) AS deliveries, arg_min(file_id, (arrived_ts, file_id)) AS first_file_id,
+       min(arrived_ts) AS first_arrived_ts, max(arrived_ts) AS last_arrived_ts
+FROM landing_files GROUP BY path HAVING count(*) > 1
+"""
+LATE_FILES_SQL = """
+WITH d AS (
+  SELECT file_id, path, arrived_ts,
+         CAST(try_strptime(regexp_extract(path, '^landing/[^/]+/(\\d{4}/\\d{2}/\\d{2})/', 1), '%Y/%m/%d') AS DATE) AS path_date
+  FROM landing_files)
+SELECT file_id, path, path_date, arrived_ts,
+       CAST(date_diff('day', path_date, CAST(timezone('UTC', arrived_ts) AS DATE)) AS INTEGER) AS days_late
+FROM d WHERE path_date IS NOT NULL AND date_diff('day', path_date, CAST(timezone('UTC', arrived_ts) AS DATE)) > 1
+"""

@@ -223,3 +223,114 @@ def reconcile_counts(landing: DataFrame, curated: DataFrame, key: str = "country
 def reconcile_curated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = curate_user_batch(spark, data_dir)
     return reconcile_counts(_users(spark, data_dir), curated)
+
+
+# DuckDB statements over the landing tables that state what the reports
+# return; the tests compare the jobs with them.
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, {pos} AS position, count(*) AS rows, "
+    f"count(*) - count({name}) AS nulls, "
+    + (f"count(*) FILTER (WHERE {name} = '')" if kind == "text" else "CAST(NULL AS BIGINT)")
+    + f" AS empty_strings, count(DISTINCT {name}) AS distinct_values FROM user_records"
+    for pos, (name, kind) in enumerate(
+        [("registration_dttm", "ts"), ("id", "int"), ("first_name", "text"), ("last_name", "text"),
+         ("email", "text"), ("gender", "text"), ("ip_address", "text"), ("cc", "text"),
+         ("country", "text"), ("birthdate", "text"), ("salary", "double"), ("title", "text"),
+         ("comments", "text")],
+        start=1,
+    )
+)
+REGISTRATIONS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', registration_dttm) AS DATE) AS day, count(*) AS registrations,
+       count(DISTINCT id) AS distinct_ids
+FROM (SELECT DISTINCT * FROM user_records) WHERE registration_dttm IS NOT NULL GROUP BY 1
+"""
+TOP_TITLES_PER_COUNTRY_SQL = """
+WITH u AS (
+  SELECT country, title, count(DISTINCT id) AS users FROM user_records
+  WHERE country IS NOT NULL AND country <> '' AND title IS NOT NULL AND title <> '' AND id IS NOT NULL
+  GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY users DESC, title) AS rank FROM u)
+SELECT country, CAST(rank AS INTEGER) AS rank, title, users FROM r WHERE rank <= 3
+"""
+SALARY_BY_TITLE_SQL = """
+SELECT title, count(*) AS n, min(salary) AS min_salary, max(salary) AS max_salary, avg(salary) AS avg_salary
+FROM (SELECT DISTINCT * FROM user_records) WHERE salary IS NOT NULL AND NOT isnan(salary) GROUP BY title
+"""
+REGISTRATION_HISTORY_SQL = f"""
+SELECT id, min(registration_dttm) AS first_registration, max(registration_dttm) AS last_registration,
+       count(*) AS registrations,
+       count(DISTINCT nullif(lower({_TRIM.format(c='email')}), '')) AS distinct_emails
+FROM (SELECT DISTINCT * FROM user_records) WHERE id IS NOT NULL GROUP BY id
+"""
+FIELD_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM user_records WHERE id IS NOT NULL AND registration_dttm IS NOT NULL),
+t AS (SELECT id FROM d GROUP BY id, registration_dttm HAVING count(*) > 1),
+k AS (SELECT * FROM d WHERE id NOT IN (SELECT id FROM t)),
+l AS (
+  SELECT *, lag(registration_dttm) OVER w AS p_ts, lag(first_name) OVER w AS p_first_name,
+         lag(last_name) OVER w AS p_last_name, lag(email) OVER w AS p_email, lag(gender) OVER w AS p_gender,
+         lag(ip_address) OVER w AS p_ip_address, lag(cc) OVER w AS p_cc, lag(country) OVER w AS p_country,
+         lag(birthdate) OVER w AS p_birthdate, lag(salary) OVER w AS p_salary, lag(title) OVER w AS p_title,
+         lag(comments) OVER w AS p_comments
+  FROM k WINDOW w AS (PARTITION BY id ORDER BY registration_dttm))
+SELECT id, p_ts AS from_ts, registration_dttm AS to_ts,
+       list_filter([
+         CASE WHEN first_name IS DISTINCT FROM p_first_name THEN 'first_name' END,
+         CASE WHEN last_name IS DISTINCT FROM p_last_name THEN 'last_name' END,
+         CASE WHEN email IS DISTINCT FROM p_email THEN 'email' END,
+         CASE WHEN gender IS DISTINCT FROM p_gender THEN 'gender' END,
+         CASE WHEN ip_address IS DISTINCT FROM p_ip_address THEN 'ip_address' END,
+         CASE WHEN cc IS DISTINCT FROM p_cc THEN 'cc' END,
+         CASE WHEN country IS DISTINCT FROM p_country THEN 'country' END,
+         CASE WHEN birthdate IS DISTINCT FROM p_birthdate THEN 'birthdate' END,
+         CASE WHEN salary IS DISTINCT FROM p_salary THEN 'salary' END,
+         CASE WHEN title IS DISTINCT FROM p_title THEN 'title' END,
+         CASE WHEN comments IS DISTINCT FROM p_comments THEN 'comments' END], lambda x: x IS NOT NULL) AS changed_columns
+FROM l WHERE p_ts IS NOT NULL
+"""
+FIELD_FORMATS_SQL = r"""
+WITH v AS (
+  SELECT
+    email, ip_address, birthdate, gender, cc,
+    NOT (len(string_split(email, '@')) = 2 AND strpos(email, '@') > 1
+         AND strpos(split_part(email, '@', 2), '.') > 0 AND NOT regexp_matches(email, '\s')) AS email_bad,
+    NOT (regexp_matches(ip_address, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
+         AND list_bool_and(list_transform(string_split(ip_address, '.'), lambda o: TRY_CAST(o AS INTEGER) <= 255))) AS ip_bad,
+    NOT (regexp_matches(birthdate, '^\d{1,2}/\d{1,2}/\d{4}$')
+         AND try_strptime(birthdate, '%m/%d/%Y') IS NOT NULL) AS birthdate_bad,
+    gender NOT IN ('Female', 'Male', 'Non-binary') AS gender_bad,
+    NOT regexp_matches(cc, '^\d{13,19}$') AS cc_bad
+  FROM user_records)
+SELECT 'email' AS column_name, count(*) FILTER (WHERE email <> '') AS checked, count(*) FILTER (WHERE email <> '' AND email_bad) AS failed FROM v
+UNION ALL SELECT 'ip_address', count(*) FILTER (WHERE ip_address <> ''), count(*) FILTER (WHERE ip_address <> '' AND ip_bad) FROM v
+UNION ALL SELECT 'birthdate', count(*) FILTER (WHERE birthdate <> ''), count(*) FILTER (WHERE birthdate <> '' AND birthdate_bad) FROM v
+UNION ALL SELECT 'gender', count(*) FILTER (WHERE gender <> ''), count(*) FILTER (WHERE gender <> '' AND gender_bad) FROM v
+UNION ALL SELECT 'cc', count(*) FILTER (WHERE cc <> ''), count(*) FILTER (WHERE cc <> '' AND cc_bad) FROM v
+"""
+NORMALIZED_BIRTHDATES_SQL = r"""
+WITH t AS (SELECT DISTINCT birthdate, trim(birthdate) AS b FROM user_records WHERE birthdate IS NOT NULL)
+SELECT birthdate,
+       CAST(CASE WHEN regexp_matches(b, '^\d{1,2}/\d{1,2}/\d{4}$') THEN try_strptime(b, '%m/%d/%Y')
+                 WHEN regexp_matches(b, '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(b, '%Y-%m-%d') END AS DATE) AS birth_date
+FROM t
+"""
+USERS_SHARING_EMAIL_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT nullif(lower({_TRIM.format(c='email')}), '') AS email, id FROM user_records)
+SELECT email, count(*) AS n_ids, list_sort(list(id)) AS ids FROM p
+WHERE email IS NOT NULL AND id IS NOT NULL GROUP BY email HAVING count(*) >= 2
+"""
+SHARED_IPS_SQL = """
+SELECT ip_address, count(DISTINCT id) AS distinct_ids FROM user_records
+WHERE ip_address IS NOT NULL AND ip_address <> '' AND id IS NOT NULL
+GROUP BY ip_address HAVING count(DISTINCT id) >= 20
+"""
+RECONCILED_COUNTS_SQL = """
+WITH l AS (SELECT country, count(*) AS landing_rows FROM user_records GROUP BY country),
+c AS (SELECT country, count(*) AS curated_rows FROM (SELECT DISTINCT * FROM user_records) GROUP BY country)
+SELECT l.country, landing_rows, curated_rows, landing_rows - curated_rows AS removed
+FROM l JOIN c ON l.country IS NOT DISTINCT FROM c.country
+"""
