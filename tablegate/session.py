@@ -86,3 +86,15 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         if name.endswith(suffix):
             out.append(str(p))
     return sorted(out)
+
+
+def readable_path(file_uri: str) -> str:
+    """A path Spark's readers open as exactly this file.
+
+    ``_metadata.file_path`` gives URL-encoded URIs; readers take glob
+    patterns, so the decoded path has its glob characters escaped.
+    """
+    from urllib.parse import unquote
+
+    path = unquote(file_uri)
+    return "".join("\\" + ch if ch in "*?[]{}\\" else ch for ch in path)
