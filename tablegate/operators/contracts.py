@@ -26,6 +26,8 @@ from tablegate.functions.schema import (
 from tablegate.sources.sinks import write_text_document
 
 VIOLATION_COLUMNS = ["rule", "column_name", "expected_type", "actual_type"]
+# Distinct footer shapes up to which their verdict table is broadcast.
+MAX_BROADCAST_SHAPES = 10_000
 
 
 class ContractViolation(Exception):
@@ -246,3 +248,34 @@ def fingerprint_groups(files: DataFrame) -> DataFrame:
 
 def contract_violations_column(fields: Column, contract: T.StructType) -> Column:
     return violations(fields, fields_literal(contract))
+
+
+def audit_files(spark: SparkSession, folder: str, contract: T.StructType) -> DataFrame:
+    """Verdict per Parquet file of ``folder`` from its own footer.
+
+    Output: file_path, verdict ('pass' or 'fail'), n_violations and the
+    violations.  No row group is read; pass the passing paths to
+    ``spark.read.parquet`` to read only those files.
+    """
+    from tablegate.sources.footers import footer_fingerprints, list_data_files, shapes
+
+    prints = footer_fingerprints(spark, list_data_files(spark, folder))
+    verdicts = []
+    for fingerprint, schema in shapes(spark, prints).items():
+        found = schema_violations(schema, contract)
+        verdicts.append((fingerprint, "fail" if found else "pass", len(found), [tuple(v[c] for c in VIOLATION_COLUMNS) for v in found]))
+    table = spark.createDataFrame(
+        verdicts,
+        "fingerprint string, verdict string, n_violations int, "
+        "violations array<struct<rule:string,column_name:string,expected_type:string,actual_type:string>>",
+    )
+    # One row per distinct shape; broadcast only while that stays small.
+    shaped = F.broadcast(table) if len(verdicts) <= MAX_BROADCAST_SHAPES else table
+    return prints.join(shaped, "fingerprint").select("file_path", "verdict", "n_violations", "violations")
+
+
+def passing_files(audit: DataFrame) -> list[str]:
+    """Paths of the files that passed, ready for ``spark.read.parquet``."""
+    from tablegate.session import readable_path
+
+    return [readable_path(r["file_path"]) for r in audit.where(F.col("verdict") == "pass").select("file_path").collect()]

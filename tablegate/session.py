@@ -98,3 +98,11 @@ def readable_path(file_uri: str) -> str:
 
     path = unquote(file_uri)
     return "".join("\\" + ch if ch in "*?[]{}\\" else ch for ch in path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder``, hidden ones included."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))

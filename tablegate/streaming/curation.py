@@ -62,8 +62,13 @@ def start_gate(
     glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
+    interval: str = "10 seconds",
 ):
-    """Start the gate query over the files arriving in ``source``."""
+    """Start the gate query over the files arriving in ``source``.
+
+    With ``available_now`` it processes what is there and stops; otherwise
+    it keeps polling every ``interval``.
+    """
     # Only the file of each row is selected, so no row value is decoded
     # before its file has passed the check.
     stream = file_stream(spark, source, contract, glob, max_files).select(
@@ -72,7 +77,7 @@ def start_gate(
     writer = stream.writeStream.foreachBatch(_gate(contract, f"{work}/gated", f"{work}/quarantine")).option(
         "checkpointLocation", f"{work}/checkpoints/gate"
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -89,6 +94,7 @@ def start_curate(
     work: str,
     max_files: int | None = None,
     available_now: bool = True,
+    interval: str = "10 seconds",
 ):
     """Start the curation query from the gated zone into ``work/sink``."""
     make_dirs(spark, f"{work}/gated")
@@ -104,7 +110,7 @@ def start_curate(
         .outputMode("append")
         .option("checkpointLocation", f"{work}/checkpoints/curate")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(f"{work}/sink")
 
 
