@@ -171,7 +171,21 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Parse a raw_lines-shaped table (file_format 'csv' or 'json') in one pass."""
+    """Parse a raw_lines-shaped table (file_format 'csv' or 'json') in one pass.
+
+    The typing expressions are large; filter the result only after
+    materialising it (``materialized_parse``), since a filter on ``status``
+    pushed below the parse would repeat the parse for every reference.
+    """
     csv = parse_csv_lines(lines.where(F.col("file_format") == "csv"))
     js = parse_json_lines(lines.where(F.col("file_format") == "json"))
     return csv.unionByName(js)
+
+
+def materialized_parse(parsed: DataFrame) -> DataFrame:
+    """Parsed lines written once to the session's checkpoint folder, so that
+    quarantine and accepted rows are cut from one parse pass."""
+    from tablegate.session import checkpoint_root
+
+    checkpoint_root(parsed.sparkSession)
+    return parsed.checkpoint(eager=True)

@@ -18,8 +18,9 @@ from tablegate.sources.files import read_landing_table
 # Relative standard error of the distinct-email sketch (about 0.9% at the
 # resulting precision), well inside a 5% bound at 95% confidence.
 EMAIL_SKETCH_RSD = 0.01
-# Relative standard error of the distinct-row sketch, inside a 2% bound.
-ROW_SKETCH_RSD = 0.005
+# Relative standard error of the distinct-row sketch (about 0.6% at the
+# resulting precision), so a 2% bound holds at more than three sigma.
+ROW_SKETCH_RSD = 0.007
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 2000
 QUANTILES = [0.5, 0.9, 0.99]
@@ -44,12 +45,16 @@ def approx_distinct_emails_by_country(spark: SparkSession, data_dir: str) -> Dat
 def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row count and a sketch estimate of distinct whole rows.
 
-    Doubles are normalised first so NaN and -0.0 hash like their equals.
+    Each row is reduced to a 64-bit hash of its values (doubles normalised so
+    NaN and -0.0 hash like their equals) and fed to a HyperLogLog++ sketch:
+    one pass, and only the sketch registers are shuffled.  Hash collisions
+    among 10^9 distinct rows are expected well below one.
     """
     df = _users(spark, data_dir)
+    row_hash = F.xxhash64(*normalized_columns(df))
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct(*normalized_columns(df)), ROW_SKETCH_RSD).cast("double").alias("est_distinct_rows"),
+        F.approx_count_distinct(row_hash, ROW_SKETCH_RSD).cast("double").alias("est_distinct_rows"),
     )
 
 

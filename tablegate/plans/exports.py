@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.exports import USER_COLUMNS, parse_csv_lines, parse_export_lines, parse_json_lines
+from tablegate.functions.exports import USER_COLUMNS, materialized_parse, parse_csv_lines, parse_export_lines, parse_json_lines
 from tablegate.plans.curate import contract_v1, curate_frame
 from tablegate.session import new_work_dir
 from tablegate.sources.files import read_landing_table
@@ -33,8 +33,9 @@ def curate_exports(spark: SparkSession, parsed: DataFrame, data_dir: str, label:
 
     The typed rows are checked against contract v1 before anything is written.
     """
-    rows = accepted_rows(parsed)
-    curated = curate_frame(rows, contract_v1(spark, data_dir))
+    contract = contract_v1(spark, data_dir)
+    parsed = materialized_parse(parsed)
+    curated = curate_frame(accepted_rows(parsed), contract)
     work = new_work_dir(spark, label)
     write_table(quarantined(parsed), f"{work}/quarantine")
     write_table(curated, f"{work}/curated")
@@ -58,7 +59,7 @@ def curate_json_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that cannot become a contract row, with its reason."""
-    return quarantined(parse_export_lines(_lines(spark, data_dir)))
+    return quarantined(materialized_parse(parse_export_lines(_lines(spark, data_dir))))
 
 
 def file_quality(parsed: DataFrame) -> DataFrame:

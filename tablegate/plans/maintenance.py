@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.exports import parse_export_lines
+from tablegate.functions.exports import materialized_parse, parse_export_lines
 from tablegate.functions.time import utc_date, utc_month
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.conform import cast_losses, conform_drifted
@@ -137,7 +137,7 @@ def curate_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One curated table from the Parquet batch, the conformed drift batch and
     the accepted CSV and JSON export rows; each source is checked first."""
     contract = contract_v1(spark, data_dir)
-    lines = parse_export_lines(read_landing_table(spark, data_dir, "raw_lines"))
+    lines = materialized_parse(parse_export_lines(read_landing_table(spark, data_dir, "raw_lines")))
     sources = [
         read_landing_table(spark, data_dir, "user_records"),
         conformed_drift(spark, data_dir),
