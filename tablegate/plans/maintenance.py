@@ -3,6 +3,8 @@ partitioned writes, compaction, snapshot diffs and multi-source curation."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tablegate.operators.dedup import latest_per_key
 from tablegate.operators.merge import append_new_rows, snapshot_diff, upsert_latest
 from tablegate.plans.curate import contract_v1, curate_frame, curate_user_batch
 from tablegate.plans.exports import accepted_rows, quarantined
-from tablegate.session import new_work_dir
+from tablegate.session import new_work_dir, path_exists, rename_path
 from tablegate.sources.files import read_landing_table
 from tablegate.sources.sinks import cap_partitions, write_table
 
@@ -75,12 +77,24 @@ def upsert_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_month(curated: DataFrame, target: str, month: str) -> None:
-    """Replace only partition ``month`` of a target partitioned by
-    registration_month with ``curated``'s rows of that month."""
-    rows = curated.withColumn("registration_month", utc_month(F.col("registration_dttm")))
-    rows.where(F.col("registration_month") == month).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("registration_month").parquet(target)
+    """Replace only partition ``month`` of a table partitioned by
+    registration_month with ``curated``'s rows of that month.
+
+    The month is written to a hidden staging folder; the old partition folder
+    is then moved aside to a hidden sibling (kept, never deleted, and skipped
+    by readers) and the new one renamed into place.  A rerun with the same
+    rows gives the same table.
+    """
+    spark = curated.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    part = f"{target.rstrip('/')}/registration_month={month}"
+    staged = f"{target.rstrip('/')}/.registration_month={month}.staging-{tag}"
+    rows = curated.where(utc_month(F.col("registration_dttm")) == month)
+    rows.write.parquet(staged)
+    if path_exists(spark, part) and not rename_path(spark, part, f"{target.rstrip('/')}/.registration_month={month}.replaced-{tag}"):
+        raise RuntimeError(f"could not move {part} aside")
+    if not rename_path(spark, staged, part):
+        raise RuntimeError(f"could not move the backfilled month into {part}")
 
 
 def backfill_by_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_BACKFILL_MONTH) -> DataFrame:

@@ -70,6 +70,11 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def _hidden(name: str) -> bool:
+    # Spark's file readers skip these names.
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Data files directly or recursively under ``folder``, skipping hidden and
     ``_``-prefixed entries the way Spark's file readers do."""
@@ -80,7 +85,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         st = it.next()
         p = st.getPath()
         rel = str(p.toUri().getPath())[len(str(hpath.toUri().getPath())):]
-        if any(part.startswith(("_", ".")) and "=" not in part for part in rel.split("/") if part):
+        if any(_hidden(part) for part in rel.split("/") if part):
             continue
         name = p.getName()
         if name.endswith(suffix):

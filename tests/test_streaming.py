@@ -2,6 +2,7 @@
 stage as several files so that micro-batches, state and restarts matter."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -90,7 +91,10 @@ def test_watermark_dedup_drops_copies(spark, sf, users):
 def test_routing_stream_matches_batch(spark, sf):
     work = new_work_dir(spark, "test-route")
     files = spark.read.parquet(f"{sf}/landing_files.parquet")
-    _stage(files.orderBy("arrived_ts", "file_id"), f"{work}/in", 4)
+    # Files arrive one after another in arrival order, as the stream sees them.
+    ranked = files.withColumn("_k", F.ntile(4).over(Window.orderBy("arrived_ts", "file_id")))
+    for k in range(1, 5):
+        ranked.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(f"{work}/in")
     contract = contract_v1(spark, sf)
     stream = route_stream(file_stream(spark, f"{work}/in", files.schema, max_files=1), contract)
     q = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start(f"{work}/out")
