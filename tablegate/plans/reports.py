@@ -130,21 +130,31 @@ def field_changes(df: DataFrame, key: str = "id", order: str = "registration_dtt
 
     Keys with two rows at the same time are left out.  The predecessor of a
     row is found within its (key, UTC day) window; the first row of a day
-    takes the last row of the key's previous day from a per-day summary.  So
-    a key with very many rows is spread over its days instead of one window.
+    takes the last row of the key's previous day from a per-day summary,
+    which also carries whether the day holds a tie.  A key with very many
+    rows is so spread over its days instead of one window, and the plan
+    shuffles the rows twice (dedup, then by key and day) plus the summary.
     """
     others = [c for c in df.columns if c not in (key, order)]
     rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
-    tied = rows.groupBy(key, order).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(key)
-    rows = rows.join(tied, key, "left_anti").withColumn("_day", utc_date(F.col(order)))
+    # One partitioning by (key, day) serves both windows and the day summary.
+    rows = rows.withColumn("_day", utc_date(F.col(order))).repartition(key, "_day")
     packed = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in others])
     in_day = Window.partitionBy(key, "_day").orderBy(order)
-    rows = rows.withColumn("_prev", F.lag(packed).over(in_day))
-    last_of_day = rows.groupBy(key, "_day").agg(F.max(packed).alias("_last"))
+    same_time = Window.partitionBy(key, "_day", order)
+    rows = rows.withColumn("_prev", F.lag(packed).over(in_day)).withColumn(
+        "_tie", F.count(F.lit(1)).over(same_time) > 1
+    )
+    days = rows.groupBy(key, "_day").agg(F.max(packed).alias("_last"), F.max("_tie").alias("_tie_day"))
     by_day = Window.partitionBy(key).orderBy("_day")
-    carried = last_of_day.select(key, "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    rows = rows.join(carried, [key, "_day"]).withColumn("_p", F.coalesce("_prev", "_prev_day"))
-    rows = rows.where(F.col("_p").isNotNull())
+    carried = days.select(
+        key,
+        "_day",
+        F.lag("_last").over(by_day).alias("_prev_day"),
+        F.max("_tie_day").over(Window.partitionBy(key)).alias("_tied_key"),
+    )
+    rows = rows.join(carried, [key, "_day"]).where(~F.col("_tied_key"))
+    rows = rows.withColumn("_p", F.coalesce("_prev", "_prev_day")).where(F.col("_p").isNotNull())
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_p")[c]), F.lit(c)) for c in others]),
         lambda x: x.isNotNull(),
