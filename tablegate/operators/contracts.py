@@ -158,20 +158,34 @@ def table_fields_frame(spark: SparkSession, tables: dict[str, DataFrame], datase
     )
 
 
-def footer_verdicts(files: DataFrame, contract: T.StructType, schema_col: str = "schema_json") -> DataFrame:
-    """Add verdict and n_violations for a footer schema column against a contract.
-
-    verdict is 'unreadable' when the footer does not parse, else 'pass' or
-    'fail'; n_violations is null when unreadable.
-    """
-    fields = fields_from_json(F.col(schema_col))
-    with_fields = files.withColumn("_fields", fields)
+def _judged(docs: DataFrame, doc_col: str, contract: T.StructType) -> DataFrame:
+    fields = fields_from_json(F.col(doc_col))
+    with_fields = docs.withColumn("_fields", fields)
     v = violations(F.col("_fields"), fields_literal(contract))
     n = F.when(F.col("_fields").isNull(), F.lit(None)).otherwise(F.size(v)).cast("int")
-    verdict = (
-        F.when(F.col("_fields").isNull(), "unreadable").when(F.size(v) == 0, "pass").otherwise("fail")
-    )
-    return with_fields.withColumn("verdict", verdict).withColumn("n_violations", n).drop("_fields")
+    verdict = F.when(F.col("_fields").isNull(), "unreadable").when(F.size(v) == 0, "pass").otherwise("fail")
+    return with_fields.withColumn("verdict", verdict).withColumn("n_violations", n).withColumn(
+        "violations", F.when(F.col("_fields").isNotNull(), v)
+    ).drop("_fields")
+
+
+def footer_verdicts(
+    files: DataFrame, contract: T.StructType, schema_col: str = "schema_json", per_row: bool = False
+) -> DataFrame:
+    """Add verdict, n_violations and violations for a footer schema column.
+
+    verdict is 'unreadable' when the footer is null or does not parse, else
+    'pass' or 'fail'; n_violations is null when unreadable.  Footers repeat
+    across deliveries, so each distinct document is parsed once and the
+    verdicts joined back; ``per_row`` parses row by row instead (for streams,
+    which cannot join with themselves).
+    """
+    if per_row:
+        return _judged(files, schema_col, contract)
+    docs = files.select(F.col(schema_col).alias("_doc")).where(F.col("_doc").isNotNull()).distinct()
+    judged = _judged(docs, "_doc", contract)
+    joined = files.join(judged, files[schema_col] == judged["_doc"], "left")
+    return joined.withColumn("verdict", F.coalesce("verdict", F.lit("unreadable"))).drop("_doc")
 
 
 def lint_registry(registry: DataFrame) -> DataFrame:

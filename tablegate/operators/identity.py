@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds; each round at least halves nothing in
-# the worst case, so the bound is generous and reaching it is an error.
+# Upper bound on propagation rounds.  Labels travel one id-value-id hop per
+# round, so the rounds needed grow with the longest chain of links; reaching
+# the bound is reported as an error rather than returning partial groups.
 MAX_ROUNDS = 200
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame, node: str = "id", value: str = "key")
 
     checkpoint_root(spark)
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(MAX_ROUNDS):
         value_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         proposed = e.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))

@@ -50,6 +50,19 @@ def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_files(files, contract_v1(spark, data_dir))
 
 
+def landing_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of each Parquet delivery that the router quarantines:
+    file_id, path, rule, column_name, expected_type and actual_type."""
+    files = read_landing_table(spark, data_dir, "landing_files")
+    marked = footer_verdicts(mark_redeliveries(files), contract_v1(spark, data_dir))
+    failing = marked.where(
+        ~F.col("redelivered") & (F.col("file_format") == "parquet") & (F.col("verdict") == "fail")
+    )
+    return failing.select("file_id", "path", F.explode("violations").alias("v")).select(
+        "file_id", "path", "v.rule", "v.column_name", "v.expected_type", "v.actual_type"
+    )
+
+
 def landing_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, Parquet rows and re-deliveries per dataset and UTC arrival date."""
     files = mark_redeliveries(read_landing_table(spark, data_dir, "landing_files"))

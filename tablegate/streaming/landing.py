@@ -45,7 +45,7 @@ def mark_stream_redeliveries(files: DataFrame) -> DataFrame:
 def route_stream(files: DataFrame, contract: T.StructType) -> DataFrame:
     """Decide each arriving manifest row once: redelivered, unsupported,
     curate or quarantine (with the footer's violation count)."""
-    marked = footer_verdicts(mark_stream_redeliveries(files), contract)
+    marked = footer_verdicts(mark_stream_redeliveries(files), contract, per_row=True)
     action = (
         F.when(F.col("redelivered"), "redelivered")
         .when(~F.col("file_format").isin(SUPPORTED_FORMATS), "unsupported")

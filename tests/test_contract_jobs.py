@@ -177,3 +177,15 @@ def test_exported_contract_equals_v1(spark, sf, registry):
     doc = contracts.export_batch_contract(spark, sf).first()["schema_json"]
     v1 = sorted((r for r in registry if r["dataset"] == "userdata" and r["version"] == 1), key=lambda r: r["published_ts"])[0]
     assert T.StructType.fromJson(json.loads(doc)) == T.StructType.fromJson(json.loads(v1["schema_json"]))
+
+
+def test_listed_violations_add_up_to_routing_counts(spark, sf):
+    from collections import Counter
+
+    listed = Counter(r["file_id"] for r in landing.landing_file_violations(spark, sf).collect())
+    routed = {
+        r["file_id"]: r["n_violations"]
+        for r in landing.route_landing_files(spark, sf).collect()
+        if r["action"] == "quarantine" and r["n_violations"] is not None
+    }
+    assert dict(listed) == routed
