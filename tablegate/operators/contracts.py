@@ -264,16 +264,17 @@ def contract_violations_column(fields: Column, contract: T.StructType) -> Column
     return violations(fields, fields_literal(contract))
 
 
-def audit_files(spark: SparkSession, folder: str, contract: T.StructType) -> DataFrame:
-    """Verdict per Parquet file of ``folder`` from its own footer.
+def audit_file_list(spark: SparkSession, files, contract: T.StructType) -> DataFrame:
+    """Verdict per Parquet file from its own footer.
 
+    ``files`` is a list of paths or a DataFrame with a ``file_path`` column.
     Output: file_path, verdict ('pass' or 'fail'), n_violations and the
-    violations.  No row group is read; pass the passing paths to
-    ``spark.read.parquet`` to read only those files.
+    violations.  Footers are fingerprinted on executors; Spark reads the
+    schema of one file per distinct fingerprint.  No row group is read.
     """
-    from tablegate.sources.footers import footer_fingerprints, list_data_files, shapes
+    from tablegate.sources.footers import footer_fingerprints, shapes
 
-    prints = footer_fingerprints(spark, list_data_files(spark, folder))
+    prints = footer_fingerprints(spark, files)
     verdicts = []
     for fingerprint, schema in shapes(spark, prints).items():
         found = schema_violations(schema, contract)
@@ -288,6 +289,14 @@ def audit_files(spark: SparkSession, folder: str, contract: T.StructType) -> Dat
     return prints.join(shaped, "fingerprint").select("file_path", "verdict", "n_violations", "violations")
 
 
+def audit_files(spark: SparkSession, folder: str, contract: T.StructType) -> DataFrame:
+    """Verdict per Parquet file of ``folder`` from its own footer; pass the
+    passing paths to ``spark.read.parquet`` to read only those files."""
+    from tablegate.sources.footers import list_data_files
+
+    return audit_file_list(spark, list_data_files(spark, folder), contract)
+
+
 def passing_files(audit: DataFrame) -> list[str]:
     """Paths of the files that passed, ready for ``spark.read.parquet``."""
     from tablegate.session import readable_path

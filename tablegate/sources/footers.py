@@ -54,10 +54,16 @@ def _footer_fingerprints():
     return read
 
 
-def footer_fingerprints(spark: SparkSession, files: list[str]) -> DataFrame:
-    """(file_path, fingerprint) for each file, computed on executors."""
-    paths = spark.createDataFrame([(f,) for f in files], "file_path string")
-    parallel = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+def footer_fingerprints(spark: SparkSession, files: "list[str] | DataFrame") -> DataFrame:
+    """(file_path, fingerprint) for each file, computed on executors.
+
+    ``files`` is a list of paths or a DataFrame with a ``file_path`` column.
+    """
+    if isinstance(files, DataFrame):
+        paths = files.select("file_path")
+    else:
+        paths = spark.createDataFrame([(f,) for f in files], "file_path string")
+    parallel = spark.sparkContext.defaultParallelism * 4
     return paths.repartition(parallel).mapInPandas(_footer_fingerprints(), "file_path string, fingerprint string")
 
 

@@ -3,8 +3,9 @@
 Two queries, each restartable from its own checkpoint:
 
 1. The gate reads the stream of arriving files, takes only the list of
-   files of each micro-batch (bounded per trigger) and checks every file's
-   own footer schema against the contract before any of its rows is read.  Rows of passing
+   files of each micro-batch (bounded per trigger), fingerprints their
+   footers on executors and checks each distinct footer shape against the
+   contract before any row of those files is read.  Rows of passing
    files are written to a gated zone, violations of failing files to a
    quarantine zone (one folder per micro-batch, written once).
 2. The curation stream reads the gated zone, renames and tags the card
@@ -24,11 +25,14 @@ from pyspark.sql import types as T
 
 from tablegate.functions.rows import normalized_float
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
-from tablegate.operators.contracts import schema_violations
+from tablegate.operators.contracts import audit_file_list
 from tablegate.session import make_dirs, readable_path
 from tablegate.streaming.common import file_stream, read_changelog, run_to_end, write_epoch
 
 KEY_SALARY = "__salary_key"
+# Files the gate takes per micro-batch unless told otherwise; bounds the
+# per-batch file list and footer checks.
+GATE_FILES_PER_TRIGGER = 1000
 
 
 def _gate(contract: T.StructType, gated: str, quarantine: str):
@@ -36,15 +40,14 @@ def _gate(contract: T.StructType, gated: str, quarantine: str):
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        passing, failing = [], []
-        files = sorted(r["file_path"] for r in batch.distinct().collect())
-        for uri in files:
-            path = readable_path(uri)
-            found = schema_violations(spark.read.parquet(path).schema, contract)
-            if found:
-                failing += [(uri, v["rule"], v["column_name"], v["expected_type"], v["actual_type"]) for v in found]
-            else:
-                passing.append(path)
+        audit = audit_file_list(spark, batch.select("file_path").distinct(), contract).collect()
+        passing = [readable_path(r["file_path"]) for r in audit if r["verdict"] == "pass"]
+        failing = [
+            (r["file_path"], v["rule"], v["column_name"], v["expected_type"], v["actual_type"])
+            for r in audit
+            if r["verdict"] == "fail"
+            for v in r["violations"]
+        ]
         if failing:
             schema = "file_path string, rule string, column_name string, expected_type string, actual_type string"
             write_epoch(spark.createDataFrame(failing, schema), quarantine, epoch_id)
@@ -71,7 +74,7 @@ def start_gate(
     """
     # Only the file of each row is selected, so no row value is decoded
     # before its file has passed the check.
-    stream = file_stream(spark, source, contract, glob, max_files).select(
+    stream = file_stream(spark, source, contract, glob, max_files or GATE_FILES_PER_TRIGGER).select(
         F.col("_metadata.file_path").alias("file_path")
     )
     writer = stream.writeStream.foreachBatch(_gate(contract, f"{work}/gated", f"{work}/quarantine")).option(
