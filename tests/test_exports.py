@@ -6,7 +6,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablegate.functions.exports import USER_COLUMNS, parse_export_lines
 from tablegate.plans import exports

@@ -1,7 +1,5 @@
 """Merges, backfills, partitioned writes and multi-source curation."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

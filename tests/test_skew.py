@@ -9,7 +9,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablegate.operators.dedup import latest_per_key
 from tablegate.plans.analytics import link_identities

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tablegate.functions.exports import parse_export_lines
-from tablegate.operators.conform import conform_drifted
 from tablegate.operators.dedup import latest_per_key
 from tablegate.plans.curate import contract_v1, curate_frame
 from tablegate.plans.landing import route_files
 from tablegate.session import new_work_dir
 from tablegate.streaming import jobs
 from tablegate.streaming.common import file_stream
-from tablegate.streaming.curation import curate_stream, dedup_within_watermark
-from tablegate.streaming.landing import quarantine_stream, route_stream
+from tablegate.streaming.curation import curate_stream
+from tablegate.streaming.landing import route_stream
 
 
 def _stage(df, folder, parts):
