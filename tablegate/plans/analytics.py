@@ -36,6 +36,7 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_emails_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct normalised emails per country (within 5%)."""
     emails = _users(spark, data_dir).select("country", normalized_email(F.col("email")).alias("e"))
     return emails.where(F.col("e").isNotNull()).groupBy("country").agg(
         F.approx_count_distinct("e", EMAIL_SKETCH_RSD).cast("double").alias("est_distinct_emails")
@@ -59,6 +60,7 @@ def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_salary_quantiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile salary per country within 1% rank error."""
     df = _users(spark, data_dir).where(F.col("salary").isNotNull() & ~F.isnan("salary"))
     q = F.percentile_approx("salary", QUANTILES, QUANTILE_ACCURACY)
     return df.groupBy("country").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
@@ -95,6 +97,7 @@ def sample_distinct_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame
 
 
 def sample_users_stratified(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A repeatable 1% sample of the distinct rows; every stratum keeps its share."""
     return sample_distinct_rows(_users(spark, data_dir), fraction, seed)
 
 
@@ -116,4 +119,5 @@ def link_identities(df: DataFrame) -> DataFrame:
 
 
 def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids grouped into identities linked by shared emails or card numbers."""
     return link_identities(_users(spark, data_dir))

@@ -72,6 +72,7 @@ def curate(
 
 
 def contract_v1(spark: SparkSession, data_dir: str) -> T.StructType:
+    """The userdata v1 landing contract from the registry (earliest publication)."""
     registry = read_landing_table(spark, data_dir, "schema_contracts")
     return parse_contract(registry_contract(registry, "userdata", 1))
 

@@ -46,6 +46,7 @@ def route_files(files: DataFrame, contract: T.StructType) -> DataFrame:
 
 
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: redelivered, unsupported, curate or quarantine (with violations)."""
     files = read_landing_table(spark, data_dir, "landing_files")
     return route_files(files, contract_v1(spark, data_dir))
 

@@ -34,6 +34,7 @@ def conformed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_drifted_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift batch renamed, cast and trimmed to contract v1's 13 columns."""
     return conformed_drift(spark, data_dir)
 
 
@@ -125,6 +126,7 @@ def write_by_day(curated: DataFrame, target: str) -> str:
 
 
 def write_curated_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows written with one folder per UTC registration date, read back."""
     curated = curate_frame(read_landing_table(spark, data_dir, "user_records"), contract_v1(spark, data_dir))
     target = new_work_dir(spark, "by-day") + "/curated"
     write_by_day(curated, target)

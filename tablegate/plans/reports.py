@@ -76,6 +76,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def profile_user_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, empty strings and distinct values for every column."""
     return column_profile(_users(spark, data_dir))
 
 
@@ -168,6 +169,7 @@ def field_changes(df: DataFrame, key: str = "id", order: str = "registration_dtt
 
 
 def field_changes_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that changed between consecutive registrations of each id."""
     return field_changes(_users(spark, data_dir))
 
 
@@ -210,6 +212,7 @@ def users_sharing_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ip_shared_by_many_ids(spark: SparkSession, data_dir: str, min_ids: int = SHARED_IP_MIN_IDS) -> DataFrame:
+    """IP addresses used by at least ``min_ids`` distinct ids (shared gateways)."""
     df = _users(spark, data_dir)
     valid = F.col("ip_address").isNotNull() & (F.col("ip_address") != "") & F.col("id").isNotNull()
     counts = df.where(valid).groupBy("ip_address").agg(F.count_distinct("id").alias("distinct_ids"))
@@ -231,6 +234,7 @@ def reconcile_counts(landing: DataFrame, curated: DataFrame, key: str = "country
 
 
 def reconcile_curated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing and curated rows per country and how many the dedup removed."""
     curated = curate_user_batch(spark, data_dir)
     return reconcile_counts(_users(spark, data_dir), curated)
 

@@ -26,6 +26,7 @@ DEDUP_DELAY = "7 days"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landing table of ``data_dir`` read as a stream of arriving files."""
     schema = read_landing_table(spark, data_dir, name).schema
     return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
@@ -82,6 +83,7 @@ def hourly_counts(stream: DataFrame, work: str, time_col: str = "registration_dt
 
 
 def stream_registrations_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per UTC hour from the record stream, late rows included."""
     work = new_work_dir(spark, "stream-hourly")
     return hourly_counts(table_stream(spark, data_dir, "user_records"), work)
 
