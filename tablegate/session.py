@@ -113,21 +113,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def recommended_settings(cores: int) -> dict[str, str]:
+def recommended_settings(cores: int, shuffle_bytes: int | None = None) -> dict[str, str]:
     """Session settings suited to large curation runs on ``cores`` executor cores.
 
     Adaptive execution re-plans joins and partition counts from runtime
-    sizes and splits skewed join partitions; shuffle partitions start at a
-    few per core and are coalesced towards the advisory size; streaming state
+    sizes and splits skewed join partitions.  It only merges shuffle
+    partitions, so the initial count must fit the largest shuffle: about one
+    partition per 128 MB of ``shuffle_bytes`` (for a whole-row dedup, the
+    table's in-memory size), and at least three per core.  Streaming state
     lives in RocksDB so dedup state can exceed executor memory.  The library
     never sets these itself; pass them to ``SparkSession.builder.config``.
     """
+    partitions = max(8, cores * 3)
+    if shuffle_bytes:
+        partitions = max(partitions, -(-int(shuffle_bytes) // (128 << 20)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-        "spark.sql.shuffle.partitions": str(max(8, cores * 3)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.time import utc_hour_start
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.plans.curate import contract_v1
-from tablegate.session import new_work_dir
+from tablegate.session import is_directory, new_work_dir
 from tablegate.sources.files import read_landing_table
 from tablegate.streaming.common import file_stream, read_changelog, run_to_end, write_epoch
 from tablegate.streaming.curation import curate_stream, dedup_within_watermark, upsert_stream
@@ -25,10 +25,21 @@ from tablegate.streaming.landing import quarantine_stream, route_stream
 DEDUP_DELAY = "7 days"
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a landing table's files arrive:
+    the table's own folder when it is one, else ``data_dir`` filtered to the
+    table's single file."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return path, None
+    return data_dir, f"{name}.parquet"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landing table of ``data_dir`` read as a stream of arriving files."""
     schema = read_landing_table(spark, data_dir, name).schema
-    return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+    folder, glob = table_location(spark, data_dir, name)
+    return file_stream(spark, folder, schema, glob=glob, max_files=max_files)
 
 
 def _append_to_end(stream: DataFrame, work: str) -> DataFrame:
@@ -47,7 +58,8 @@ def stream_curate_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate each arriving user_records file on contract v1, rename and tag,
     and emit each distinct row once."""
     work = new_work_dir(spark, "stream-curate")
-    return curate_stream(spark, data_dir, contract_v1(spark, data_dir), work, glob="user_records.parquet")
+    folder, glob = table_location(spark, data_dir, "user_records")
+    return curate_stream(spark, folder, contract_v1(spark, data_dir), work, glob=glob)
 
 
 def hourly_counts(stream: DataFrame, work: str, time_col: str = "registration_dttm") -> DataFrame:

@@ -197,3 +197,11 @@ def test_command_line_defaults_and_extras(spark, sf, users, scratch):
     again = run_cli(spark, ["userdata1.parquet", "expected_schema.json", "second", "ignored"], f"{scratch}/in", f"{scratch}/config", f"{scratch}/out")
     assert again.count() == out.count()
     assert json.loads(users.schema.json())["type"] == "struct"
+
+
+def test_recommended_partitions_follow_shuffle_size():
+    from tablegate.session import recommended_settings
+
+    assert recommended_settings(8)["spark.sql.shuffle.partitions"] == "24"
+    big = recommended_settings(4000, shuffle_bytes=100 * (1 << 40))
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (128 << 20)
