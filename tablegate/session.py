@@ -139,3 +139,8 @@ def recommended_settings(cores: int, shuffle_bytes: int | None = None) -> dict[s
         ),
         "spark.sql.session.timeZone": "UTC",
     }
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
