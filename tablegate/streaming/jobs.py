@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tablegate.functions.time import utc_hour_start
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.plans.curate import contract_v1
-from tablegate.session import is_directory, new_work_dir
+from tablegate.session import is_directory, make_dirs, new_work_dir
 from tablegate.sources.files import read_landing_table
 from tablegate.streaming.common import file_stream, read_changelog, run_to_end, write_epoch
 from tablegate.streaming.curation import curate_stream, dedup_within_watermark, upsert_stream
-from tablegate.streaming.landing import quarantine_stream, route_stream
+from tablegate.streaming.landing import line_status_stream, route_stream
 
 # Event-time delay after which a repeated row is no longer recognised.
 DEDUP_DELAY = "7 days"
@@ -123,6 +123,22 @@ def stream_route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine malformed export lines as they arrive."""
+    """Quarantine malformed export lines as they arrive; each micro-batch's
+    quarantined lines are written once to the quarantine table."""
     work = new_work_dir(spark, "stream-quarantine")
-    return _append_to_end(quarantine_stream(table_stream(spark, data_dir, "raw_lines")), work)
+    statuses = line_status_stream(table_stream(spark, data_dir, "raw_lines"))
+    columns = ["line_id", "file_name", "line_no", "reason"]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.where(F.col("status") == "quarantine").select(*columns), f"{work}/quarantine", epoch_id)
+
+    query = (
+        statuses.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{work}/checkpoints/quarantine")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    make_dirs(spark, f"{work}/quarantine")
+    schema = "line_id bigint, file_name string, line_no int, reason string"
+    return spark.read.schema(schema).parquet(f"{work}/quarantine").select(*columns)

@@ -57,7 +57,11 @@ def route_stream(files: DataFrame, contract: T.StructType) -> DataFrame:
     return marked.select("file_id", "path", action.alias("action"), n.alias("n_violations"))
 
 
-def quarantine_stream(lines: DataFrame) -> DataFrame:
-    """Quarantined export lines of a stream of raw lines, judged one by one."""
-    parsed = parse_export_lines(lines)
-    return parsed.where(F.col("status") == "quarantine").select("line_id", "file_name", "line_no", "reason")
+def line_status_stream(lines: DataFrame) -> DataFrame:
+    """Status and reason of every line of a stream of raw export lines.
+
+    Filter the result inside ``foreachBatch`` (where each micro-batch arrives
+    computed), not in the streaming plan, where a filter on ``status`` would
+    be pushed below the parse and repeat it.
+    """
+    return parse_export_lines(lines).select("line_id", "file_name", "line_no", "status", "reason")

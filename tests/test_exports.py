@@ -54,7 +54,7 @@ def _number(text):
         return None
 
 
-def reference_csv(line):
+def plain_csv(line):
     line = line[:-1] if line.endswith("\r") else line
     if line.strip(" \t\r\n\x0b\x0c\x00") == "" or all(ord(c) <= 32 for c in line):
         return ("blank", None, None)
@@ -83,7 +83,7 @@ def reference_csv(line):
     return ("row", None, out)
 
 
-def reference_json(line):
+def plain_json(line):
     if line.strip() == "":
         return ("blank", None, None)
     try:
@@ -131,7 +131,7 @@ def test_lines_match_plain_reading(spark, data_root, scale):
     parsed = parse_export_lines(lines).collect()
     assert len(parsed) == lines.count()
     for r in parsed:
-        ref = reference_csv(r["line"]) if r["file_format"] == "csv" else reference_json(r["line"])
+        ref = plain_csv(r["line"]) if r["file_format"] == "csv" else plain_json(r["line"])
         assert (r["status"], r["reason"]) == ref[:2], (r["line"][:200], r["status"], r["reason"], ref[:2])
         if ref[2] is not None:
             for c in USER_COLUMNS:
