@@ -62,9 +62,9 @@ def footer_fingerprints(spark: SparkSession, files: "list[str] | DataFrame") ->
     if isinstance(files, DataFrame):
         paths = files.select("file_path")
     else:
-        paths = spark.createDataFrame([(f,) for f in files], "file_path string")
-    parallel = spark.sparkContext.defaultParallelism * 4
-    return paths.repartition(parallel).mapInPandas(_footer_fingerprints(), "file_path string, fingerprint string")
+        slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+        paths = spark.createDataFrame([(f,) for f in files], "file_path string").repartition(slices)
+    return paths.mapInPandas(_footer_fingerprints(), "file_path string, fingerprint string")
 
 
 def shapes(spark: SparkSession, fingerprints: DataFrame) -> dict[str, "object"]:
