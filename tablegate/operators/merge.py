@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from tablegate.operators.dedup import latest_per_key
 
 
-def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """Distinct rows of ``batch`` that ``target`` does not hold."""
-    return batch.select(*target.columns).subtract(target)
+def new_rows(batch: DataFrame, target: DataFrame, key: str | None = None) -> DataFrame:
+    """Distinct rows of ``batch`` that ``target`` does not hold.
+
+    With ``key``, the target is first narrowed to rows whose key (null-safe)
+    occurs in the batch: equal rows have equal keys, so the result is the
+    same, but only those candidates reach the whole-row comparison instead
+    of the whole target.
+    """
+    batch = batch.select(*target.columns)
+    if key is not None:
+        keys = batch.select(F.col(key).alias("_k")).distinct()
+        target = target.join(keys, target[key].eqNullSafe(keys["_k"]), "left_semi")
+    return batch.subtract(target)
 
 
-def append_new_rows(batch: DataFrame, target_uri: str) -> int:
+def append_new_rows(batch: DataFrame, target_uri: str, key: str | None = "id") -> int:
     """Append to the Parquet table at ``target_uri`` only rows it lacks.
 
     Rerunning with the same batch adds nothing.  Files are committed by
@@ -26,7 +36,7 @@ def append_new_rows(batch: DataFrame, target_uri: str) -> int:
     """
     spark = batch.sparkSession
     target = spark.read.parquet(target_uri)
-    fresh = new_rows(batch, target)
+    fresh = new_rows(batch, target, key if key in target.columns else None)
     staged = fresh.checkpoint(eager=True)
     n = staged.count()
     if n:

@@ -58,12 +58,14 @@ def test_upsert_is_idempotent_and_ignores_older_rows(spark):
 
 def test_append_adds_only_missing_rows(spark, scratch):
     # Made-up rows for the test, with NaN and -0.0 to exercise equality.
-    df = spark.createDataFrame([(1, float("nan")), (2, 0.0), (3, None)], "id int, x double")
+    df = spark.createDataFrame([(1, float("nan")), (2, 0.0), (3, None), (None, 5.0)], "id int, x double")
     write_table(df, scratch)
-    batch = spark.createDataFrame([(1, float("nan")), (2, -0.0), (4, 1.0), (4, 1.0)], "id int, x double")
-    assert append_new_rows(batch, scratch) == 1
+    batch = spark.createDataFrame(
+        [(1, float("nan")), (2, -0.0), (4, 1.0), (4, 1.0), (None, 5.0), (None, 6.0)], "id int, x double"
+    )
+    assert append_new_rows(batch, scratch) == 2
     assert append_new_rows(batch, scratch) == 0
-    assert spark.read.parquet(scratch).count() == 4
+    assert spark.read.parquet(scratch).count() == 6
 
 
 def test_snapshot_diff_marks_sides(spark):
