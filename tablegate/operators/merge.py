@@ -46,9 +46,18 @@ def append_new_rows(batch: DataFrame, target_uri: str, key: str | None = "id") -
 
 def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "id", order: str = "registration_dttm") -> DataFrame:
     """The keyed table after merging ``batch``: per key the row with the
-    greatest ``order`` (null lowest); new keys are inserted.  Idempotent."""
-    both = target.unionByName(batch.select(*target.columns))
-    return latest_per_key(both, key, order)
+    greatest ``order`` (null lowest); new keys are inserted.  Idempotent.
+
+    Only keys present in the batch are re-aggregated; the rest of the table
+    passes through untouched (when the batch's key set is small, adaptive
+    execution broadcasts it and the untouched rows are never shuffled).
+    """
+    batch = batch.select(*target.columns).where(F.col(key).isNotNull())
+    keys = batch.select(key).distinct()
+    touched = target.join(keys, key, "left_semi")
+    untouched = target.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    merged = latest_per_key(touched.unionByName(batch), key, order)
+    return untouched.unionByName(merged.select(*target.columns))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
