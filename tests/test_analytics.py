@@ -144,3 +144,11 @@ def test_segments_and_scores(spark, sf, users):
     assert scored.count() == users.count()
     assert scored.where(F.col("anomaly_score") != F.size("reasons")).count() == 0
     assert scored.where(F.array_contains("reasons", "null_id")).count() == users.where(F.col("id").isNull()).count()
+
+
+def test_group_size_distribution_adds_up(spark, sf):
+    links = analytics.link_user_identities(spark, sf)
+    sizes = analytics.identity_group_sizes(spark, sf).collect()
+    assert sum(r["ids"] for r in sizes) == links.count()
+    assert sum(r["identities"] for r in sizes) == links.select("identity").distinct().count()
+    assert all(r["ids"] == r["identities"] * r["group_size"] for r in sizes)
