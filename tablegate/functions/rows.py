@@ -26,8 +26,3 @@ def normalized_columns(df: DataFrame) -> list[Column]:
             c = normalized_float(c)
         out.append(c)
     return out
-
-
-def same_value(a: Column, b: Column) -> Column:
-    """Null-safe equality with NaN = NaN and 0.0 = -0.0 (Spark's ``<=>``)."""
-    return a.eqNullSafe(b)

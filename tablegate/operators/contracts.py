@@ -260,10 +260,6 @@ def fingerprint_groups(files: DataFrame) -> DataFrame:
     )
 
 
-def contract_violations_column(fields: Column, contract: T.StructType) -> Column:
-    return violations(fields, fields_literal(contract))
-
-
 def audit_file_list(spark: SparkSession, files, contract: T.StructType) -> DataFrame:
     """Verdict per Parquet file from its own footer.
 
