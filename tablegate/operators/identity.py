@@ -2,8 +2,8 @@
 
 Ids and attribute values (normalised emails, card numbers) form a bipartite
 graph: an edge joins an id to each value it uses.  Connected components are
-found by iterative minimum-label propagation, id -> value -> id, until no
-label changes.  Edges never pair ids with each other, so a value shared by
+found by iterative minimum-label propagation, id -> value -> id, with a
+pointer jump (each id also takes its label's label) until no label changes.  Edges never pair ids with each other, so a value shared by
 millions of ids costs millions of edges, not their square; the per-value
 minimum is pre-aggregated per task.  Each round's labels are checkpointed to
 the session's checkpoint folder, which cuts the lineage and lets a lost
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Upper bound on propagation rounds.  Labels travel one id-value-id hop per
-# round, so the rounds needed grow with the longest chain of links; reaching
-# the bound is reported as an error rather than returning partial groups.
+# round plus a pointer jump, so the rounds needed grow with the logarithm of
+# the longest chain of links; reaching the bound is reported as an error
+# rather than returning partial groups.
 MAX_ROUNDS = 200
 
 
@@ -36,9 +37,16 @@ def connected_components(edges: DataFrame, node: str = "id", value: str = "key")
     for _ in range(MAX_ROUNDS):
         value_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         proposed = e.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
+        stepped = labels.join(proposed, "n", "left").select(
+            "n", "label", F.least("label", F.coalesce("pl", "label")).alias("next")
+        )
+        # Pointer jumping: take the label of one's label too, so chains of
+        # links collapse in about log(length) rounds instead of length.
+        hop = stepped.select(F.col("n").alias("via"), F.col("next").alias("hop"))
         updated = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"), (F.col("pl") < F.col("label")).alias("moved"))
+            stepped.join(hop, stepped["next"] == hop["via"], "left")
+            .select("n", F.least("next", F.coalesce("hop", "next")).alias("new"), "label")
+            .select("n", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("moved"))
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("moved")).limit(1).count()

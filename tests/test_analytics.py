@@ -152,3 +152,12 @@ def test_group_size_distribution_adds_up(spark, sf):
     assert sum(r["ids"] for r in sizes) == links.count()
     assert sum(r["identities"] for r in sizes) == links.select("identity").distinct().count()
     assert all(r["ids"] == r["identities"] * r["group_size"] for r in sizes)
+
+
+def test_long_chain_links_in_few_rounds(spark):
+    # Made-up chain for the test: id i shares an email with id i + 1.
+    n = 64
+    rows = [(i, f"e{i}@x.test", None) for i in range(n)] + [(i + 1, f"e{i}@x.test", None) for i in range(n)]
+    df = spark.createDataFrame(rows, "id int, email string, cc string")
+    got = {r["id"]: (r["identity"], r["group_size"]) for r in analytics.link_identities(df).collect()}
+    assert got == {i: (0, n + 1) for i in range(n + 1)}
