@@ -54,8 +54,8 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "id", order: s
     """
     batch = batch.select(*target.columns).where(F.col(key).isNotNull())
     keys = batch.select(key).distinct()
-    touched = target.join(keys, key, "left_semi")
-    untouched = target.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    touched = target.join(keys, key, "left_semi").select(*target.columns)
+    untouched = target.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*target.columns)
     merged = latest_per_key(touched.unionByName(batch), key, order)
     return untouched.unionByName(merged.select(*target.columns))
 

@@ -29,6 +29,7 @@ def test_job_matches_sql(spark, sf, job, sql):
 def test_upsert_keeps_latest_per_id(spark, sf):
     out = maintenance.upsert_latest_per_id(spark, sf)
     assert out.schema["cc_mod"].metadata == TAG
+    assert out.columns == curate.curate_user_batch(spark, sf).columns
     assert out.count() == out.select("id").distinct().count()
     assert out.where(F.col("id").isNull()).count() == 0
     users = spark.read.parquet(f"{sf}/user_records.parquet").select("id", "registration_dttm")
