@@ -75,6 +75,8 @@ def _close(a, b) -> bool:
 
 
 def assert_same(df, con, sql: str) -> None:
+    names = con.sql(sql).columns
+    assert df.columns == names, (df.columns, names)
     got, want = spark_rows(df), duck_rows(con, sql)
     assert sum(got.values()) == sum(want.values()), (sum(got.values()), sum(want.values()))
     missing = want - got
