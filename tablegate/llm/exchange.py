@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tablegate.operators.identity import connected_components
 from tablegate.session import checkpoint_root
 
+#: Bytes of sets compared in one task; larger families are compared block against block.
+FAMILY_BYTES = 32 << 20
 #: Cells of the frequency table, a fixed 1 MB whatever the corpus size.
 CELL_BITS = 18
 _CELLS_PER_ROW = 1024
@@ -133,6 +135,37 @@ def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
     return (np.concatenate(ones), np.concatenate(others)) if ones else (none, none)
 
 
+def pairs_within(starts: np.ndarray, ends: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair of places within runs of up to ``most`` entries, as arrays, one distance at a time."""
+    small = ends - starts <= most
+    lengths = (ends - starts)[small]
+    places = np.repeat(starts[small] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    last = np.repeat(ends[small], lengths)
+    for distance in range(1, most):
+        inside = places + distance < last
+        if not inside.any():
+            return
+        places, last = places[inside], last[inside]
+        yield places, places + distance
+
+
+def stars(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same names as the given ones, each to the smallest of its component."""
+    names, ends = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    a, b = ends[: len(ones)], ends[len(ones) :]
+    label = np.arange(len(names))
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == label).all():
+            linked = np.flatnonzero(label != np.arange(len(names)))
+            return names[linked], names[label[linked]]
+        label = new
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node of the links (a, b); the component is its smallest node."""
     checkpoint_root(links.sparkSession)
@@ -158,3 +191,21 @@ def membership_bits(keys: DataFrame, column: str) -> np.ndarray:
 
 def maybe_member(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[(values >> np.uint64(64 - 23)).astype(np.int64)]
+
+
+def family_blocks(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """Lay the sets (node, members) of each family (node, component, bytes) out for comparison.
+
+    A family of more than ``FAMILY_BYTES`` is cut into blocks, and any two
+    blocks meet in one group (component, low, high).
+    """
+    weight = families.groupBy("component").agg(F.sum("bytes").alias("family_bytes"))
+    blocks = families.join(weight, "component").select(
+        "node", "component", F.greatest(F.lit(1), F.ceil(F.col("family_bytes") / FAMILY_BYTES)).cast("long").alias("blocks")
+    )
+    placed = sets.join(blocks, "node").withColumn("side", F.pmod(F.xxhash64("node"), "blocks"))
+    meets = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("side", other).alias("low"), F.greatest("side", other).alias("high")),
+    )
+    return placed.withColumn("meets", F.explode(meets)).select("component", "meets.low", "meets.high", "side", "node", "members")

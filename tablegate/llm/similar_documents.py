@@ -31,8 +31,6 @@ from tablegate.llm.words import mix, shingle_sets, slices, windows, word_hashes
 
 GROUPS = 16
 LEAF = 32
-#: Bytes of sets compared in one task; larger families are compared block against block.
-FAMILY_BYTES = 32 << 20
 
 
 class CountTree:
@@ -177,25 +175,28 @@ def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> Data
         order = order[~again]
         keys, names, sizes, points = keys[order], names[order], sizes[order], points[order]
         starts, ends = exchange.runs(keys)
-        two = starts[ends - starts == 2]
-        bound = np.minimum(points[two], points[two + 1]).sum(axis=1)
-        two = two[(100 + percent) * bound.astype(np.int64) >= percent * (sizes[two] + sizes[two + 1])]
-        ones, others = [names[two]], [names[two + 1]]
+        ones, others = [], []
+        # A group that fits one leaf needs no tree above it.
+        for a, b in exchange.pairs_within(starts, ends, LEAF):
+            bound = np.minimum(points[a], points[b]).sum(axis=1).astype(np.int64)
+            hit = (100 + percent) * bound >= percent * (sizes[a] + sizes[b])
+            ones.append(names[a[hit]])
+            others.append(names[b[hit]])
         seen = set()
-        for start, end in zip(starts[ends - starts > 2], ends[ends - starts > 2], strict=True):
+        for start, end in zip(starts[ends - starts > LEAF], ends[ends - starts > LEAF], strict=True):
             held = names[start:end]
             if held.tobytes() not in seen:
                 seen.add(held.tobytes())
                 a, b = connect(points[start:end], sizes[start:end], percent)
                 ones.append(held[a])
                 others.append(held[b])
-        pairs = np.unique(np.column_stack([np.concatenate(ones), np.concatenate(others)]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        a, b = exchange.stars(np.concatenate([names[:0], *ones]), np.concatenate([names[:0], *others]))
+        return pa.table({"a": a, "b": b})
 
     packed = texts.mapInArrow(
         prefixes, "bucket long, point_bytes long, keys binary, names binary, sizes binary, points binary"
     )
-    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
 def _true_links(texts: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
@@ -230,17 +231,8 @@ def _true_links(texts: DataFrame, families: DataFrame, width: int, percent: int)
         a, b = connect(np.array([count_vector(s) for s in sets]), sizes, percent, decide)
         return pa.table({"a": names[a], "b": names[b]})
 
-    sets = texts.mapInArrow(whole_sets, "node long, members binary").join(families, "node")
-    # A family is cut into blocks of bounded size; every pair of blocks is one group.
-    weight = families.groupBy("component").agg(F.sum(8 * F.col("n_shingles")).alias("family_bytes"))
-    blocks = F.ceil(F.col("family_bytes") / FAMILY_BYTES).cast("long")
-    placed = sets.join(weight, "component").select("component", "node", "members", blocks.alias("blocks"))
-    placed = placed.withColumn("side", F.pmod(F.xxhash64("node"), "blocks"))
-    meets = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("side", other).alias("low"), F.greatest("side", other).alias("high")),
-    )
-    paired = placed.withColumn("meets", F.explode(meets)).select("component", "meets.low", "meets.high", "side", "node", "members")
+    sets = texts.mapInArrow(whole_sets, "node long, members binary")
+    paired = exchange.family_blocks(sets, families.withColumn("bytes", 8 * F.col("n_shingles")))
     return paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
