@@ -79,6 +79,30 @@ def cells(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+COUNT_ROWS = "row string, counts binary"
+
+
+def count_rows(parts: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Named arrays of counts as rows."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(parts), pa.string()), pa.array([part.tobytes() for part in parts.values()], pa.binary())],
+        names=["row", "counts"],
+    )
+
+
+def add_counts(rows: DataFrame) -> DataFrame:
+    """Sum the arrays of each name."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for row, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[row] = total.get(row, 0) + np.frombuffer(part.as_buffer(), dtype=np.int64)
+        yield count_rows(total)
+
+    return rows.repartition(8, "row").mapInArrow(add, COUNT_ROWS)
+
+
 def frequency_cells(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
     """How often the corpus has hashes of each cell: a table of fixed size.
 
@@ -91,26 +115,11 @@ def frequency_cells(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
         for batch in batches:
             for values in hashes(batch):
                 total += np.bincount(cells(values), minlength=1 << CELL_BITS)
-        yield rows_of({row: part for row, part in enumerate(total.reshape(-1, _CELLS_PER_ROW)) if part.any()})
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[row] = total.get(row, 0) + np.frombuffer(part, dtype=np.int64)
-        yield rows_of(total)
-
-    def rows_of(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(parts), pa.int64()), pa.array([part.tobytes() for part in parts.values()], pa.binary())],
-            names=["row", "counts"],
-        )
+        yield count_rows({str(row): part for row, part in enumerate(total.reshape(-1, _CELLS_PER_ROW)) if part.any()})
 
-    schema = "row long, counts binary"
     table = np.zeros((1 << CELL_BITS) // _CELLS_PER_ROW * _CELLS_PER_ROW, dtype=np.int64).reshape(-1, _CELLS_PER_ROW)
-    summed = docs.mapInArrow(count, schema).repartition(8, "row").mapInArrow(add, schema)
-    for row, part in summed.collect():
-        table[row] = np.frombuffer(part, dtype=np.int64)
+    for row, part in add_counts(docs.mapInArrow(count, COUNT_ROWS)).collect():
+        table[int(row)] = np.frombuffer(part, dtype=np.int64)
     return table.reshape(-1)
 
 
