@@ -63,7 +63,8 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target, copies and taken (size * copies).
+    """Per document: doc_id, source, size, source_size, target, copies, taken (size * copies) and the
+    document's random key.
 
     Size counts words (null text: 0).  The last document within a source's budget
     is taken if at least half of it fits.  Equal rows get equal keys and are taken
@@ -82,5 +83,12 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     return (
         placed.join(targets, placed["source"].eqNullSafe(targets["of_source"]))
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "key")
     )
+
+
+def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents that the mix takes, with the number of copies of each."""
+    taken = mix_sources(docs, seed).where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
+    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    return keyed.join(taken, F.col("_key") == taken["key"]).select(*docs.columns, "copies")
