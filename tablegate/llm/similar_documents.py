@@ -6,7 +6,8 @@ exact:
 
 1. Runs are ordered by rarity.  Linked sets share one of their rarest runs
    (prefix filter), so each set is sent to the groups of those runs only.
-2. A set is also a point: runs are hashed into ``GROUPS`` groups and counted.
+2. A set is also a point: runs are hashed into groups and counted, with more
+   groups for sets of ``LARGE`` runs and more.
    The sum of the coordinate minima of two points bounds the sets' overlap.
    An R-tree over the points finds the neighbours that the bound allows; a
    group passes on as many links as connect them, never all its pairs.
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from tablegate.llm import exchange
 from tablegate.llm.words import mix, shingle_sets, slices, windows, word_hashes
 
-GROUPS = 16
+#: Groups of a point, for small and for large sets; few groups tell large sets apart badly.
+SMALL_GROUPS, LARGE_GROUPS, LARGE = 16, 128, 1500
 LEAF = 32
 
 
@@ -103,8 +105,8 @@ def fingerprint(members: np.ndarray) -> int:
         return int(mix(np.array([members.sum() + np.uint64(len(members))], dtype=np.uint64))[0].astype(np.int64))
 
 
-def count_vector(members: np.ndarray) -> np.ndarray:
-    return np.bincount((members & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+def count_vector(members: np.ndarray, groups: int) -> np.ndarray:
+    return np.bincount((members & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
 def set_table(docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
@@ -136,49 +138,68 @@ def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> Data
     frequency = spark.sparkContext.broadcast(exchange.frequency_cells(texts, all_runs))
     buckets = exchange.group_count(spark, size, 16 << 20)
 
+    def packed_class(sets: dict[int, tuple[np.ndarray, np.ndarray]], groups: int) -> pa.RecordBatch:
+        """Rare runs by bucket; a set's name, size and point go to each of its buckets once."""
+        keys = np.concatenate([rare for rare, _ in sets.values()])
+        owner = np.repeat(np.arange(len(sets)), [len(rare) for rare, _ in sets.values()])
+        bucket = (keys % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((owner, bucket))
+        keys, owner, bucket = keys[order], owner[order], bucket[order]
+        starts, ends = exchange.runs(bucket * len(sets) + owner)
+        names, held = np.fromiter(sets, dtype=np.int64, count=len(sets)), owner[starts]
+        points = np.array([count_vector(members, groups) for _, members in sets.values()])
+        kind = np.min_scalar_type(points.max())
+        sizes = np.array([len(members) for _, members in sets.values()], dtype=np.int64)
+        owners = exchange.pack(
+            bucket[starts],
+            {"names": names[held], "sizes": sizes[held], "many": ends - starts, "points": points[held].astype(kind)},
+            groups=groups,
+            point_bytes=kind.itemsize,
+        )
+        return owners.append_column("keys", exchange.pack(bucket, {"keys": keys}).column("keys"))
+
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequency.value
         for batch in batches:
             for part in slices(batch, "text", 16 << 20):
-                runs, owners, sets = [], [], {}
+                small, large = {}, {}
                 for members in shingle_sets(part.column("text"), width):
                     name = fingerprint(members) if len(members) else None
-                    if name is None or name in sets:
+                    if name is None or name in small or name in large:
                         continue
                     least = -(-percent * len(members) // 100)
-                    runs.append(members[np.lexsort((members, counts[exchange.cells(members)]))[: len(members) - least + 1]])
-                    owners.append(np.full(len(runs[-1]), len(sets)))
-                    sets[name] = (len(members), count_vector(members))
-                if not sets:
-                    continue
-                keys, owner = np.concatenate(runs), np.concatenate(owners)
-                names = np.fromiter(sets, dtype=np.int64, count=len(sets))
-                sizes = np.array([n for n, _ in sets.values()], dtype=np.int64)
-                points = np.array([p for _, p in sets.values()])
-                kind = np.uint16 if points.max() < 1 << 16 else np.uint32
-                yield exchange.pack(
-                    (keys % np.uint64(buckets)).astype(np.int64),
-                    {"keys": keys, "names": names[owner], "sizes": sizes[owner], "points": points[owner].astype(kind)},
-                    point_bytes=np.dtype(kind).itemsize,
-                )
-
-    def meet(group: pa.Table) -> pa.Table:
+                    rare = members[np.lexsort((members, counts[exchange.cells(members)]))[: len(members) - least + 1]]
+                    # A set just below the border may be linked to either class.
+                    if len(members) < LARGE:
+                        small[name] = rare, members
+                    if 100 * len(members) >= percent * LARGE:
+                        large[name] = rare, members
+                if small:
+                    yield packed_class(small, SMALL_GROUPS)
+                if large:
+                    yield packed_class(large, LARGE_GROUPS)
+
+    def meet(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         points = np.concatenate(
             [
-                np.frombuffer(row.as_buffer(), dtype=f"u{width.as_py()}").reshape(-1, GROUPS).astype(np.uint32)
-                for row, width in zip(group["points"], group["point_bytes"], strict=True)
+                np.frombuffer(row.as_buffer(), dtype=f"u{size.as_py()}").reshape(-1, key[1].as_py()).astype(np.int32)
+                for row, size in zip(group["points"], group["point_bytes"], strict=True)
             ]
         )
-        keys, names, sizes = (exchange.unpack(group[c], np.int64) for c in ("keys", "names", "sizes"))
+        keys = exchange.unpack(group["keys"], np.int64)
+        place = np.repeat(np.arange(len(points)), exchange.unpack(group["many"], np.int64))
+        names, sizes = exchange.unpack(group["names"], np.int64)[place], exchange.unpack(group["sizes"], np.int64)[place]
         order = np.lexsort((names, keys))
         again = np.concatenate(([False], (np.diff(keys[order]) == 0) & (np.diff(names[order]) == 0)))
         order = order[~again]
-        keys, names, sizes, points = keys[order], names[order], sizes[order], points[order]
+        keys, names, sizes, place = keys[order], names[order], sizes[order], place[order]
         starts, ends = exchange.runs(keys)
         ones, others = [], []
         # A group that fits one leaf needs no tree above it.
         for a, b in exchange.pairs_within(starts, ends, LEAF):
-            bound = np.minimum(points[a], points[b]).sum(axis=1).astype(np.int64)
+            bound = np.concatenate(
+                [np.minimum(points[place[a[at : at + 65536]]], points[place[b[at : at + 65536]]]).sum(axis=1) for at in range(0, len(a), 65536)]
+            )
             hit = (100 + percent) * bound >= percent * (sizes[a] + sizes[b])
             ones.append(names[a[hit]])
             others.append(names[b[hit]])
@@ -187,16 +208,16 @@ def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> Data
             held = names[start:end]
             if held.tobytes() not in seen:
                 seen.add(held.tobytes())
-                a, b = connect(points[start:end], sizes[start:end], percent)
+                a, b = connect(points[place[start:end]], sizes[start:end], percent)
                 ones.append(held[a])
                 others.append(held[b])
         a, b = exchange.stars(np.concatenate([names[:0], *ones]), np.concatenate([names[:0], *others]))
         return pa.table({"a": a, "b": b})
 
     packed = texts.mapInArrow(
-        prefixes, "bucket long, point_bytes long, keys binary, names binary, sizes binary, points binary"
+        prefixes, "bucket long, groups long, point_bytes long, names binary, sizes binary, many binary, points binary, keys binary"
     )
-    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    return packed.groupBy("bucket", "groups").applyInArrow(meet, "a long, b long")
 
 
 def _true_links(texts: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
@@ -228,7 +249,8 @@ def _true_links(texts: DataFrame, families: DataFrame, width: int, percent: int)
             )
             return 100 * shared >= percent * (sizes[others] + sizes[member] - shared)
 
-        a, b = connect(np.array([count_vector(s) for s in sets]), sizes, percent, decide)
+        groups = LARGE_GROUPS if sizes.max() >= LARGE else SMALL_GROUPS
+        a, b = connect(np.array([count_vector(s, groups) for s in sets]), sizes, percent, decide)
         return pa.table({"a": names[a], "b": names[b]})
 
     sets = texts.mapInArrow(whole_sets, "node long, members binary")
