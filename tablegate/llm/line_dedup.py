@@ -184,19 +184,53 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
         names, sets = group["node"].to_numpy(), [np.frombuffer(m.as_buffer(), dtype=np.uint64) for m in group["members"]]
         sizes = np.array([len(s) for s in sets])
         starts, members = np.cumsum(sizes) - sizes, np.concatenate(sets)
-        left, later, earlier = np.arange(len(names)), [], []
-        for at in range(len(names) - 1):
-            left = left[np.searchsorted(left, at, side="right") :]
-            close = left[(100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at]))]
-            if not len(close):
-                continue
-            ends = np.cumsum(sizes[close])
-            place = np.arange(ends[-1]) + np.repeat(starts[close] - (ends - sizes[close]), sizes[close])
-            shared = np.add.reduceat(exchange.among(members[place], sets[at]).astype(np.int64), ends - sizes[close])
-            hit = close[100 * shared >= percent * (sizes[close] + sizes[at] - shared)]
-            later.append(names[hit])
-            earlier.append(np.full(len(hit), names[at]))
-            left = left[~np.isin(left, hit)]
+        marks = np.bitwise_xor.reduceat(np.uint64(1) << (members & np.uint64(63)), starts)
+
+        # The same prefix filter again, now with the sets at hand; tokens sort from rare to frequent.
+        lengths = sizes - -(-percent * sizes // 100) + 1
+        line = np.repeat(np.arange(len(sizes)), lengths)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        keys = members[starts[line] + place]
+        order = np.lexsort((line, keys))
+        keys, line = keys[order], line[order]
+        held = np.rec.fromarrays([sizes[line], place[order], marks[line]], dtype=_PLACE)
+        first, last = exchange.runs(keys)
+        later, earlier = [], []
+
+        def confirm(ones: np.ndarray, others: np.ndarray) -> None:
+            """Keep the pairs whose whole sets are similar; ``ones`` are the earlier lines."""
+            for at in range(0, len(ones), 1 << 14):
+                a, b = ones[at : at + (1 << 14)], others[at : at + (1 << 14)]
+                ends = np.stack([a, b], axis=1).ravel()
+                pair = np.repeat(np.repeat(np.arange(len(a)), 2), sizes[ends])
+                token = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[ends]) - sizes[ends], sizes[ends]) + np.repeat(starts[ends], sizes[ends])
+                both = np.sort((pair.astype(np.uint64) << np.uint64(36 + RARITY_BITS)) | members[token])
+                again = both[1:][both[1:] == both[:-1]] >> np.uint64(36 + RARITY_BITS)
+                shared = np.bincount(again.astype(np.int64), minlength=len(a))
+                hit = (100 + percent) * shared >= percent * (sizes[a] + sizes[b])
+                earlier.append(a[hit])
+                later.append(b[hit])
+
+        for a, b in exchange.pairs_within(first, last, SMALL_GROUP):
+            hit = _may_match(percent, held[a], held[b])
+            confirm(line[a[hit]], line[b[hit]])
+        for start, end in zip(first[last - first > SMALL_GROUP], last[last - first > SMALL_GROUP], strict=True):
+            left = np.arange(start, end)
+            while len(left) > 1:
+                # From the earliest line on; lines that have met an earlier match are not asked again.
+                one, left = left[0], left[1:]
+                known = len(later)
+                hit = left[_may_match(percent, held[left], held[one])]
+                if len(hit):
+                    confirm(np.full(len(hit), line[one]), line[hit])
+                    left = left[~np.isin(line[left], np.concatenate([line[:0], *later[known:]]))]
+        if later:
+            # The earliest match of each line says it all.
+            b, a = np.concatenate(later), np.concatenate(earlier)
+            order = np.lexsort((a, b))
+            b, a = b[order], a[order]
+            one, _ = exchange.runs(b)
+            later, earlier = [names[b[one]]], [names[a[one]]]
         none = np.zeros(0, dtype=np.int64)
         return pa.table({"node": np.concatenate([none, *later]), "match": np.concatenate([none, *earlier])})
 
