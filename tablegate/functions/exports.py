@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.text import decimal_number
 from tablegate.functions.time import parse_utc_timestamp
 
 # Column names and order of the userdata v1 landing contract.
@@ -31,7 +32,6 @@ USER_COLUMNS = [
 TEXT_COLUMNS = [c for c in USER_COLUMNS if c not in ("registration_dttm", "id", "salary")]
 
 _BLANK = r"^[\x00-\x20]*$"
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _NAN_MARK = "\u0000"
@@ -42,17 +42,14 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    body = F.substring(field, F.lit(2), F.length(field) - 2)
-    inner = F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(inner != "", inner)
-
-
 def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line (null for empty fields)."""
-    raw = F.regexp_extract_all(_strip_cr(line), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, _unquote)
+    """The 13 unquoted fields of one CSV line (null for empty fields); null if it has fewer or more."""
+    schema = ", ".join(f"c{n} string" for n in range(len(USER_COLUMNS))) + ", broken string"
+    # The parser takes a new buffer for each line; by default that is two megabytes.
+    options = {"escape": '"', "columnNameOfCorruptRecord": "broken", "inputBufferSize": "4096"}
+    row = F.from_csv(_strip_cr(line), schema, options)
+    fields = F.array(*(F.nullif(row[f"c{n}"], F.lit("")) for n in range(len(USER_COLUMNS))))
+    return F.when(row["broken"].isNull(), fields)
 
 
 def _as_int(text: Column) -> Column:
@@ -68,10 +65,10 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     f = F.col("_fields")
     at = {c: f[i] for i, c in enumerate(USER_COLUMNS)}
     header = F.transform(f, lambda x: F.lower(F.regexp_replace(F.coalesce(x, F.lit("")), "^﻿", "")))
-    is_header = (F.size(f) == len(USER_COLUMNS)) & (header == F.array(*[F.lit(c) for c in USER_COLUMNS]))
+    is_header = header == F.array(*[F.lit(c) for c in USER_COLUMNS])
     id_long = _as_int(at["id"])
     id_bad = at["id"].isNotNull() & ~F.coalesce(_int_ok(id_long), F.lit(False))
-    salary = at["salary"].try_cast("double")
+    salary = decimal_number(at["salary"])
     salary_bad = at["salary"].isNotNull() & salary.isNull()
     ts = parse_utc_timestamp(at["registration_dttm"])
     ts_bad = at["registration_dttm"].isNotNull() & ts.isNull()
@@ -79,10 +76,10 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     status = (
         F.when(blank, "blank")
         .when(is_header, "header")
-        .when((F.size(f) != len(USER_COLUMNS)) | id_bad | salary_bad | ts_bad, "quarantine")
+        .when(f.isNull() | id_bad | salary_bad | ts_bad, "quarantine")
         .otherwise("row")
     )
-    reason = F.when(F.size(f) != len(USER_COLUMNS), "field_count").otherwise("bad_value")
+    reason = F.when(f.isNull(), "field_count").otherwise("bad_value")
     typed = {
         "registration_dttm": ts,
         "id": id_long.cast("int"),
@@ -106,15 +103,18 @@ def _variant_type(v: Column, key: str) -> Column:
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add status, reason and the 13 typed contract columns for JSON lines.
 
-    Lines are parsed into VARIANT values; a bare NaN or Infinity salary, which
-    strict JSON lacks, is first turned into a marked string.
+    Lines are parsed into VARIANT values; a bare NaN salary, which strict JSON
+    lacks, is first turned into a marked string.  The parser ignores what follows a
+    value, so a line must parse both as the only element of a list and as a field.
     """
     line = F.col(line_col)
     marked = F.regexp_replace(
-        line, r'(?<!\\)("salary"\s*:\s*)(-?NaN|-?Infinity)(?=\s*[,}])', r'$1"\\u0000$2"'
+        line, r'(?<!\\)("salary"\s*:\s*)(NaN)(?=\s*[,}])', r'$1"\\u0000$2"'
     )
-    v = F.try_parse_json(marked)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    v = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), marked, F.lit("}"))), "$.v", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = alone & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def present(key: str) -> Column:
         t = _variant_type(F.col("_v"), key)
@@ -133,7 +133,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     sal_marked = sal_text.startswith(_NAN_MARK)
     salary = (
         F.when(~present("salary"), F.lit(None).cast("double"))
-        .when(sal_type == "STRING", F.when(sal_marked, F.substring(sal_text, 2, 20).try_cast("double")).when(sal_text.rlike(_DECIMAL), sal_text.try_cast("double")))
+        .when(sal_type == "STRING", F.when(sal_marked, F.lit(float("nan"))).when(sal_text.rlike(_DECIMAL), sal_text.try_cast("double")))
         .when(sal_type.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), sal_num)
     )
     salary_ok = ~present("salary") | salary.isNotNull()

@@ -83,3 +83,11 @@ def card_ok(c: Column) -> Column:
 
 def birthdate_ok(c: Column) -> Column:
     return mdy_date(c).isNotNull()
+
+
+def decimal_number(text: Column) -> Column:
+    """The double a text holds if it is a plain decimal number or NaN, else null.
+
+    A cast alone would also take Java's number suffixes and hexadecimal floats.
+    """
+    return F.when(text.rlike(r"(?i)^([+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan)$"), text.try_cast("double"))

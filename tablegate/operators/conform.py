@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.text import decimal_number
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -23,8 +25,7 @@ def _birthdate_text(c: Column) -> Column:
 
 
 def _salary_number(c: Column) -> Column:
-    cleaned = F.regexp_replace(c, ",", "")
-    return F.when(F.trim(cleaned) != "", cleaned.try_cast("double"))
+    return decimal_number(F.trim(F.regexp_replace(c, ",", "")))
 
 
 def conform_drifted(df: DataFrame) -> DataFrame:

@@ -26,8 +26,6 @@ from tablegate.functions.schema import (
 from tablegate.sources.sinks import write_text_document
 
 VIOLATION_COLUMNS = ["rule", "column_name", "expected_type", "actual_type"]
-# Distinct footer shapes up to which their verdict table is broadcast.
-MAX_BROADCAST_SHAPES = 10_000
 
 
 class ContractViolation(Exception):
@@ -264,25 +262,24 @@ def audit_file_list(spark: SparkSession, files, contract: T.StructType) -> DataF
     """Verdict per Parquet file from its own footer.
 
     ``files`` is a list of paths or a DataFrame with a ``file_path`` column.
-    Output: file_path, verdict ('pass' or 'fail'), n_violations and the
+    Output: file_path, verdict ('pass', 'fail' or 'unreadable'), n_violations and the
     violations.  Footers are fingerprinted on executors; Spark reads the
     schema of one file per distinct fingerprint.  No row group is read.
     """
-    from tablegate.sources.footers import footer_fingerprints, shapes
+    from tablegate.sources.footers import UNREADABLE, footer_fingerprints, shapes
 
     prints = footer_fingerprints(spark, files)
     verdicts = []
     for fingerprint, schema in shapes(spark, prints).items():
         found = schema_violations(schema, contract)
         verdicts.append((fingerprint, "fail" if found else "pass", len(found), [tuple(v[c] for c in VIOLATION_COLUMNS) for v in found]))
+    verdicts.append((UNREADABLE, "unreadable", 1, [("unreadable", None, None, None)]))
     table = spark.createDataFrame(
         verdicts,
         "fingerprint string, verdict string, n_violations int, "
         "violations array<struct<rule:string,column_name:string,expected_type:string,actual_type:string>>",
     )
-    # One row per distinct shape; broadcast only while that stays small.
-    shaped = F.broadcast(table) if len(verdicts) <= MAX_BROADCAST_SHAPES else table
-    return prints.join(shaped, "fingerprint").select("file_path", "verdict", "n_violations", "violations")
+    return prints.join(table, "fingerprint").select("file_path", "verdict", "n_violations", "violations")
 
 
 def audit_files(spark: SparkSession, folder: str, contract: T.StructType) -> DataFrame:

@@ -3,9 +3,10 @@
 Ids and attribute values (normalised emails, card numbers) form a bipartite
 graph: an edge joins an id to each value it uses.  Connected components are
 found by iterative minimum-label propagation, id -> value -> id, with a
-pointer jump (each id also takes its label's label) until no label changes.  Edges never pair ids with each other, so a value shared by
-millions of ids costs millions of edges, not their square; the per-value
-minimum is pre-aggregated per task.  Each round's labels are checkpointed to
+pointer jump (each id also takes its label's label) until no label changes.
+Edges never pair ids with each other, so a value shared by millions of ids costs
+millions of edges, not their square; the per-value minimum is pre-aggregated per
+task.  Each round's labels are checkpointed to
 the session's checkpoint folder, which cuts the lineage and lets a lost
 executor recompute only the current round.
 """
@@ -15,12 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds.  Labels travel one id-value-id hop per
-# round plus a pointer jump, so the rounds needed grow with the logarithm of
-# the longest chain of links; reaching the bound is reported as an error
-# rather than returning partial groups.
-MAX_ROUNDS = 200
-
 
 def connected_components(edges: DataFrame, node: str = "id", value: str = "key") -> DataFrame:
     """Component label (smallest node) for every node of ``edges``.
@@ -34,7 +29,7 @@ def connected_components(edges: DataFrame, node: str = "id", value: str = "key")
     checkpoint_root(spark)
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint(eager=True)
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only ever fall, so this ends
         value_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         proposed = e.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
         stepped = labels.join(proposed, "n", "left").select(
@@ -53,4 +48,3 @@ def connected_components(edges: DataFrame, node: str = "id", value: str = "key")
         labels = updated.select("n", "label")
         if not changed:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")

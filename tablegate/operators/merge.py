@@ -48,16 +48,21 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "id", order: s
     """The keyed table after merging ``batch``: per key the row with the
     greatest ``order`` (null lowest); new keys are inserted.  Idempotent.
 
-    Only keys present in the batch are re-aggregated; the rest of the table
-    passes through untouched (when the batch's key set is small, adaptive
-    execution broadcasts it and the untouched rows are never shuffled).
+    A stored row is replaced only by a later one: at equal times it stays.
+    ``target`` has one row per key.  The batch is reduced to one row per key
+    first, then one join decides.
     """
-    batch = batch.select(*target.columns).where(F.col(key).isNotNull())
-    keys = batch.select(key).distinct()
-    touched = target.join(keys, key, "left_semi").select(*target.columns)
-    untouched = target.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*target.columns)
-    merged = latest_per_key(touched.unionByName(batch), key, order)
-    return untouched.unionByName(merged.select(*target.columns))
+    batch = latest_per_key(batch.select(*target.columns).where(F.col(key).isNotNull()), key, order)
+    stored, new = target.where(F.col(key).isNotNull()).alias("stored"), batch.alias("new")
+    before, after = F.col(f"stored.{order}"), F.col(f"new.{order}")
+    newer = F.col(f"stored.{key}").isNull() | (after.isNotNull() & (before.isNull() | (after > before)))
+    merged = stored.join(new, F.col(f"stored.{key}") == F.col(f"new.{key}"), "full_outer")
+    return merged.select(
+        *(
+            F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"stored.{c}")).alias(c, metadata=target.schema[c].metadata)
+            for c in target.columns
+        )
+    )
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tablegate.session import readable_path
 
 
+#: Fingerprint of a file whose footer cannot be read, such as a truncated one.
+UNREADABLE = "unreadable"
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files of a Parquet folder as Spark's file index lists them."""
     return sorted(spark.read.format("parquet").load(folder).inputFiles())
@@ -28,6 +32,7 @@ def _footer_fingerprints():
         import hashlib
         from urllib.parse import unquote, urlparse
 
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
@@ -39,8 +44,12 @@ def _footer_fingerprints():
                     fs, path = pafs.LocalFileSystem(), unquote(parsed.path)
                 else:
                     fs, path = pafs.FileSystem.from_uri(uri)
-                with fs.open_input_file(path) as handle:
-                    meta = pq.ParquetFile(handle).metadata
+                try:
+                    with fs.open_input_file(path) as handle:
+                        meta = pq.ParquetFile(handle).metadata
+                except pa.ArrowInvalid:  # not a whole Parquet file
+                    prints.append(UNREADABLE)
+                    continue
                 spark_schema = (meta.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
                 columns = [meta.schema.column(i) for i in range(meta.num_columns)]
                 layout = "|".join(
@@ -69,5 +78,5 @@ def footer_fingerprints(spark: SparkSession, files: "list[str] | DataFrame") ->
 
 def shapes(spark: SparkSession, fingerprints: DataFrame) -> dict[str, "object"]:
     """Spark's schema for each distinct fingerprint, read from one file each."""
-    reps = fingerprints.groupBy("fingerprint").agg(F.min("file_path").alias("rep")).collect()
+    reps = fingerprints.where(F.col("fingerprint") != UNREADABLE).groupBy("fingerprint").agg(F.min("file_path").alias("rep")).collect()
     return {r["fingerprint"]: spark.read.parquet(readable_path(r["rep"])).schema for r in reps}

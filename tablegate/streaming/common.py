@@ -4,17 +4,21 @@ writes and running a query to the end of its input."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablegate.operators.dedup import latest_per_key
 from tablegate.session import path_exists
 from tablegate.sources.sinks import TargetExists, write_table
 
 
+#: By default a stream skips files much older than the newest it has seen; late deliveries must count.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (optionally only
     names matching ``glob``), read with ``schema``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -39,9 +43,12 @@ def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
 
 
 def read_changelog(spark: SparkSession, folder: str, key: str, order: str) -> DataFrame:
-    """The latest row per ``key`` of a changelog written by ``write_epoch``."""
+    """The latest row per ``key`` of a changelog written by ``write_epoch``;
+    at equal times the row stored first stays."""
     log = spark.read.parquet(folder)
-    return latest_per_key(log.drop("epoch"), key, order)
+    columns = [c for c in log.columns if c != "epoch"]
+    row = F.max_by(F.struct(*columns), F.struct(order, -F.col("epoch"))).alias("row")
+    return log.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(row).select("row.*")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -27,7 +27,7 @@ from tablegate.functions.rows import normalized_float
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.contracts import audit_file_list
 from tablegate.session import make_dirs, readable_path
-from tablegate.streaming.common import file_stream, read_changelog, run_to_end, write_epoch
+from tablegate.streaming.common import MAX_FILE_AGE, file_stream, read_changelog, run_to_end, write_epoch
 
 KEY_SALARY = "__salary_key"
 # Files the gate takes per micro-batch unless told otherwise; bounds the
@@ -101,7 +101,7 @@ def start_curate(
 ):
     """Start the curation query from the gated zone into ``work/sink``."""
     make_dirs(spark, f"{work}/gated")
-    reader = spark.readStream.schema(contract).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(contract).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     rows = reader.parquet(f"{work}/gated")
@@ -169,14 +169,13 @@ def upsert_stream(stream: DataFrame, work: str, key: str = "id", order: str = "r
     return read_changelog(spark, f"{work}/changelog", key, order)
 
 
-def dedup_within_watermark(stream: DataFrame, delay: str = "7 days", time_col: str = "registration_dttm") -> DataFrame:
-    """Drop rows equal to one seen within ``delay`` of event time.
+def dedup_within_watermark(stream: DataFrame, delay: str = "7 days") -> DataFrame:
+    """Drop rows equal to one that arrived within ``delay`` before them.
 
-    State for a row is dropped once the watermark passes its time plus the
-    delay, so state stays bounded; a copy arriving later than that is kept.
-    Rows without a time cannot be placed on the watermark and pass through.
+    The watermark runs on arrival time, so a row is never late, whatever its
+    registration time.  State for a row is dropped once the delay has passed; a copy
+    that arrives later than that is kept.
     """
-    keyed, key = dedup_key_columns(stream.where(F.col(time_col).isNotNull()))
-    deduped = keyed.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(key).drop(KEY_SALARY)
-    untimed = stream.where(F.col(time_col).isNull())
-    return deduped.unionByName(untimed)
+    keyed, key = dedup_key_columns(stream)
+    arrived = keyed.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
+    return arrived.dropDuplicatesWithinWatermark(key).drop(KEY_SALARY, "_arrived")
