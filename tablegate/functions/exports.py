@@ -183,9 +183,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def materialized_parse(parsed: DataFrame) -> DataFrame:
-    """Parsed lines written once to the session's checkpoint folder, so that
+    """Parsed lines written once, by status and without the raw line, so that
     quarantine and accepted rows are cut from one parse pass."""
-    from tablegate.session import checkpoint_root
+    from tablegate.session import new_work_dir
 
-    checkpoint_root(parsed.sparkSession)
-    return parsed.checkpoint(eager=True)
+    spark, folder, parsed = parsed.sparkSession, new_work_dir(parsed.sparkSession, "parsed-lines"), parsed.drop("line")
+    parsed.write.partitionBy("status").parquet(folder)
+    return spark.read.schema(parsed.schema).parquet(folder)

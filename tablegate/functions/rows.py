@@ -26,3 +26,26 @@ def normalized_columns(df: DataFrame) -> list[Column]:
             c = normalized_float(c)
         out.append(c)
     return out
+
+
+def row_digest(df: DataFrame, seed: int | None = None) -> Column:
+    """SHA-256 (32 bytes) of a row of flat columns, the same for equal rows only.
+
+    Each value is written with its length, so neighbouring values can't run into
+    each other; null has a mark of its own.  Times count in microseconds.
+    """
+    parts = [F.lit("" if seed is None else f"{seed};")]
+    for c, f in zip(normalized_columns(df), df.schema.fields, strict=True):
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(f.dataType, T.BinaryType):
+            c = F.hex(c)
+        text = c.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a row for sketches; nulls keep their place."""
+    columns = normalized_columns(df)
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])

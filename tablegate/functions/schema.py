@@ -94,7 +94,8 @@ def _canonical_fields_udf():
 
         return docs.map(one)
 
-    return F.pandas_udf(canonical, T.StringType())
+    # Marked so that a plan which refers to the result twice doesn't parse twice.
+    return F.pandas_udf(canonical, T.StringType()).asNondeterministic()
 
 
 def fields_from_json(schema_json: Column) -> Column:

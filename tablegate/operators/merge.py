@@ -67,8 +67,11 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "id", order: s
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows present in exactly one snapshot, with change
-    'added' (only in ``new``) or 'removed' (only in ``old``)."""
-    new = new.select(*old.columns)
-    added = new.subtract(old).withColumn("change", F.lit("added"))
-    removed = old.subtract(new).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    'added' (only in ``new``) or 'removed' (only in ``old``).
+
+    Both sides are tagged and grouped once by all columns.
+    """
+    both = old.withColumn("_new", F.lit(False)).union(new.select(*old.columns).withColumn("_new", F.lit(True)))
+    sides = both.groupBy(*old.columns).agg(F.min("_new").alias("_only_new"), F.max("_new").alias("_any_new"))
+    change = F.when(F.col("_only_new"), "added").otherwise("removed").alias("change")
+    return sides.where(F.col("_only_new") == F.col("_any_new")).select(*old.columns, change)

@@ -7,10 +7,10 @@ aggregation per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.functions.rows import normalized_columns
+from tablegate.functions.rows import row_digest, row_hash
 from tablegate.functions.text import normalized_card, normalized_email
 from tablegate.operators.identity import connected_components
 from tablegate.sources.files import read_landing_table
@@ -52,10 +52,9 @@ def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     among 10^9 distinct rows are expected well below one.
     """
     df = _users(spark, data_dir)
-    row_hash = F.xxhash64(*normalized_columns(df))
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(row_hash, ROW_SKETCH_RSD).cast("double").alias("est_distinct_rows"),
+        F.approx_count_distinct(row_hash(df), ROW_SKETCH_RSD).cast("double").alias("est_distinct_rows"),
     )
 
 
@@ -83,22 +82,38 @@ def frequent_countries_approx(spark: SparkSession, data_dir: str, min_share: flo
     return shares.where(F.col("country").isNotNull() & (F.col("est_share") >= min_share))
 
 
-def sample_distinct_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """A repeatable Bernoulli sample of the distinct rows of ``df``.
+def sample_distinct_rows(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+    """A repeatable sample of the distinct rows of ``df``: ``fraction`` of each stratum.
 
-    Each row's fate is a seeded hash of its (normalised) values, so copies of
-    a row share it: the sample is drawn before the dedup and only the sampled
-    rows are shuffled.  Every distinct row is kept with probability
-    ``fraction``, whatever its stratum.
+    Rows are ordered by a seeded digest of their values, and each stratum takes its
+    first ones.  A share that is no whole number is rounded up or down by a seeded
+    draw, so rows of small strata keep their chance.  Digests are counted by their
+    first two bytes; only the block that holds a stratum's cut is ranked row by
+    row, so a large stratum never sits in one task.
     """
-    h = F.xxhash64(F.lit(seed), *normalized_columns(df))
-    u = (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double")) / F.lit(float(1 << 53))
-    return df.where(u < F.lit(fraction)).distinct()
+    rows = df.withColumn("_digest", row_digest(df, seed))
+    keys = rows.select(F.col(stratum).alias("_stratum"), F.substring("_digest", 1, 2).alias("_block"), "_digest").distinct()
+    blocks = keys.groupBy("_stratum", "_block").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("_stratum").orderBy("_block")
+    hashed = F.xxhash64(F.lit(seed), F.col("_stratum").isNull(), "_stratum")
+    draw = hashed.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    share = F.lit(fraction) * F.sum("n").over(Window.partitionBy("_stratum"))
+    blocks = blocks.withColumn("through", F.sum("n").over(in_order)).withColumn(
+        "wanted", F.floor(share) + (draw < share - F.floor(share)).cast("long")
+    )
+    cut_blocks = blocks.where((F.col("through") >= F.col("wanted")) & (F.col("through") - F.col("n") < F.col("wanted"))).select(
+        F.col("_stratum").alias("_s"), F.col("_block").alias("_b"), (F.col("wanted") - F.col("through") + F.col("n")).alias("left")
+    )
+    here = keys.join(cut_blocks, keys["_stratum"].eqNullSafe(cut_blocks["_s"]) & (keys["_block"] == cut_blocks["_b"]))
+    ranked = here.withColumn("rank", F.row_number().over(Window.partitionBy("_s").orderBy("_digest")))
+    cuts = ranked.where(F.col("rank") == F.col("left")).select("_s", F.col("_digest").alias("_last"))
+    taken = rows.join(cuts, rows[stratum].eqNullSafe(cuts["_s"]) & (rows["_digest"] <= cuts["_last"]))
+    return taken.select(*[rows[c] for c in df.columns]).distinct()
 
 
 def sample_users_stratified(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """A repeatable 1% sample of the distinct rows; every stratum keeps its share."""
-    return sample_distinct_rows(_users(spark, data_dir), fraction, seed)
+    return sample_distinct_rows(_users(spark, data_dir), "country", fraction, seed)
 
 
 def identity_edges(df: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def curate(
     df = read_table(spark, source, fmt) if isinstance(source, str) else source
     schema = contract if isinstance(contract, T.StructType) else load_contract(spark, contract)
     curated = curate_frame(df, schema, old, new)
-    write_table(curated, target, max_files=max_files)
+    # The dedup keeps its parallelism; only the write is capped.
+    write_table(curated.repartition(max_files) if max_files else curated, target, max_files=max_files)
     return spark.read.parquet(target)
 
 

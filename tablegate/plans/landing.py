@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.operators.contracts import footer_verdicts
+from tablegate.functions.exports import materialized_parse, parse_csv_lines, parse_json_lines
+from tablegate.operators.contracts import footer_verdicts, require_schema
 from tablegate.functions.time import utc_date
-from tablegate.plans.curate import contract_v1
+from tablegate.plans.curate import contract_v1, curate
 from tablegate.sources.files import read_landing_table
 
 # Declared formats the curation job accepts, compared exactly.
 SUPPORTED_FORMATS = ["parquet", "csv", "json"]
+ROUTING_COLUMNS = ["file_id", "path", "file_format"]
 
 
 def mark_redeliveries(files: DataFrame) -> DataFrame:
@@ -29,9 +31,8 @@ def mark_redeliveries(files: DataFrame) -> DataFrame:
     return joined.withColumn("redelivered", ~is_first).drop("_first")
 
 
-def route_files(files: DataFrame, contract: T.StructType) -> DataFrame:
-    """Decide per file: redelivered, unsupported, curate or quarantine."""
-    marked = footer_verdicts(mark_redeliveries(files), contract)
+def routing_decision() -> list[F.Column]:
+    """action, n_violations and violations of a manifest row with its footer verdict."""
     action = (
         F.when(F.col("redelivered"), "redelivered")
         .when(~F.col("file_format").isin(SUPPORTED_FORMATS), "unsupported")
@@ -39,29 +40,59 @@ def route_files(files: DataFrame, contract: T.StructType) -> DataFrame:
         .when(F.col("verdict") == "pass", "curate")
         .otherwise("quarantine")
     )
-    n = F.when(
-        ~F.col("redelivered") & (F.col("file_format") == "parquet"), F.col("n_violations")
-    ).cast("int")
-    return marked.select("file_id", "path", action.alias("action"), n.alias("n_violations"))
+    judged = ~F.col("redelivered") & (F.col("file_format") == "parquet")
+    return [
+        action.alias("action"),
+        F.when(judged, F.col("n_violations")).cast("int").alias("n_violations"),
+        F.when(judged, F.col("violations")).alias("violations"),
+    ]
+
+
+def route_files(files: DataFrame, contract: T.StructType) -> DataFrame:
+    """Decide per file: redelivered, unsupported, curate or quarantine (with violations)."""
+    return footer_verdicts(mark_redeliveries(files), contract).select(*ROUTING_COLUMNS, *routing_decision())
+
+
+def quarantined_violations(routed: DataFrame) -> DataFrame:
+    """One row per violation of each file that was routed to quarantine."""
+    failing = routed.where(F.col("action") == "quarantine")
+    return failing.select("file_id", "path", F.explode("violations").alias("v")).select(
+        "file_id", "path", "v.rule", "v.column_name", "v.expected_type", "v.actual_type"
+    )
+
+
+def curate_routed_files(routed: DataFrame, contract: T.StructType, root: str, target: str) -> DataFrame:
+    """Curate the files routed to 'curate' into one new table ``target``, whose rows are returned.
+
+    Paths are taken below ``root``.  Text exports have a header line (CSV) or one
+    object a line (JSON); their malformed lines are left out here and listed by the
+    export jobs.  The Parquet files pass the contract check once more.
+    """
+    spark = routed.sparkSession
+    paths: dict[str, list[str]] = {}
+    for row in routed.where(F.col("action") == "curate").select("file_format", "path").toLocalIterator():
+        paths.setdefault(row["file_format"], []).append(f"{root.rstrip('/')}/{row['path']}")
+    rows = spark.createDataFrame([], contract)
+    if "parquet" in paths:
+        rows = rows.unionByName(require_schema(spark.read.parquet(*paths["parquet"]), contract))
+    for fmt, parse in (("csv", parse_csv_lines), ("json", parse_json_lines)):
+        if fmt in paths:
+            lines = spark.read.text(paths[fmt]).select(F.lit(fmt).alias("file_format"), F.col("value").alias("line"))
+            rows = rows.unionByName(materialized_parse(parse(lines)).where(F.col("status") == "row").select(*contract.names))
+    return curate(spark, rows, contract, target)
 
 
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: redelivered, unsupported, curate or quarantine (with violations)."""
     files = read_landing_table(spark, data_dir, "landing_files")
-    return route_files(files, contract_v1(spark, data_dir))
+    return route_files(files, contract_v1(spark, data_dir)).drop("file_format", "violations")
 
 
 def landing_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of each Parquet delivery that the router quarantines:
     file_id, path, rule, column_name, expected_type and actual_type."""
     files = read_landing_table(spark, data_dir, "landing_files")
-    marked = footer_verdicts(mark_redeliveries(files), contract_v1(spark, data_dir))
-    failing = marked.where(
-        ~F.col("redelivered") & (F.col("file_format") == "parquet") & (F.col("verdict") == "fail")
-    )
-    return failing.select("file_id", "path", F.explode("violations").alias("v")).select(
-        "file_id", "path", "v.rule", "v.column_name", "v.expected_type", "v.actual_type"
-    )
+    return quarantined_violations(route_files(files, contract_v1(spark, data_dir)))
 
 
 def landing_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ partitioned writes, compaction, snapshot diffs and multi-source curation."""
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,13 @@ def backfill_month(curated: DataFrame, target: str, month: str) -> None:
     tag = uuid.uuid4().hex[:12]
     part = f"{target.rstrip('/')}/registration_month={month}"
     staged = f"{target.rstrip('/')}/.registration_month={month}.staging-{tag}"
-    rows = curated.where(utc_month(F.col("registration_dttm")) == month)
+    year, number = map(int, month.split("-"))
+    first, after = (
+        F.timestamp_seconds(F.lit(int(datetime(y, m, 1, tzinfo=timezone.utc).timestamp())))
+        for y, m in ((year, number), (year + number // 12, number % 12 + 1))
+    )
+    # A range on the column itself reaches the scan.
+    rows = curated.where((F.col("registration_dttm") >= first) & (F.col("registration_dttm") < after))
     rows.write.parquet(staged)
     if path_exists(spark, part) and not rename_path(spark, part, f"{target.rstrip('/')}/.registration_month={month}.replaced-{tag}"):
         raise RuntimeError(f"could not move {part} aside")
@@ -105,7 +112,7 @@ def backfill_by_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_B
     curated = curate_frame(users, contract)
     target = new_work_dir(spark, "by-month") + "/curated"
     write_table(
-        curated.withColumn("registration_month", utc_month(F.col("registration_dttm"))),
+        curated.withColumn("registration_month", utc_month(F.col("registration_dttm"))).hint("rebalance", "registration_month"),
         target,
         partition_by=["registration_month"],
     )

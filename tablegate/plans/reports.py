@@ -21,7 +21,7 @@ from tablegate.functions.text import (
     normalized_email,
 )
 from tablegate.functions.time import utc_date
-from tablegate.functions.rows import normalized_float
+from tablegate.functions.rows import normalized_columns
 from tablegate.plans.curate import curate_user_batch
 from tablegate.sources.files import read_landing_table
 
@@ -46,33 +46,35 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact '' values and distinct non-null values.
 
-    Columns are unpivoted into (column, value-as-text) pairs and aggregated
+    Columns are unpivoted into (position, digest of the value) pairs and aggregated
     twice: first per distinct value (combined map-side), then per column.
-    NaN counts as one value and 0.0 equals -0.0.
+    NaN counts as one value, 0.0 equals -0.0, and times count in microseconds.
+    An empty table has every column with zero rows.
     """
-    entries = []
-    for pos, f in enumerate(df.schema.fields, start=1):
-        c = F.col("`" + f.name + "`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = normalized_float(c)
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(pos).alias("position"),
-                F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
-                c.cast("string").alias("value"),
-            )
-        )
+    entries, columns = [], []
+    for pos, (f, c) in enumerate(zip(df.schema.fields, normalized_columns(df), strict=True), start=1):
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        entries.append(F.struct(F.lit(pos).alias("position"), F.unhex(F.md5(c.cast("string"))).alias("value")))
+        columns.append((f.name, pos, isinstance(f.dataType, T.StringType)))
     cells = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    per_value = cells.groupBy("column_name", "position", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name", "position").agg(
+    per_value = cells.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.groupBy("position").agg(
         F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.when(
-            F.first("is_text"), F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0))
-        ).alias("empty_strings"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value") == F.unhex(F.md5(F.lit(""))), F.col("n"))).alias("empty"),
         F.count("value").alias("distinct_values"),
-    ).select("column_name", F.col("position").cast("int"), "rows", "nulls", F.col("empty_strings").cast("bigint"), "distinct_values")
+    )
+    listed = df.sparkSession.createDataFrame(columns, "column_name string, position int, is_text boolean")
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows", "nulls", "empty", "distinct_values")}
+    return listed.join(counts, "position", "left").select(
+        "column_name",
+        "position",
+        count["rows"].alias("rows"),
+        count["nulls"].alias("nulls"),
+        F.when(F.col("is_text"), count["empty"]).alias("empty_strings"),
+        count["distinct_values"].alias("distinct_values"),
+    )
 
 
 def profile_user_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +135,14 @@ def field_changes(df: DataFrame, key: str = "id", order: str = "registration_dtt
     row is found within its (key, UTC day) window; the first row of a day
     takes the last row of the key's previous day from a per-day summary,
     which also carries whether the day holds a tie.  A key with very many
-    rows is so spread over its days instead of one window, and the plan
-    shuffles the rows twice (dedup, then by key and day) plus the summary.
+    rows is so spread over its days instead of one window.  Texts are only
+    compared, so their digests travel instead.
     """
     others = [c for c in df.columns if c not in (key, order)]
-    rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
-    # One partitioning by (key, day) serves both windows and the day summary.
-    rows = rows.withColumn("_day", utc_date(F.col(order))).repartition(key, "_day")
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)} - {key}
+    rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
+    rows = rows.select(*[F.unhex(F.md5(c)).alias(c) if c in texts else F.col(c) for c in df.columns]).distinct()
+    rows = rows.withColumn("_day", utc_date(F.col(order)))
     packed = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in others])
     in_day = Window.partitionBy(key, "_day").orderBy(order)
     same_time = Window.partitionBy(key, "_day", order)

@@ -1,14 +1,12 @@
 """Session-level helpers: where jobs keep their own files, and file-system calls.
 
 Jobs that must materialise intermediate tables (staged copies, streaming
-checkpoints, iterative algorithms) write them below the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-and Spark runs in local mode is a fresh local folder taken instead.
+checkpoints, iterative algorithms) write them below the shared folder named
+in ``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,13 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a shared folder for "
-                "their intermediate tables on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their intermediate tables")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,12 +9,12 @@ Two queries, each restartable from its own checkpoint:
    files are written to a gated zone, violations of failing files to a
    quarantine zone (one folder per micro-batch, written once).
 2. The curation stream reads the gated zone, renames and tags the card
-   column and drops every row equal to one emitted before (state kept in the
-   state store), writing to a Parquet file sink whose commit log makes each
+   column and drops every row equal to one emitted before (the state
+   store keeps a 32-byte digest per distinct row), writing to a Parquet file sink whose commit log makes each
    micro-batch visible exactly once.
 
 Also here: the latest row per id as a streaming aggregate, and
-deduplication whose state is bounded by an event-time watermark.
+deduplication whose state is bounded by a watermark on arrival time.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.rows import normalized_float
+from tablegate.functions.rows import row_digest
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.contracts import audit_file_list
 from tablegate.session import make_dirs, readable_path
 from tablegate.streaming.common import MAX_FILE_AGE, file_stream, read_changelog, run_to_end, write_epoch
 
-KEY_SALARY = "__salary_key"
+ROW_KEY = "_row_key"
 # Files the gate takes per micro-batch unless told otherwise; bounds the
 # per-batch file list and footer checks.
 GATE_FILES_PER_TRIGGER = 1000
@@ -84,13 +84,6 @@ def start_gate(
     return writer.start()
 
 
-def dedup_key_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add a normalised salary so equal rows (NaN = NaN, 0.0 = -0.0) share a
-    state key; returns the frame and the key column names."""
-    keyed = df.withColumn(KEY_SALARY, normalized_float(F.col("salary")))
-    return keyed, [c for c in df.columns if c != "salary"] + [KEY_SALARY]
-
-
 def start_curate(
     spark: SparkSession,
     contract: T.StructType,
@@ -106,8 +99,7 @@ def start_curate(
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     rows = reader.parquet(f"{work}/gated")
     tagged = tag_column(rename_column(rows, "cc", "cc_mod"), "cc_mod", MODIFIED_TAG)
-    keyed, key = dedup_key_columns(tagged)
-    curated = keyed.dropDuplicates(key).drop(KEY_SALARY)
+    curated = tagged.withColumn(ROW_KEY, row_digest(tagged)).dropDuplicates([ROW_KEY]).drop(ROW_KEY)
     writer = (
         curated.writeStream.format("parquet")
         .outputMode("append")
@@ -176,6 +168,5 @@ def dedup_within_watermark(stream: DataFrame, delay: str = "7 days") -> DataFram
     registration time.  State for a row is dropped once the delay has passed; a copy
     that arrives later than that is kept.
     """
-    keyed, key = dedup_key_columns(stream)
-    arrived = keyed.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
-    return arrived.dropDuplicatesWithinWatermark(key).drop(KEY_SALARY, "_arrived")
+    arrived = stream.withColumn(ROW_KEY, row_digest(stream)).withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
+    return arrived.dropDuplicatesWithinWatermark([ROW_KEY]).drop(ROW_KEY, "_arrived")

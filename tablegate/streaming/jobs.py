@@ -111,15 +111,17 @@ def stream_upsert_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_dedup_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated rows of the record stream with state bounded by a
-    seven-day event-time watermark."""
+    seven-day watermark on arrival time."""
     work = new_work_dir(spark, "stream-dedup")
     return _append_to_end(dedup_within_watermark(table_stream(spark, data_dir, "user_records"), DEDUP_DELAY), work)
 
 
 def stream_route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route manifest rows as they arrive; re-deliveries by paths seen before."""
+    """Route manifest rows as they arrive; re-deliveries by paths seen before.
+    The table of decisions also keeps the violations of quarantined files."""
     work = new_work_dir(spark, "stream-route")
-    return _append_to_end(route_stream(table_stream(spark, data_dir, "landing_files"), contract_v1(spark, data_dir)), work)
+    routed = _append_to_end(route_stream(table_stream(spark, data_dir, "landing_files"), contract_v1(spark, data_dir)), work)
+    return routed.drop("file_format", "violations")
 
 
 def stream_quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablegate.functions.exports import parse_export_lines
 from tablegate.operators.contracts import footer_verdicts
-from tablegate.plans.landing import SUPPORTED_FORMATS
+from tablegate.plans.landing import ROUTING_COLUMNS, routing_decision
 
 
 def _first_delivery_flags():
@@ -44,17 +44,9 @@ def mark_stream_redeliveries(files: DataFrame) -> DataFrame:
 
 def route_stream(files: DataFrame, contract: T.StructType) -> DataFrame:
     """Decide each arriving manifest row once: redelivered, unsupported,
-    curate or quarantine (with the footer's violation count)."""
+    curate or quarantine (with the footer's violations and their count)."""
     marked = footer_verdicts(mark_stream_redeliveries(files), contract, per_row=True)
-    action = (
-        F.when(F.col("redelivered"), "redelivered")
-        .when(~F.col("file_format").isin(SUPPORTED_FORMATS), "unsupported")
-        .when(F.col("file_format") != "parquet", "curate")
-        .when(F.col("verdict") == "pass", "curate")
-        .otherwise("quarantine")
-    )
-    n = F.when(~F.col("redelivered") & (F.col("file_format") == "parquet"), F.col("n_violations")).cast("int")
-    return marked.select("file_id", "path", action.alias("action"), n.alias("n_violations"))
+    return marked.select(*ROUTING_COLUMNS, *routing_decision())
 
 
 def line_status_stream(lines: DataFrame) -> DataFrame:

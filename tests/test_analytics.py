@@ -81,8 +81,20 @@ def test_sample_is_repeatable_distinct_and_balanced(spark, sf, users):
 def test_sample_keeps_copies_together(spark):
     # Made-up rows for the test: one row repeated many times, NaN and -0.0.
     df = spark.createDataFrame([(i % 7, float("nan") if i % 2 else -0.0) for i in range(5000)], "k int, x double")
-    s = analytics.sample_distinct_rows(df, 0.5, 1)
-    assert s.count() == s.distinct().count() <= df.distinct().count()
+    s = analytics.sample_distinct_rows(df, "k", 0.5, 1)
+    assert s.count() == s.distinct().count() == 7
+
+
+def test_every_stratum_keeps_its_share_for_any_seed(spark):
+    # Made-up strata of very different sizes, null among them.
+    df = spark.range(3000).selectExpr("id", "case when id < 2000 then 'a' when id < 2990 then null else cast(id as string) end as country")
+    small = 0
+    for seed in range(20):
+        picked = Counter(r["country"] for r in analytics.sample_distinct_rows(df, "country", 0.1, seed).collect())
+        assert picked.pop("a") == 200 and picked.pop(None) == 99
+        assert all(n == 1 for n in picked.values())
+        small += len(picked)
+    assert 5 <= small <= 40  # 20 draws of 10 rows at one in ten
 
 
 def _union_find_identities(rows):

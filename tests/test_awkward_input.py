@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.functions.exports import parse_csv_lines, parse_json_lines
+from tablegate.functions.rows import row_digest
 from tablegate.operators.conform import _salary_number
 from tablegate.operators.contracts import audit_files
 from tablegate.operators.merge import upsert_latest
+from tablegate.plans.curate import contract_v1
+from tablegate.plans.landing import curate_routed_files
+from tablegate.plans.reports import column_profile
 from tablegate.streaming.common import file_stream, run_to_end
 from tablegate.streaming.curation import dedup_within_watermark
 
@@ -73,3 +77,43 @@ def test_late_files_and_rows_are_kept(spark, scratch):
             stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/out")
         )
     assert spark.read.parquet(f"{scratch}/out").count() == 7  # of 8 rows, one repeats
+
+
+def test_row_digests_tell_rows_apart(spark):
+    # Made-up rows: null against '', values that move to the next column, and one microsecond.
+    rows = spark.sql(
+        "select * from values ('x', null, 1), (null, 'x', 1), ('x', '', 1), ('', 'x', 1), ('1:x', null, 1), ('x', null, 2) as t(a, b, us)"
+    ).select("a", "b", F.timestamp_micros("us").alias("at"))
+    assert rows.select(row_digest(rows).alias("d")).distinct().count() == 6
+    same = spark.sql("select * from values (0.0D), (-0.0D) as t(x)")
+    assert same.select(row_digest(same).alias("d")).distinct().count() == 1
+
+
+def test_profile_counts_instants_and_lists_columns_of_empty_tables(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up hours around the end of daylight saving, when local time repeats.
+        hours = spark.range(6).select(F.timestamp_seconds(F.lit(1730606400) + F.col("id") * 3600).alias("at"), F.lit("").alias("text"))
+        at, text = column_profile(hours).orderBy("position").collect()
+        assert (at.rows, at.distinct_values, at.empty_strings) == (6, 6, None)
+        assert (text.rows, text.distinct_values, text.empty_strings) == (6, 1, 6)
+        assert [tuple(r)[2:] for r in column_profile(hours.limit(0)).orderBy("position").collect()] == [(0, 0, None, 0), (0, 0, 0, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_files_routed_to_curation_are_curated(spark, sf, scratch):
+    contract = contract_v1(spark, sf)
+    users = spark.read.parquet(f"{sf}/user_records.parquet").where("id <= 20")
+    users.write.parquet(f"{scratch}/a.parquet")
+    # Made-up export lines for the test; the last one is malformed.
+    spark.createDataFrame([('{"id": 7001, "title": "Clerk"}',), ("{",)], "value string").write.text(f"{scratch}/b.json")
+    users.limit(1).write.parquet(f"{scratch}/c.parquet")
+    routed = spark.createDataFrame(
+        [("a.parquet", "parquet", "curate"), ("b.json", "json", "curate"), ("c.parquet", "parquet", "redelivered")],
+        "path string, file_format string, action string",
+    )
+    curated = curate_routed_files(routed, contract, scratch, f"{scratch}/out")
+    assert curated.count() == users.distinct().count() + 1
+    assert curated.where("id = 7001 and title = 'Clerk' and cc_mod is null").count() == 1
