@@ -11,7 +11,8 @@ join is exact:
    filter) and a 64-bit parity mark of all words rule out nearly all pairs.  A group passes on as many links as connect what
    is left, never all its pairs.
 2. What these links connect is a family.  Whole sets are compared within it, from
-   the earliest line on; a line that has met an earlier match is not compared again.
+   the earliest line on.  A line that has met an earlier match asks for no other, but
+   still counts as the earlier line of those after it.
 
 Equal sets travel once per task, so a line on a third of all pages is one entry.
 Sets are known by 64-bit hashes, words within a line by 36 bits.
@@ -195,7 +196,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
         keys, line = keys[order], line[order]
         held = np.rec.fromarrays([sizes[line], place[order], marks[line]], dtype=_PLACE)
         first, last = exchange.runs(keys)
-        later, earlier = [], []
+        later, earlier, matched = [], [], np.zeros(len(sizes), dtype=bool)
 
         def confirm(ones: np.ndarray, others: np.ndarray) -> None:
             """Keep the pairs whose whole sets are similar; ``ones`` are the earlier lines."""
@@ -210,22 +211,22 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
                 hit = (100 + percent) * shared >= percent * (sizes[a] + sizes[b])
                 earlier.append(a[hit])
                 later.append(b[hit])
+                matched[b[hit]] = True
 
         for a, b in exchange.pairs_within(first, last, SMALL_GROUP):
             hit = _may_match(percent, held[a], held[b])
             confirm(line[a[hit]], line[b[hit]])
         for start, end in zip(first[last - first > SMALL_GROUP], last[last - first > SMALL_GROUP], strict=True):
-            left = np.arange(start, end)
-            while len(left) > 1:
-                # From the earliest line on; lines that have met an earlier match are not asked again.
-                one, left = left[0], left[1:]
-                known = len(later)
-                hit = left[_may_match(percent, held[left], held[one])]
+            waiting = np.arange(start + 1, end)
+            for one in range(start, end - 1):
+                waiting = waiting[(waiting > one) & ~matched[line[waiting]]]
+                if not len(waiting):
+                    break
+                hit = waiting[_may_match(percent, held[waiting], held[one])]
                 if len(hit):
                     confirm(np.full(len(hit), line[one]), line[hit])
-                    left = left[~np.isin(line[left], np.concatenate([line[:0], *later[known:]]))]
         if later:
-            # The earliest match of each line says it all.
+            # One earlier match of each line says it all.
             b, a = np.concatenate(later), np.concatenate(earlier)
             order = np.lexsort((a, b))
             b, a = b[order], a[order]

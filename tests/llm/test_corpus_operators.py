@@ -103,6 +103,14 @@ def test_repeated_lines_go(docs):
     assert {doc: found[doc] for doc in expected} == expected
 
 
+def test_removed_lines_still_count_as_earlier_ones(spark):
+    base = [f"common{n}" for n in range(20)]
+    # The second line is like the first, and all others are like the second only.
+    lines = [base[2:], base] + [base + [f"own{n}x{m}" for m in range(4)] for n in range(400)]
+    table = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(lines)], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.remove_repeated_lines(table).collect() if r.text] == [0]
+
+
 def test_scores_are_a_distribution(spark, docs):
     held_out = (docs["doc_id"] % 5 == 1).alias("h")
     rows = language_model.score_texts(docs, held_out).collect()
