@@ -1,7 +1,7 @@
 """Removal of lines that repeat an earlier line, exactly or nearly.
 
-A line is the set of its distinct lower-cased words; lines with fewer than
-``min_words`` are left alone.  A line goes when an earlier line (by doc_id, then
+A line is the set of its distinct lower-cased words, however few; lines without
+words, or with fewer than ``min_words``, are left alone.  A line goes when an earlier line (by doc_id, then
 position) has a Jaccard similarity of ``percent`` / 100 or more with it.  The
 join is exact:
 
@@ -246,7 +246,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     return found.join(cuts, "node").where(F.col("place") > F.col("cut")).select("text_key", "line_no").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, any others) without their repeated lines, plus n_lines_removed.
 
     doc_id is an integer.  A null text or id leaves a row as it is.  Equal rows are equally old, so they

@@ -93,9 +93,9 @@ def test_repeated_lines_go(docs):
         kept = []
         for line in text.split("\n"):
             words = set(split(line, True))
-            if len(words) < 5 or not any(5 * len(words & other) >= 4 * len(words | other) for other in seen):
+            if not words or not any(5 * len(words & other) >= 4 * len(words | other) for other in seen):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         expected[doc] = "\n".join(kept)
     rows = line_dedup.remove_repeated_lines(docs.where("doc_id is null or doc_id != 3"))
