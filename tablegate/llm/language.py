@@ -2,8 +2,10 @@
 
 Three kinds of evidence are multiplied as odds:
 
-* Text: word frequencies per language, in ``CELLS`` hashed cells, learned from all
-  texts that declare a language.
+* Text: frequencies of three bytes in a row, in ``CELLS`` hashed cells, learned from
+  all texts that declare a language, or else are in a script that stands for one.
+  A text that no language explains better than chance is in none, however large
+  the corpus.  Digits and signs say nothing.
 * Declaration: the declared language is right with probability ``TRUST``.
 * Host: language shares of each host, smoothed towards those of its address
   suffix, and these towards the whole corpus.  They are grouped counts of what the
@@ -22,38 +24,102 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm import exchange
-from tablegate.llm.words import slices, word_hashes
+from tablegate.llm.words import slices, text_buffers
 
-CELLS = 1 << 14
+CELLS = 1 << 15
 TRUST = 0.9
 #: Pseudo-documents with which a prior pulls on its host or suffix.
 SMOOTHING = 10.0
-#: Words of a text aren't independent; each counts as this part of one.
-WORD_WEIGHT = 0.25
+#: Neighbouring bytes aren't independent; each counts as this part of one.
+BYTE_WEIGHT = 0.15
 UNDETERMINED = "und"
-
-
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
-
-
-def learn_words(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Word counts per declared language, over all rows with text and declared."""
+#: Code points of scripts, with the language that an undeclared text in them is taken for.
+SCRIPTS = [
+    ("el", 0x370, 0x3FF), ("ru", 0x400, 0x52F), ("hy", 0x530, 0x58F), ("he", 0x590, 0x5FF), ("ar", 0x600, 0x77F), ("hi", 0x900, 0x97F),
+    ("bn", 0x980, 0x9FF), ("pa", 0xA00, 0xA7F), ("gu", 0xA80, 0xAFF), ("or", 0xB00, 0xB7F), ("ta", 0xB80, 0xBFF), ("te", 0xC00, 0xC7F),
+    ("kn", 0xC80, 0xCFF), ("ml", 0xD00, 0xD7F), ("si", 0xD80, 0xDFF), ("th", 0xE00, 0xE7F), ("lo", 0xE80, 0xEFF), ("bo", 0xF00, 0xFFF),
+    ("my", 0x1000, 0x109F), ("ka", 0x10A0, 0x10FF), ("ko", 0x1100, 0x11FF), ("am", 0x1200, 0x139F), ("km", 0x1780, 0x17FF),
+    ("ja", 0x3040, 0x30FF), ("zh", 0x3400, 0x9FFF), ("ko", 0xAC00, 0xD7A3),
+]
+_SCRIPT_LANGUAGES = sorted({name for name, _, _ in SCRIPTS})
+_SPACE = np.uint8(32)
+_LETTER = np.array([chr(b).lower().encode()[0] if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], dtype=np.uint8)
+
+
+def _script_table() -> np.ndarray:
+    """Place in ``_SCRIPT_LANGUAGES``, plus one, by the first two bytes of a character."""
+    table = np.zeros(1 << 16, dtype=np.uint8)
+    for name, first, last in SCRIPTS:
+        for point in range(first, last + 1):
+            lead = chr(point).encode()
+            table[lead[0] << 8 | lead[1]] = _SCRIPT_LANGUAGES.index(name) + 1
+    return table
+
+
+_SCRIPT = _script_table()
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in lower case, with spaces for what isn't a letter, and the texts' n + 1 offsets."""
+    found, offsets = text_buffers(texts)
+    data = np.append(_LETTER[found], np.full(4, _SPACE))
+    # Latin-1 signs, punctuation and symbols, wide punctuation, emoji.
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    for signs, width in ((data == 0xC2, 2), (data == 0xE2, 3), (pairs == 0xE380, 3), (pairs == 0xEFBC, 3), (pairs == 0xF09F, 4)):
+        at = np.flatnonzero(signs)
+        for step in range(width):
+            data[at + step] = _SPACE
+    return data[: len(found)], offsets
+
+
+def _cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of every letter byte with its two neighbours, and the n + 1 bounds of each text's cells."""
+    before, after = np.append(_SPACE, data[:-1]), np.append(data[1:], _SPACE)
+    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    before[inner], after[inner - 1] = _SPACE, _SPACE
+    at = np.flatnonzero(data != _SPACE)
+    three = before[at].astype(np.uint32) << np.uint32(16) | data[at].astype(np.uint32) << np.uint32(8) | after[at]
+    return (three * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.int64), np.searchsorted(at, offsets)
+
+
+def _script_languages(data: np.ndarray, offsets: np.ndarray) -> list[str | None]:
+    """The language that the script of most letters stands for, per text."""
+    at = np.flatnonzero((data != _SPACE) & ((data < 0x80) | (data >= 0xC0)))
+    following = np.append(data, _SPACE)[at + 1]
+    script = _SCRIPT[data[at].astype(np.int64) << 8 | following]
+    row = np.searchsorted(offsets, at, side="right") - 1
+    width = len(_SCRIPT_LANGUAGES) + 1
+    counts = np.bincount(row * width + script, minlength=(len(offsets) - 1) * width).reshape(-1, width)
+    # Japanese mixes its own letters with Chinese ones.
+    ja, zh = (_SCRIPT_LANGUAGES.index(name) + 1 for name in ("ja", "zh"))
+    mixed = counts[:, ja] * 5 > counts[:, zh]
+    counts[mixed, ja] += counts[mixed, zh]
+    counts[mixed, zh] = 0
+    most = counts.argmax(axis=1)
+    clear = 2 * counts.max(axis=1) > counts.sum(axis=1)
+    return [_SCRIPT_LANGUAGES[x - 1] if x and ok else None for x, ok in zip(most, clear, strict=True)]
+
+
+def learn_letters(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Cell counts per declared language, or else that of the script, over all rows with text and declared."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, bounds = word_hashes(part.column("text"), lower=True)
-                declared = part.column("declared").dictionary_encode()
-                names = declared.dictionary.to_pylist()
-                code = np.repeat(declared.indices.to_numpy(zero_copy_only=False), np.diff(bounds))
-                found = np.bincount(code * CELLS + _cells(hashes), minlength=len(names) * CELLS).reshape(-1, CELLS)
-                for name, counts in zip(names, found, strict=True):
-                    total[name] = total.get(name, 0) + counts
+            for part in slices(batch, "text", 1 << 20):
+                data, offsets = _letters(part.column("text"))
+                cells, bounds = _cells(data, offsets)
+                scripts = _script_languages(data, offsets)
+                said = [a or b or "" for a, b in zip(part.column("declared").to_pylist(), scripts, strict=True)]
+                names, code = np.unique(np.array(said, dtype="U2"), return_inverse=True)
+                code = np.repeat(code, np.diff(bounds))
+                found = np.bincount(code * CELLS + cells, minlength=len(names) * CELLS).reshape(-1, CELLS)
+                for name, counts in zip(names.tolist(), found, strict=True):
+                    if name and counts.any():
+                        total[name] = total.get(name, 0) + counts
         yield exchange.count_rows({f"{name}{at}": part for name, counts in total.items() for at, part in enumerate(np.split(counts, 16))})
 
-    rows = exchange.add_counts(texts.where("declared is not null").mapInArrow(count, exchange.COUNT_ROWS)).collect()
+    rows = exchange.add_counts(texts.mapInArrow(count, exchange.COUNT_ROWS)).collect()
     tables: dict[str, np.ndarray] = {}
     for row, counts in rows:
         table = tables.setdefault(row[:2], np.zeros((16, CELLS // 16), dtype=np.int64))
@@ -61,6 +127,22 @@ def learn_words(texts: DataFrame) -> dict[str, np.ndarray]:
     return {name: tables[name].reshape(-1) for name in sorted(tables)}
 
 
+def chances(tables: dict[str, np.ndarray]) -> np.ndarray:
+    """Per language and cell: the logarithm of how much likelier the cell is than by chance."""
+    counts = np.stack(list(tables.values())) if tables else np.zeros((1, CELLS))
+    return np.log((counts + 0.1) * CELLS / (counts.sum(axis=1, keepdims=True) + 0.1 * CELLS)).astype(np.float32)
+
+
+def text_scores(texts: pa.Array, logs: np.ndarray) -> np.ndarray:
+    """Per text and language, how much better than chance the language explains the text; 0 without letters."""
+    cells, bounds = _cells(*_letters(texts))
+    scores, held = np.zeros((len(texts), len(logs))), np.flatnonzero(np.diff(bounds))
+    if len(held):
+        for at, table in enumerate(logs):
+            scores[held, at] = np.add.reduceat(table[cells], bounds[held], dtype=np.float64) * BYTE_WEIGHT
+    return scores
+
+
 def language_code(declared: Column) -> Column:
     """The two-letter code of a language tag such as ``en-GB``, else null."""
     code = F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2})(?:[-_].*)?\s*$", 1)
@@ -72,29 +154,21 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: the id, language, confidence (its posterior) and text_language (from the text alone).
 
-    A text without any word that some language knows is ``und`` with confidence 0:
-    null, empty, or signs only.  Missing declarations, hosts and suffixes add no
+    A text that no language explains better than chance is ``und`` with confidence 0:
+    null, empty, signs only, or random letters.  Missing declarations, hosts and suffixes add no
     evidence.  Ties go to the first code.  Repeated rows are judged each.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column), text.alias("text"), language_code(declared).alias("declared"), host.alias("host"), suffix.alias("suffix"))
-    tables = learn_words(rows.select("text", "declared"))
+    tables = learn_letters(rows.select("text", "declared"))
     names = list(tables) or [UNDETERMINED]
-    counts = np.column_stack(list(tables.values())) if tables else np.zeros((CELLS, 1))
-    logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * CELLS)).astype(np.float32)
-    model = spark.sparkContext.broadcast((logs, counts.sum(axis=1) > 0))
+    model = spark.sparkContext.broadcast(chances(tables))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, known = model.value
         for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, bounds = word_hashes(part.column("text"), lower=True)
-                cells = _cells(hashes)
-                scores, some = np.zeros((part.num_rows, len(names))), np.zeros(part.num_rows, dtype=bool)
-                held = np.flatnonzero(np.diff(bounds))
-                if len(held):
-                    scores[held] = np.add.reduceat(logs[cells], bounds[held], dtype=np.float64) * WORD_WEIGHT
-                    some[held] = np.logical_or.reduceat(known[cells], bounds[held])
+            for part in slices(batch, "text", 1 << 20):
+                scores = text_scores(part.column("text"), model.value)
+                some = scores.max(axis=1) > 0
                 scores -= scores.max(axis=1, keepdims=True)
                 flat = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * len(names), pa.int32()), pa.array(scores.ravel()))
                 best = pa.array([names[at] if ok else None for at, ok in zip(scores.argmax(axis=1), some, strict=True)], pa.string())

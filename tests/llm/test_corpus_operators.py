@@ -157,6 +157,17 @@ def test_languages(spark):
     assert language.keep_identified(table).count() == 31
 
 
+def test_gibberish_has_no_language_in_a_large_corpus(spark):
+    rng = random.Random(8)
+    syllables = "the an in er on re at en nd ti es or te of ed is it al ar st to nt ng se ha".split()
+    say = lambda: " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 6))) for _ in range(2000))
+    # Made up for the test: words enough to fill any table of hashed words, and random letters.
+    noise = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxzaeiouy", k=7)) for _ in range(40))
+    rows = [(n, say(), "en", "h", 0) for n in range(60)] + [(90, noise, "en", "h", 0), (91, "%% && 12 — 😀 %%", "en", "h", 0), (92, "the end", None, "h", 0)]
+    kept = {r.doc_id for r in language.keep_identified(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {*range(60), 92}
+
+
 def test_main_text():
     body = "The cat was on the mat and it is of the best that there is in all of the town. " * 4
     page = f"""<nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies</div><h1>Cats &amp; dogs</h1>
