@@ -224,9 +224,9 @@ def identify_document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; texts without any known word go."""
-    rejected = identify_document_languages(docs).where(F.col("language") == UNDETERMINED)
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    # An id may be missing or repeated: its other rows are told apart by having words.
-    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\w")
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti").where(~wordless)
+    """The documents whose language can be told, in any script."""
+    # An id may be missing or repeated, so rows are known by all that is judged.
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text", "lang", "source"))
+    found = identify_languages(keyed, "_row_key", F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
+    rejected = found.where(F.col("language") == UNDETERMINED).select("_row_key").distinct()
+    return keyed.join(rejected, "_row_key", "left_anti").select(docs.columns)

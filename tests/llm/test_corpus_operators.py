@@ -157,6 +157,16 @@ def test_languages(spark):
     assert language.keep_identified(table).count() == 31
 
 
+def test_languages_of_other_scripts_are_kept(spark):
+    texts = ["今天天气很好我们去公园散步", "これはとても古い町の話です", "Сегодня хорошая погода и мы идём гулять", "Η γάτα είναι στο σπίτι", "القط في البيت مع الكلب"]
+    rows = [(n, text, [None, code][n % 2], "h", 0) for n, (text, code) in enumerate(zip(texts, ["zh", "ja", "ru", "el", "ar"], strict=True))]
+    rows += [(n, "the cat and the dog are in the house", "en", "h", 0) for n in range(10, 40)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.language for r in language.identify_document_languages(table).collect()}
+    assert [found[n] for n in range(5)] == ["zh", "ja", "ru", "el", "ar"]
+    assert language.keep_identified(table).count() == 35
+
+
 def test_gibberish_has_no_language_in_a_large_corpus(spark):
     rng = random.Random(8)
     syllables = "the an in er on re at en nd ti es or te of ed is it al ar st to nt ng se ha".split()
