@@ -4,7 +4,10 @@ Markup is read once into blocks: runs of text between block-level tags.  The
 first pass looks at each block alone: where it stands (an article, a menu, a
 notice), its share of linked text, its length and its share of stop words.  Blocks
 that are short or in between stay open.  In the second pass an open block takes the
-label of its nearest decided neighbours.
+label of its nearest decided neighbours, those in its own article first.
+
+Articles and names are evidence, not proof: a story may stand outside the page's only
+article element, or in a wrapper that is named after the sidebar it also holds.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,6 +49,8 @@ STOP_WORDS = set(
 SHORT, LONG = 70, 200
 LINKED = 0.5
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
+#: An element named as beside the text is a wrapper if it has so many times the main text outside it.
+WRAPPED = 10
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
@@ -53,36 +60,41 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 GOOD, BAD, OPEN = 1, -1, 0
 
 
-class _Block:
-    __slots__ = ("text", "linked", "beside", "article")
+class _Place(NamedTuple):
+    """Where text stands: in an element that holds no main text, in how many that are named so, in which article (0: none)."""
+
+    beside: bool = False
+    named: int = 0
+    article: int = 0
+
 
-    def __init__(self, text: str, linked: int, beside: bool, article: bool):
-        self.text, self.linked, self.beside, self.article = text, linked, beside, article
+class _Block(NamedTuple):
+    text: str
+    linked: int
+    place: _Place
 
 
-def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article):
-        return True
+def _inside(place: _Place, tag: str, attributes: str) -> _Place:
+    """The place of what an element at ``place`` holds."""
+    if tag in ASIDE or (tag == "header" and not place.article) or (attributes and tag not in ("html", "body") and _HIDDEN.search(attributes)):
+        return place._replace(beside=True)
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
+        return place
     words = {part.lower() for value in _NAMED.findall(attributes) for part in _PARTS.findall(value)}
-    return bool(words & BESIDE) or ("header" in words and not in_article)
+    return place._replace(named=place.named + 1) if words & BESIDE or ("header" in words and not place.article) else place
 
 
 def blocks(page: str) -> Iterator[_Block]:
     """The page's blocks in order, with white space put right and character references decoded."""
-    opened: list[tuple[str, bool, bool]] = []  # tag, beside the main text, in an article
+    opened: list[tuple[str, _Place]] = []
     pieces: list[str] = []
-    linked, links, at, end = 0, 0, 0, len(page)
+    linked, links, articles, at, end = 0, 0, 0, 0, len(page)
 
     def block() -> Iterator[_Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            beside, article = opened[-1][1:] if opened else (False, False)
-            yield _Block(text, linked, beside, article)
+            yield _Block(text, linked, opened[-1][1] if opened else _Place())
         pieces.clear()
         linked = 0
 
@@ -106,12 +118,12 @@ def blocks(page: str) -> Iterator[_Block]:
             continue
         if tag == "a":
             links = 0 if closing else 1
-        beside, article = opened[-1][1:] if opened else (False, False)
+        place = opened[-1][1] if opened else _Place()
         if tag in INLINE:
             # An inline element matters only if it stands beside the text, such as a share button.
-            if not closing and attributes and not beside and tag != "a" and _stands_beside(tag, attributes, article):
+            if not closing and attributes and not place.beside and tag != "a" and (inside := _inside(place, tag, attributes)) != place:
                 yield from block()
-                opened.append((tag, True, article))
+                opened.append((tag, inside))
             elif closing and opened and opened[-1][0] == tag:
                 yield from block()
                 opened.pop()
@@ -127,53 +139,68 @@ def blocks(page: str) -> Iterator[_Block]:
         else:
             if opened and opened[-1][0] == "p":  # a block ends an open paragraph
                 opened.pop()
-                beside, article = opened[-1][1:] if opened else (False, False)
-            article_now = article or tag in ("article", "main")
-            opened.append((tag, beside or _stands_beside(tag, attributes, article), article_now))
+                place = opened[-1][1] if opened else _Place()
+            inside = _inside(place, tag, attributes)
+            if tag in ("article", "main") and not place.article:
+                articles += 1
+                inside = inside._replace(article=articles)
+            opened.append((tag, inside))
     yield from block()
 
 
 def _judge(block: _Block) -> int:
-    """First pass: what a block is, seen alone."""
+    """First pass: what a block is, seen alone and without its names."""
     size = len(block.text)
-    if block.beside or block.linked > LINKED * size:
+    if block.place.beside or block.linked > LINKED * size:
         return BAD
-    if block.article:
-        return GOOD
     if size < SHORT:
         return OPEN
     words = block.text.lower().split()
     stops = sum(word in STOP_WORDS for word in words) / len(words)
     if stops >= MANY_STOPS:
-        return GOOD if size > LONG else OPEN
-    return OPEN if stops >= FEW_STOPS or size <= LONG else BAD
+        label = GOOD if size > LONG else OPEN
+    else:
+        label = OPEN if stops >= FEW_STOPS or size <= LONG else BAD
+    # An article speaks for its blocks: what is in between is text, what isn't stays open.
+    return min(label + 1, GOOD) if block.place.article else label
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, blocks joined by one space; '' if there is none."""
-    found = list(blocks(page or ""))
-    if any(block.article and not block.beside for block in found):
-        # A page that marks its article has its main text there.
-        return " ".join(block.text for block in found if block.article and _judge(block) == GOOD)
-    labels = [_judge(block) for block in found]
-    before, last = [], (BAD, -1)
+def _settle(labels: list[int], edge: int) -> list[int]:
+    """Second pass: open blocks take the label of their nearest decided neighbours; ``edge`` lies beyond both ends."""
+    before, last = [], (edge, -1)
     for at, label in enumerate(labels):
         last = (label, at) if label != OPEN else last
         before.append(last)
-    kept, last = [], (BAD, len(labels))
+    settled, last = list(labels), (edge, len(labels))
     for at in range(len(labels) - 1, -1, -1):
-        label = labels[at]
-        if label != OPEN:
-            last = (label, at)
+        if labels[at] != OPEN:
+            last = (labels[at], at)
+            continue
+        # Neighbours that disagree: the nearer one decides, at equal distance the text.
+        (left, near), (right, far) = before[at], last
+        if OPEN in (left, right):
+            settled[at] = left or right
         else:
-            # Neighbours that disagree: the nearer one decides, at equal distance the text.
-            (left, near), (right, far) = before[at], last
-            label = left if left == right or at - near < far - at else right if far - at < at - near else GOOD
-        if label == GOOD:
-            kept.append(found[at].text)
-    if not kept and GOOD not in labels:
-        kept = [block.text for block, label in zip(reversed(found), reversed(labels), strict=True) if label == OPEN]
-    return " ".join(reversed(kept))
+            settled[at] = left if left == right or at - near < far - at else right if far - at < at - near else GOOD
+    return settled
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, blocks joined by one space; '' if there is none."""
+    found = list(blocks(page or ""))
+    alone = [_judge(block) for block in found]
+    # Names count from the outermost element on that isn't just a wrapper of the main text.
+    levels = sorted({block.place.named for block, label in zip(found, alone, strict=True) if label != BAD})
+    sizes = [sum(len(b.text) for b, label in zip(found, alone, strict=True) if label == GOOD and b.place.named <= level) for level in levels]
+    wrapper = next((level for at, level in enumerate(levels) if sizes[at] and WRAPPED * sizes[at] >= sizes[min(at + 1, len(sizes) - 1)]), min(levels, default=0))
+    labels = [BAD if block.place.named > wrapper else label for block, label in zip(found, alone, strict=True)]
+    settled: list[int] = []
+    for article, group in groupby(range(len(found)), key=lambda at: found[at].place.article):
+        part = [labels[at] for at in group]
+        settled += _settle(part, OPEN) if article and GOOD in part else part
+    if GOOD not in settled:
+        return " ".join(block.text for block, label in zip(found, settled, strict=True) if label == OPEN)
+    return " ".join(block.text for block, label in zip(found, _settle(settled, BAD), strict=True) if label == GOOD)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -185,6 +185,11 @@ def test_main_text():
     assert main_text.main_text(page) == " ".join(f"Cats & dogs {body} Short end.".split())
     assert main_text.main_text(None) == main_text.main_text("") == ""
     assert main_text.main_text("<article><aside>no</aside><p>yes &lt;b&gt;</article>") == "yes <b>"
+    story = " ".join(body.split())
+    teaser = "<article><h2>More</h2><p>Read on</p></article>"
+    assert story in main_text.main_text(f"<div><p>{body}</p><p>{body}</p></div>{teaser}")
+    wrapped = f"<div class='content-sidebar-wrap'><article><p>{body}</p></article><div class=sidebar><p>{body}</p></div></div>"
+    assert main_text.main_text(wrapped) == story
 
 
 def test_archives_round_trip(spark):
