@@ -16,14 +16,17 @@ Languages are two-letter codes, which bounds every table that reaches a task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm import exchange
+from tablegate.llm.main_text import main_text
 from tablegate.llm.words import slices, text_buffers
 
 CELLS = 1 << 15
@@ -33,6 +36,7 @@ SMOOTHING = 10.0
 #: Neighbouring bytes aren't independent; each counts as this part of one.
 BYTE_WEIGHT = 0.15
 UNDETERMINED = "und"
+_MARKED = re.compile(r"""<html\b[^>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([\w-]+)""", re.I)
 #: Code points of scripts, with the language that an undeclared text in them is taken for.
 SCRIPTS = [
     ("el", 0x370, 0x3FF), ("ru", 0x400, 0x52F), ("hy", 0x530, 0x58F), ("he", 0x590, 0x5FF), ("ar", 0x600, 0x77F), ("hi", 0x900, 0x97F),
@@ -223,6 +227,28 @@ def identify_document_languages(docs: DataFrame) -> DataFrame:
     return identify_languages(docs, "doc_id", F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
 
 
+def identify_page_languages(pages: DataFrame) -> DataFrame:
+    """Languages of web pages (page_id, url, html): main text, the markup's language, and the address's host and suffix."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            markup = batch.pop("html")
+            batch["text"] = [main_text(page) for page in markup]
+            marks = [_MARKED.search(page or "") for page in markup]
+            batch["lang"] = [mark[1] if mark else None for mark in marks]
+            yield batch
+
+    exchange.checkpoint_root(pages.sparkSession)
+    types = {field.name: field.dataType.simpleString() for field in pages.schema}
+    texts = pages.select("page_id", "url", "html").mapInPandas(read, f"page_id {types['page_id']}, url string, text string, lang string").checkpoint()
+    host = F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
+    # A numeric address has no suffix.
+    suffix = F.regexp_extract(host, r"\.([^.\d][^.]*)\.?$", 1)
+    return identify_languages(
+        texts, "page_id", F.col("text"), F.col("lang"), F.when(host != "", host), F.when(suffix != "", suffix)
+    )
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, in any script."""
     # An id may be missing or repeated, so rows are known by all that is judged.

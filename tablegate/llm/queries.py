@@ -39,6 +39,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_document_languages(_table(spark, data_dir, "documents"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page."""
+    return language.identify_page_languages(_table(spark, data_dir, "pages"))
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; one in five, by its id's checksum, is held out of learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1

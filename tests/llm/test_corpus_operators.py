@@ -157,6 +157,18 @@ def test_languages(spark):
     assert language.keep_identified(table).count() == 31
 
 
+def test_page_languages_use_markup_and_address(spark):
+    said = {"en": "the cat and the dog are in the house", "fr": "le chat et le chien sont dans la maison"}
+    page = lambda lang, text: f"<html{f' lang={lang}' if lang else ''}><body><p>{text}</p></body></html>"
+    rows = [(n, f"http://h{n}.example.{['uk', 'fr'][n % 2]}/x", page(["en-GB", "fr"][n % 2], said[["en", "fr"][n % 2]])) for n in range(60)]
+    # One word of both languages: only the markup, or else the address, can tell.
+    rows += [(90, "http://new.example.fr/", page(None, "table")), (91, "http://new.example.uk/", page(None, "table"))]
+    rows += [(n, f"http://t{n}.example.org/", page(lang, "table")) for n, lang in [(92, "en"), (93, "fr")]]
+    table = spark.createDataFrame([*rows, (94, None, None)], "page_id long, url string, html string")
+    found = {r.page_id: r.language for r in language.identify_page_languages(table).collect()}
+    assert [found[n] for n in (0, 1, 90, 91, 92, 93, 94)] == ["en", "fr", "fr", "en", "en", "fr", "und"]
+
+
 def test_languages_of_other_scripts_are_kept(spark):
     texts = ["今天天气很好我们去公园散步", "これはとても古い町の話です", "Сегодня хорошая погода и мы идём гулять", "Η γάτα είναι στο σπίτι", "القط في البيت مع الكلب"]
     rows = [(n, text, [None, code][n % 2], "h", 0) for n, (text, code) in enumerate(zip(texts, ["zh", "ja", "ru", "el", "ar"], strict=True))]
