@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.llm import (
     decontamination,
+    digest_index,
     language,
     language_model,
     line_dedup,
@@ -15,6 +16,7 @@ from tablegate.llm import (
     neighbours,
     repeated_text,
     similar_documents,
+    target_sampling,
     web_archive,
 )
 from tablegate.session import new_work_dir
@@ -80,3 +82,14 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each text stays, by a persistent index of text digests."""
+    return digest_index.keep_newest(_table(spark, data_dir, "documents"), new_work_dir(spark, "digests"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark."""
+    documents, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return target_sampling.draw_like_targets(documents, items).select("doc_id", "n_features", "weight", "score", "rank")
