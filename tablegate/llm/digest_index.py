@@ -57,7 +57,8 @@ def append_new(digests: DataFrame, table: str) -> None:
     Entries already there stay.  Adding a delivery again, as after a stop, adds nothing twice.
     """
     spark = digests.sparkSession
-    last = digests.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"))
+    # Stored, because the anti-join would else move below the grouping and meet every copy.
+    last = digests.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last")).checkpoint()
     fresh = last.join(spark.table(table).hint("merge"), "digest", "left_anti")
     fresh.select("digest", "last.doc_id", "last.row").write.insertInto(table)
 

@@ -172,6 +172,8 @@ def near_word_counts(words: DataFrame, edge: int) -> DataFrame:
     held = F.pmod(F.xxhash64("word"), "blocks") == F.col("block")
     found = (
         blocks.withColumn("held", held)
+        # A fixed number of tasks: searching takes far longer than the size of the words suggests.
+        .repartition(groups, "edge", "group", "block")
         .groupBy("edge", "group", "block")
         .applyInArrow(_search_group, "word string, n_near long, form string, form_n long")
     )
