@@ -266,9 +266,12 @@ def audit_file_list(spark: SparkSession, files, contract: T.StructType) -> DataF
     violations.  Footers are fingerprinted on executors; Spark reads the
     schema of one file per distinct fingerprint.  No row group is read.
     """
+    from tablegate.session import checkpoint_root
     from tablegate.sources.footers import UNREADABLE, footer_fingerprints, shapes
 
-    prints = footer_fingerprints(spark, files)
+    checkpoint_root(spark)
+    # Stored, so that each footer is read once.
+    prints = footer_fingerprints(spark, files).checkpoint()
     verdicts = []
     for fingerprint, schema in shapes(spark, prints).items():
         found = schema_violations(schema, contract)

@@ -8,18 +8,25 @@ delivered very often (adaptive execution splits a skewed join side).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.exports import materialized_parse, parse_csv_lines, parse_json_lines
+from tablegate.functions.exports import materialized_parse, parse_csv_lines, parse_export_lines, parse_json_lines
 from tablegate.operators.contracts import footer_verdicts, require_schema
 from tablegate.functions.time import utc_date
 from tablegate.plans.curate import contract_v1, curate
+from tablegate.plans.exports import accepted_rows, quarantined
+from tablegate.session import checkpoint_root
 from tablegate.sources.files import read_landing_table
+from tablegate.sources.sinks import write_table
 
 # Declared formats the curation job accepts, compared exactly.
 SUPPORTED_FORMATS = ["parquet", "csv", "json"]
+#: Ids of accepted files in one broadcast, about 100 MB.
+FILES_AT_ONCE = 5_000_000
 ROUTING_COLUMNS = ["file_id", "path", "file_format"]
 
 
@@ -82,6 +89,42 @@ def curate_routed_files(routed: DataFrame, contract: T.StructType, root: str, ta
     return curate(spark, rows, contract, target)
 
 
+def accepted_files(zone: str, accepted: DataFrame, contract: T.StructType) -> DataFrame:
+    """The rows of the accepted deliveries (file_id) of a zone that has a folder ``file_id=...`` for each.
+
+    The scan opens only these folders: their ids reach it while it runs, in broadcasts of
+    ``FILES_AT_ONCE`` ids at most, and no list of files passes through this process.
+    """
+    spark = accepted.sparkSession
+    checkpoint_root(spark)
+    parts = max(1, -(-accepted.count() // FILES_AT_ONCE))
+    accepted = accepted.select("file_id", F.pmod(F.xxhash64("file_id"), F.lit(parts)).alias("part")).checkpoint()
+    stored = spark.read.schema(T.StructType([*contract.fields, accepted.schema["file_id"]])).parquet(zone)
+    scans = [stored.join(F.broadcast(accepted.where(F.col("part") == part)), "file_id").select(*contract.names) for part in range(parts)]
+    return reduce(DataFrame.unionByName, scans)
+
+
+def curate_zone(files: DataFrame, zone: str, lines: DataFrame, contract: T.StructType, work: str) -> DataFrame:
+    """Decide every delivered file of a landing zone, then curate what passes into one new table.
+
+    ``files`` is the manifest, ``zone`` the folder of the Parquet deliveries (``file_id=...``), and ``lines`` the
+    lines of the text exports.  Below ``work``, which must be new, go the tables ``curated`` (returned), ``quarantined_files`` (one row per
+    violation; a footer that can't be parsed has one row with rule 'unreadable'), ``skipped_files`` (re-deliveries and
+    unsupported formats) and ``quarantined_lines``.  Decisions are complete before any row is read.
+    """
+    spark = files.sparkSession
+    write_table(route_files(files, contract), f"{work}/decisions")
+    routed = spark.read.parquet(f"{work}/decisions")
+    unreadable = routed.where("action = 'quarantine' and violations is null").select("file_id", "path", F.lit("unreadable").alias("rule"))
+    write_table(quarantined_violations(routed).unionByName(unreadable, allowMissingColumns=True), f"{work}/quarantined_files")
+    write_table(routed.where(F.col("action").isin("redelivered", "unsupported")).select("file_id", "path", "action"), f"{work}/skipped_files")
+    parsed = materialized_parse(parse_export_lines(lines))
+    write_table(quarantined(parsed), f"{work}/quarantined_lines")
+    accepted = routed.where((F.col("action") == "curate") & (F.col("file_format") == "parquet")).select("file_id")
+    rows = accepted_files(zone, accepted, contract).unionByName(accepted_rows(parsed))
+    return curate(spark, rows, contract, f"{work}/curated")
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: redelivered, unsupported, curate or quarantine (with violations)."""
     files = read_landing_table(spark, data_dir, "landing_files")

@@ -27,9 +27,10 @@ from tablegate.functions.rows import row_digest
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.contracts import audit_file_list
 from tablegate.session import make_dirs, readable_path
-from tablegate.streaming.common import MAX_FILE_AGE, file_stream, read_changelog, run_to_end, write_epoch
+from tablegate.streaming.common import MAX_FILE_AGE, read_changelog, run_to_end, write_epoch
 
 ROW_KEY = "_row_key"
+VIOLATION_SCHEMA = "file_path string, rule string, column_name string, expected_type string, actual_type string"
 # Files the gate takes per micro-batch unless told otherwise; bounds the
 # per-batch file list and footer checks.
 GATE_FILES_PER_TRIGGER = 1000
@@ -45,12 +46,11 @@ def _gate(contract: T.StructType, gated: str, quarantine: str):
         failing = [
             (r["file_path"], v["rule"], v["column_name"], v["expected_type"], v["actual_type"])
             for r in audit
-            if r["verdict"] == "fail"
+            if r["verdict"] != "pass"
             for v in r["violations"]
         ]
         if failing:
-            schema = "file_path string, rule string, column_name string, expected_type string, actual_type string"
-            write_epoch(spark.createDataFrame(failing, schema), quarantine, epoch_id)
+            write_epoch(spark.createDataFrame(failing, VIOLATION_SCHEMA), quarantine, epoch_id)
         if passing:
             write_epoch(spark.read.parquet(*passing).select(*names), gated, epoch_id)
 
@@ -72,11 +72,13 @@ def start_gate(
     With ``available_now`` it processes what is there and stops; otherwise
     it keeps polling every ``interval``.
     """
-    # Only the file of each row is selected, so no row value is decoded
-    # before its file has passed the check.
-    stream = file_stream(spark, source, contract, glob, max_files or GATE_FILES_PER_TRIGGER).select(
-        F.col("_metadata.file_path").alias("file_path")
-    )
+    # Files are listed without being opened, so one that is cut short can't stop the stream.
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).option("maxFileAge", MAX_FILE_AGE)
+    reader = reader.option("maxFilesPerTrigger", int(max_files or GATE_FILES_PER_TRIGGER))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    stream = reader.load(source).select(F.col("_metadata.file_path").alias("file_path"))
     writer = stream.writeStream.foreachBatch(_gate(contract, f"{work}/gated", f"{work}/quarantine")).option(
         "checkpointLocation", f"{work}/checkpoints/gate"
     )
@@ -124,6 +126,14 @@ def curate_stream(
     return read_sink(spark, contract, work)
 
 
+def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """One row per violation of each file that the gate set aside: batch_id (the micro-batch that
+    judged the file), file_path, rule, column_name, expected_type and actual_type."""
+    make_dirs(spark, f"{work}/quarantine")
+    found = spark.read.schema(f"{VIOLATION_SCHEMA}, epoch long").parquet(f"{work}/quarantine")
+    return found.select(F.col("epoch").alias("batch_id"), *found.columns[:-1])
+
+
 def read_sink(spark: SparkSession, contract: T.StructType, work: str) -> DataFrame:
     """The committed rows of the curation sink (empty when none yet)."""
     empty = spark.createDataFrame([], contract)
