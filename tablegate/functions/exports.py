@@ -34,7 +34,11 @@ TEXT_COLUMNS = [c for c in USER_COLUMNS if c not in ("registration_dttm", "id",
 _BLANK = r"^[\x00-\x20]*$"
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_NAN_MARK = "\u0000"
+_NAN_MARK = "\u0000NaN"
+_BARE_NAN = r'(?<!\\)("salary"\s*:\s*)(NaN)(?=\s*[,}])'
+# Spark's CSV parser fails on a line with more columns than this.
+_PARSER_COLUMNS = 20_000
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -47,9 +51,13 @@ def csv_fields(line: Column) -> Column:
     schema = ", ".join(f"c{n} string" for n in range(len(USER_COLUMNS))) + ", broken string"
     # The parser takes a new buffer for each line; by default that is two megabytes.
     options = {"escape": '"', "columnNameOfCorruptRecord": "broken", "inputBufferSize": "4096"}
-    row = F.from_csv(_strip_cr(line), schema, options)
+    line = _strip_cr(line)
+    commas = lambda text: F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    outside = commas(F.when(commas(line) > _PARSER_COLUMNS, F.regexp_replace(line, _QUOTED_FIELD, "")))
+    too_many = F.coalesce(outside >= len(USER_COLUMNS), F.lit(False))
+    row = F.from_csv(F.when(~too_many, line), schema, options)
     fields = F.array(*(F.nullif(row[f"c{n}"], F.lit("")) for n in range(len(USER_COLUMNS))))
-    return F.when(row["broken"].isNull(), fields)
+    return F.when(~too_many & row["broken"].isNull(), fields)
 
 
 def _as_int(text: Column) -> Column:
@@ -108,9 +116,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     value, so a line must parse both as the only element of a list and as a field.
     """
     line = F.col(line_col)
-    marked = F.regexp_replace(
-        line, r'(?<!\\)("salary"\s*:\s*)(NaN)(?=\s*[,}])', r'$1"\\u0000$2"'
-    )
+    marked = F.regexp_replace(line, _BARE_NAN, r'$1"\\u0000$2"')
     v = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), marked, F.lit("}"))), "$.v", "variant")
     listed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit("]")))
     alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
@@ -130,7 +136,8 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     sal_type = type_of("salary")
     sal_text = F.try_variant_get(F.col("_v"), "$.salary", "string")
     sal_num = F.try_variant_get(F.col("_v"), "$.salary", "double")
-    sal_marked = sal_text.startswith(_NAN_MARK)
+    # A text that looks like the mark is none unless the line had a bare NaN.
+    sal_marked = F.col("_nan") & (sal_text == _NAN_MARK)
     salary = (
         F.when(~present("salary"), F.lit(None).cast("double"))
         .when(sal_type == "STRING", F.when(sal_marked, F.lit(float("nan"))).when(sal_text.rlike(_DECIMAL), sal_text.try_cast("double")))
@@ -160,7 +167,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "salary": salary,
         **{c: F.try_variant_get(F.col("_v"), f"$.{c}", "string") for c in TEXT_COLUMNS},
     }
-    parsed = lines.withColumn("_v", v).withColumn("_obj", is_object).withColumn("status", status)
+    parsed = lines.withColumn("_v", v).withColumn("_nan", line.rlike(_BARE_NAN)).withColumn("_obj", is_object).withColumn("status", status)
     ok = F.col("status") == "row"
     return parsed.select(
         *lines.columns,

@@ -124,7 +124,7 @@ def registration_history_per_id(spark: SparkSession, data_dir: str) -> DataFrame
         F.min("registration_dttm").alias("first_registration"),
         F.max("registration_dttm").alias("last_registration"),
         F.count(F.lit(1)).alias("registrations"),
-        F.count_distinct(normalized_email(F.col("email"))).alias("distinct_emails"),
+        F.count_distinct(F.nullif(F.lower(F.trim("email")), F.lit(""))).alias("distinct_emails"),
     )
 
 
@@ -276,10 +276,10 @@ SALARY_BY_TITLE_SQL = """
 SELECT title, count(*) AS n, min(salary) AS min_salary, max(salary) AS max_salary, avg(salary) AS avg_salary
 FROM (SELECT DISTINCT * FROM user_records) WHERE salary IS NOT NULL AND NOT isnan(salary) GROUP BY title
 """
-REGISTRATION_HISTORY_SQL = f"""
+REGISTRATION_HISTORY_SQL = """
 SELECT id, min(registration_dttm) AS first_registration, max(registration_dttm) AS last_registration,
        count(*) AS registrations,
-       count(DISTINCT nullif(lower({_TRIM.format(c='email')}), '')) AS distinct_emails
+       count(DISTINCT nullif(lower(trim(email)), '')) AS distinct_emails
 FROM (SELECT DISTINCT * FROM user_records) WHERE id IS NOT NULL GROUP BY id
 """
 FIELD_CHANGES_SQL = """

@@ -207,3 +207,16 @@ def test_curated_exports_are_tagged_and_distinct(spark, sf):
     assert out.count() == out.distinct().count()
     js = exports.curate_json_exports(spark, sf)
     assert js.columns == out.columns
+
+
+def test_odd_lines_do_not_stop_the_job(spark):
+    # Invented lines: far too many fields, a quoted field full of commas, and texts that look like the NaN mark.
+    many, quoted = "," * 25_000, "2025-01-02 03:04:05,7," + "a," * 10 + '"' + "b," * 25_000 + '"'
+    lines = [("csv", many), ("csv", quoted), ("csv", "x" + quoted.replace('"', "")), ("json", '{"salary":"\\u0000abc"}'), ("json", '{"salary":"\\u0000NaN"}'), ("json", '{"salary": NaN}')]
+    rows = spark.createDataFrame([(n, "f", fmt, n, line) for n, (fmt, line) in enumerate(lines)], "line_id long, file_name string, file_format string, line_no int, line string")
+    found = {r.line_id: (r.status, r.reason) for r in parse_export_lines(rows).collect()}
+    # The quoted line has "a" for a salary.
+    assert found == {
+        0: ("quarantine", "field_count"), 1: ("quarantine", "bad_value"), 2: ("quarantine", "field_count"),
+        3: ("quarantine", "bad_value"), 4: ("quarantine", "bad_value"), 5: ("row", None),
+    }
