@@ -135,4 +135,5 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int =
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; those without an id stay."""
-    return docs.join(find_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct(), F.col("doc_id") == F.col("found_id"), "left_anti")
+    found = find_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")

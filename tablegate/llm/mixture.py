@@ -1,4 +1,4 @@
-"""Mixing sources to target weights: whole documents in random order, up to each source's budget.
+"""Mixing sources to target weights: documents in random order, up to the word where each source's budget ends.
 
 Every document gets a hash-random key.  Rows are range-sorted by source and key,
 running totals of their sizes are added up across the ranges, and the running
@@ -8,7 +8,7 @@ repeats all its documents first.  Only ids, keys and sizes are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.exchange import checkpoint_root
@@ -63,12 +63,11 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target, copies, taken (size * copies) and the
-    document's random key.
+    """Per document: doc_id, source, size, source_size, target, copies, part, taken and the document's random key.
 
-    Size counts words (null text: 0).  The last document within a source's budget
-    is taken if at least half of it fits.  Equal rows get equal keys and are taken
-    one after another.  The same rows give the same mix.
+    Size counts words (null text: 0).  ``copies`` are whole copies, ``part`` the first words of one more:
+    the document in which the source's budget ends is cut there.  ``taken`` counts the words of both.  Equal rows get
+    equal keys and are taken one after another.  The same rows give the same mix.
     """
     checkpoint_root(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -76,19 +75,37 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     order = [F.col("source").asc_nulls_last(), F.col("key"), F.col("doc_id")]
     placed = running_totals(sized, order, "size", "source")
     targets = source_targets(sized).withColumnRenamed("source", "of_source")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - whole * F.col("source_size")
-    copies = (whole + F.when(F.col("before") + F.col("size") / 2 <= rest, 1).otherwise(0)).cast("int")
-    copies = F.when(F.col("size") > 0, F.least(copies, F.lit(MOST_EPOCHS))).otherwise(0)
+    budget = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    rest = F.greatest(F.lit(0), budget - whole * F.col("source_size") - F.col("before"))
+    last = F.least(rest, F.col("size"))
+    copies = F.when(F.col("size") > 0, whole + (last == F.col("size")).cast("int")).otherwise(0)
     return (
         placed.join(targets, placed["source"].eqNullSafe(targets["of_source"]))
-        .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "key")
+        .withColumns({"copies": copies.cast("int"), "part": F.when(last < F.col("size"), last).otherwise(0).cast("long")})
+        .select(
+            "doc_id", "source", "size", "source_size", "target", "copies", "part",
+            (F.col("copies") * F.col("size") + F.col("part")).alias("taken"), "key",
+        )
     )
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count``, white space as it is."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), count), "")
+
+
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents that the mix takes, with the number of copies of each."""
-    taken = mix_sources(docs, seed).where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    return keyed.join(taken, F.col("_key") == taken["key"]).select(*docs.columns, "copies")
+    """The documents that the mix takes, with ``copies``, the number of whole copies.
+
+    The document in which a source's budget ends has a row of its own for the words taken from it (copies: 1).
+    Columns may have any names; one named copies is replaced.
+    """
+    taken = mix_sources(docs, seed).where("taken > 0").groupBy("key").agg(F.max("copies").alias("copies"), F.max("part").cast("int").alias("part"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    cut = F.when(F.col("part") > 0, first_words(F.col("doc.text"), F.col("part")))
+    pieces = F.array(F.struct("copies", F.col("doc.text").alias("text")), F.struct(F.lit(1).alias("copies"), cut.alias("text")))
+    pieces = F.filter(pieces, lambda piece: (piece["copies"] > 0) & piece["text"].isNotNull())
+    return keyed.join(taken, "key").select("doc", F.explode(pieces).alias("piece")).select(
+        *(F.col("piece.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"), "piece.copies"
+    )

@@ -16,6 +16,7 @@ import bisect
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 100
 RECORDS_PER_FILE = 4000
 CAPTURES_PER_BLOCK = 3000
+SPACE = r"\s"
 _SEPARATOR = gzip.compress(b"", mtime=0)
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -163,7 +165,7 @@ def write_index(captures: DataFrame, path: str) -> None:
             yield block(waiting)
 
     # White space would end a key early; equal keys are ordered by their captures.
-    keyed = captures.select(F.regexp_replace("capture_key", r"\s", "%20").alias("key"), F.to_json(F.struct(*fields)).alias("capture"))
+    keyed = captures.select(F.regexp_replace("capture_key", SPACE, "%20").alias("key"), F.to_json(F.struct(*fields)).alias("capture"))
     laid = keyed.repartitionByRange("key", "capture").sortWithinPartitions("key", "capture")
     laid = laid.mapInArrow(blocks, "first_key string, last_key string, captures long, block binary")
     laid.withColumn("block_id", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
@@ -185,7 +187,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def look_up(spark: SparkSession, path: str, url: str) -> list[tuple[dict, dict[str, str], bytes]]:
     """Captures of one address, each with its record's fields and payload, by range reads alone."""
-    key, found = capture_key(url), []
+    key, found = re.sub(SPACE, "%20", capture_key(url), flags=re.ASCII), []
     directory = spark.read.parquet(f"{path}/directory").where((F.col("first_key") <= key) & (F.col("last_key") >= key))
     for entry in directory.orderBy("first_key").collect():
         block = spark.read.parquet(f"{path}/blocks").where(F.col("block_id") == entry["block_id"]).first()["block"]
