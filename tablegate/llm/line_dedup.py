@@ -8,7 +8,7 @@ join is exact:
 1. Words are ordered by rarity.  Similar lines share one of their rarest words
    (prefix filter).  Each distinct line is sent to the groups of those words,
    where sizes (length filter), the word's places in both orders (positional
-   filter) and a 64-bit parity mark of all words rule out nearly all pairs.  A group passes on as many links as connect what
+   filter) and a 256-bit parity mark of all words rule out nearly all pairs.  A group passes on as many links as connect what
    is left, never all its pairs.
 2. What these links connect is a family.  Whole sets are compared within it, from
    the earliest line on.  A line that has met an earlier match asks for no other, but
@@ -33,10 +33,23 @@ from tablegate.llm.words import hash_words, mix, slices, text_buffers, word_hash
 WORD_BITS, RARITY_BITS = np.uint64(36), 7
 #: Groups up to this size compare their pairs outright, within the task.
 SMALL_GROUP = 256
-_PLACE = np.dtype([("size", "<i4"), ("place", "<i4"), ("mark", "<u8")])
+#: Words of 64 bits in a line's parity mark.
+MARK_WORDS = 4
+_PLACE = np.dtype([("size", "<i4"), ("place", "<i4"), ("mark", "<u8", (MARK_WORDS,))])
 LINES_AT_ONCE = 1 << (64 - 36 - RARITY_BITS)
 
 
+def _marks(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Parity marks of the sets that begin at these places.
+
+    Each word flips one bit, so marks differ in no more bits than sets in words.
+    """
+    place, bits = (tokens >> np.uint64(6)) & np.uint64(MARK_WORDS - 1), np.uint64(1) << (tokens & np.uint64(63))
+    if not len(starts):
+        return np.zeros((0, MARK_WORDS), dtype=np.uint64)
+    return np.column_stack([np.bitwise_xor.reduceat(np.where(place == word, bits, np.uint64(0)), starts) for word in range(MARK_WORDS)])
+
+
 class _Lines:
     """Lines with enough words: row and number, and their words from rare to frequent."""
 
@@ -64,11 +77,8 @@ class _Lines:
         tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64) if len(sizes) else sizes
         sums = np.add.reduceat(mix(tokens), starts) if len(sizes) else tokens
-        # Each word flips one bit: marks differ in no more bits than sets in words.
-        bits = np.uint64(1) << (tokens & np.uint64(63))
-        marks = np.bitwise_xor.reduceat(bits, starts) if len(sizes) else bits
         enough = sizes >= min_words
-        self.marks = marks[enough]
+        self.marks = _marks(tokens, starts)[enough]
         self.rows, self.numbers, self.sizes, self.starts = row[enough], number[enough], sizes[enough], starts[enough]
         self.tokens, self.names = tokens, mix(sums + sizes.astype(np.uint64))[enough].view(np.int64)
 
@@ -93,8 +103,8 @@ def _may_match(percent: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray
     sizes = ones["size"] + others["size"]
     rest = np.minimum(ones["size"] - ones["place"], others["size"] - others["place"])
     most = np.minimum(ones["place"], others["place"]) + rest
-    apart = np.bitwise_count(ones["mark"] ^ others["mark"])
-    return ((100 + percent) * most >= percent * sizes) & ((100 + percent) * apart.astype(np.int64) <= (100 - percent) * sizes)
+    apart = np.bitwise_count(ones["mark"] ^ others["mark"]).sum(axis=-1, dtype=np.int64)
+    return ((100 + percent) * most >= percent * sizes) & ((100 + percent) * apart <= (100 - percent) * sizes)
 
 
 def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
@@ -129,7 +139,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
                         "keys": keys,
                         "names": np.repeat(found.names[one], lengths),
                         "places": np.rec.fromarrays(
-                            [np.repeat(sizes, lengths), place, np.repeat(found.marks[one], lengths)], dtype=_PLACE
+                            [np.repeat(sizes, lengths), place, np.repeat(found.marks[one], lengths, axis=0)], dtype=_PLACE
                         ),
                     },
                 )
@@ -185,7 +195,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
         names, sets = group["node"].to_numpy(), [np.frombuffer(m.as_buffer(), dtype=np.uint64) for m in group["members"]]
         sizes = np.array([len(s) for s in sets])
         starts, members = np.cumsum(sizes) - sizes, np.concatenate(sets)
-        marks = np.bitwise_xor.reduceat(np.uint64(1) << (members & np.uint64(63)), starts)
+        marks = _marks(members, starts)
 
         # The same prefix filter again, now with the sets at hand; tokens sort from rare to frequent.
         lengths = sizes - -(-percent * sizes // 100) + 1
@@ -237,6 +247,9 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
 
     laid = exchange.family_blocks(texts.mapInArrow(whole_sets, "node long, members binary"), families)
     turns = families.select("node", F.col("first.doc_id").cast("long").alias("id"), "first.text_key", "first.line_no")
+    # Families of one block share groups: lines of different families never match, and most families are tiny.
+    whole = (F.col("low") == 0) & (F.col("high") == 0)
+    laid = laid.withColumn("component", F.when(whole, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.col("component")))
     matches = laid.join(turns, "node").groupBy("component", "low", "high").applyInArrow(compare, "node long, match long")
     nearest = (
         matches.join(families.select(F.col("node").alias("match"), "first"), "match").groupBy("node").agg(F.min("first").alias("earlier"))
@@ -250,15 +263,16 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1
     """The rows of ``docs`` (doc_id, text, any others) without their repeated lines, plus n_lines_removed.
 
     doc_id is an integer.  A null text or id leaves a row as it is.  Equal rows are equally old, so they
-    don't remove each other's lines.  A text may be left empty.
+    don't remove each other's lines.  A text may be left empty.  No rows give no rows, and a column
+    already named n_lines_removed is replaced.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64("doc_id", "text"))
-    gone = repeated_lines(keyed.select("doc_id", "text", F.col("_text_key").alias("text_key")), percent, min_words)
-    gone = gone.groupBy("text_key").agg(F.collect_list("line_no").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at.cast("long")))
-    joined = keyed.join(gone, keyed["_text_key"] == gone["text_key"], "left")
-    removed = F.col("_gone").isNotNull() & F.col("text").isNotNull()
-    return joined.select(
-        *(F.when(removed, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_lines_removed"),
+    # Rows travel as one column, so that no other column's name can clash.
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("text_key"))
+    gone = repeated_lines(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key")), percent, min_words)
+    gone = gone.groupBy("text_key").agg(F.collect_list("line_no").alias("gone"))
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, at: ~F.array_contains("gone", at.cast("long")))
+    text = F.when(F.col("gone").isNotNull() & F.col("doc.text").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("doc.text"))
+    return keyed.join(gone, "text_key", "left").select(
+        *(text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_lines_removed"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"),
     )

@@ -124,11 +124,23 @@ def test_scores_are_a_distribution(spark, docs):
 
 def test_mix_meets_targets(docs):
     rows = mixture.mix_sources(docs).collect()
-    taken, largest = {}, max(r.size for r in rows)
+    taken, sizes = {}, {}
     for r in rows:
         assert 0 <= r.taken <= 3 * r.size
         taken.setdefault(r.source, [r.target, 0])[1] += r.taken
-    assert all(abs(target - got) <= largest for target, got in taken.values())
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+    assert all(abs(target - got) <= 1 for target, got in taken.values())
+    # Targets by their rule: weights 1, 2, 3, ... in order of names, at most three times the source.
+    names, left, targets = sorted(sizes, key=lambda name: (name is None, name or "")), sum(sizes.values()), {}
+    weights = {name: at % 3 + 1 for at, name in enumerate(names)}
+    while weights:
+        level = left / sum(weights.values())
+        full = [name for name, weight in weights.items() if level * weight > 3 * sizes[name]]
+        for name in full or list(weights):
+            targets[name] = 3 * sizes[name] if full else level * weights[name]
+            left -= targets[name]
+            del weights[name]
+    assert {name: target for name, (target, _) in taken.items()} == pytest.approx(targets)
     assert sum(t for t, _ in taken.values()) == pytest.approx(sum(r.size for r in rows))
     assert sorted(map(str, rows)) == sorted(map(str, mixture.mix_sources(docs).collect()))
 
@@ -232,3 +244,38 @@ def test_neighbour_recall(spark):
         assert sorted(found[query]) == list(range(1, 21))
         hits += len(set(best.tolist()) & {v for v, _ in found[query].values()})
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 20 * 75
+
+
+def test_mixed_texts_are_cut_at_the_budget(docs):
+    rows = docs.where("doc_id is not null and doc_id != 3").withColumn("key", docs["doc_id"]).withColumn("copies", docs["doc_id"])
+    words = lambda text: len(split(text))
+    wanted = {}
+    for r in mixture.mix_sources(rows).collect():
+        wanted[r.source] = wanted.get(r.source, 0) + r.taken
+    found, texts = {}, {doc: text for doc, text, *_ in made_up_documents()}
+    for r in mixture.mix_documents(rows).collect():
+        found[r.source] = found.get(r.source, 0) + r.copies * words(r.text)
+        assert texts[r.doc_id].startswith(r.text) and r.key == r.doc_id
+    assert found == {source: taken for source, taken in wanted.items() if taken}
+
+
+def test_long_lines_with_common_rare_words_stay_apart():
+    rng = np.random.default_rng(7)
+    # Sets of 300 words of which 60 are the same; too different to match, and marks must tell.
+    shared = rng.integers(0, 1 << 36, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([shared, rng.integers(0, 1 << 36, 240, dtype=np.uint64)])) for _ in range(200)]
+    sizes = np.array([len(s) for s in sets])
+    marks = line_dedup._marks(np.concatenate(sets), np.cumsum(sizes) - sizes)
+    places = np.rec.fromarrays([sizes, np.zeros(200, dtype=int), marks], dtype=line_dedup._PLACE)
+    ones, others = np.triu_indices(200, 1)
+    assert not line_dedup._may_match(80, places[ones], places[others]).any()
+
+
+def test_columns_of_any_name_and_no_rows(spark, docs):
+    names = ["text_key", "gone", "doc", "found_id", "node", "key"]
+    more = docs.select("*", *(docs["lang"].alias(name) for name in names))
+    items = spark.createDataFrame([(1, "not in there at all")], "item_id long, text string")
+    for rows, count in ((more, docs.count()), (more.limit(0), 0)):
+        cleaned = line_dedup.remove_repeated_lines(rows)
+        assert cleaned.columns == [*rows.columns, "n_lines_removed"] and cleaned.count() == count
+        assert decontamination.remove_contaminated(rows, items).count() == count
