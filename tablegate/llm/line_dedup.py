@@ -160,11 +160,19 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
             others.append(names[b[hit]])
         large = ends - starts > SMALL_GROUP
         for start, end in zip(starts[large], ends[large], strict=True):
-            a, b = exchange.spanning_links(
-                end - start, lambda x, rest, held=places[start:end]: _may_match(percent, held[rest], held[x])
-            )
-            ones.append(names[start:end][a])
-            others.append(names[start:end][b])
+            # By size, so that each line only looks at those of a size that can match.
+            order = start + np.argsort(places["size"][start:end], kind="stable")
+            held, sizes = places[order], places["size"][order].astype(np.int64)
+
+            def near(x: int, rest: np.ndarray, held: np.ndarray = held, sizes: np.ndarray = sizes) -> np.ndarray:
+                low, high = np.searchsorted(sizes[rest], [-(-percent * sizes[x] // 100), 100 * sizes[x] // percent + 1])
+                hit = np.zeros(len(rest), dtype=bool)
+                hit[low:high] = _may_match(percent, held[rest[low:high]], held[x])
+                return hit
+
+            a, b = exchange.spanning_links(end - start, near)
+            ones.append(names[order][a])
+            others.append(names[order][b])
         a, b = exchange.stars(np.concatenate([names[:0], *ones]), np.concatenate([names[:0], *others]))
         return pa.table({"a": a, "b": b})
 
