@@ -154,13 +154,14 @@ def language_code(declared: Column) -> Column:
 
 
 def identify_languages(
-    docs: DataFrame, id_column: str, text: Column, declared: Column, host: Column, suffix: Column
+    docs: DataFrame, id_column: str, text: Column, declared: Column, host: Column, suffix: Column, without_text: bool = False
 ) -> DataFrame:
     """Per row: the id, language, confidence (its posterior) and text_language (from the text alone).
 
     A text that no language explains better than chance is ``und`` with confidence 0:
     null, empty, signs only, or random letters.  Missing declarations, hosts and suffixes add no
-    evidence.  Ties go to the first code.  Repeated rows are judged each.
+    evidence.  Ties go to the first code.  Repeated rows are judged each.  With ``without_text``, a row
+    without letters is judged by its declaration and address, if either is known from texts.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column), text.alias("text"), language_code(declared).alias("declared"), host.alias("host"), suffix.alias("suffix"))
@@ -172,17 +173,19 @@ def identify_languages(
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 scores = text_scores(part.column("text"), model.value)
-                some = scores.max(axis=1) > 0
+                some, bare = scores.max(axis=1) > 0, ~scores.any(axis=1)
                 scores -= scores.max(axis=1, keepdims=True)
                 flat = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * len(names), pa.int32()), pa.array(scores.ravel()))
                 best = pa.array([names[at] if ok else None for at, ok in zip(scores.argmax(axis=1), some, strict=True)], pa.string())
                 kept = [part.column(c) for c in (id_column, "declared", "host", "suffix")]
-                yield pa.RecordBatch.from_arrays([*kept, flat, best], names=[id_column, "declared", "host", "suffix", "scores", "text_language"])
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, flat, best, pa.array(bare)], names=[id_column, "declared", "host", "suffix", "scores", "text_language", "bare"]
+                )
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     schema = ", ".join(f"`{c}` {types[c]}" for c in (id_column, "declared", "host", "suffix"))
     exchange.checkpoint_root(spark)
-    judged = rows.mapInArrow(judge, f"{schema}, scores array<double>, text_language string").checkpoint()
+    judged = rows.mapInArrow(judge, f"{schema}, scores array<double>, text_language string, bare boolean").checkpoint()
 
     # Shares of a host lean on its suffix's, those on the corpus's.
     counted = judged.where("text_language is not null").groupBy("host", "suffix", "text_language").count().checkpoint()
@@ -214,6 +217,9 @@ def identify_languages(
     best = F.array_max("odds")
     weight = F.aggregate("odds", F.lit(0.0), lambda total, x: total + F.exp(x - best))
     known = F.col("text_language").isNotNull()
+    if without_text:
+        addressed = F.col("suffix_total").isNotNull() | F.col("host_total").isNotNull()
+        known |= F.col("bare") & (F.coalesce(F.col("declared").isin(*names), F.lit(False)) | addressed)
     return fused.withColumn("odds", odds).select(
         id_column,
         F.when(known, F.element_at(F.array(*map(F.lit, names)), F.array_position("odds", best).cast("int"))).otherwise(UNDETERMINED).alias("language"),
@@ -245,7 +251,7 @@ def identify_page_languages(pages: DataFrame) -> DataFrame:
     # A numeric address has no suffix.
     suffix = F.regexp_extract(host, r"\.([^.\d][^.]*)\.?$", 1)
     return identify_languages(
-        texts, "page_id", F.col("text"), F.col("lang"), F.when(host != "", host), F.when(suffix != "", suffix)
+        texts, "page_id", F.col("text"), F.col("lang"), F.when(host != "", host), F.when(suffix != "", suffix), without_text=True
     )
 
 

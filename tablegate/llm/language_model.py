@@ -48,35 +48,60 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them in 32 bits."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(values), dtype=np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return ordered[new], places
+
+
 class _Part:
     """Token stream of a part's texts, its distinct bigrams and distinct words."""
 
     def __init__(self, rows: pa.Table, buckets: int):
         # The same order in every pass, so that replies fit the questions.
-        rows = rows.set_column(rows.schema.get_field_index("text"), "text", rows["text"].fill_null("")).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.select(["doc_id", "text", "held_out"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids, self.held_out, self.buckets = rows["doc_id"], rows["held_out"].to_numpy(), buckets
         hashes, bounds = word_hashes(rows["text"], lower=True)
+        del rows
         texts = np.arange(len(bounds) - 1)
         self.lengths = np.diff(bounds) + 1
         self.starts = bounds[:-1] + texts
-        tokens = np.full(len(hashes) + len(texts), END, dtype=np.uint64)
-        tokens[np.arange(len(hashes)) + np.repeat(texts, np.diff(bounds))] = hashes
-        before = np.concatenate(([START], tokens[:-1]))
-        before[self.starts] = START
+        tokens = np.insert(hashes, bounds[1:], END)
+        del hashes
         self.learned = np.repeat(~self.held_out, self.lengths)
-        pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
-        bucket = (pairs >> KEY_BITS) % np.uint64(buckets)
-        self.pairs, self.pair = np.unique((bucket << KEY_BITS) | (pairs & np.uint64((1 << 40) - 1)), return_inverse=True)
-        words, self.word = np.unique(np.append(tokens, START), return_inverse=True)
+        pairs = np.empty_like(tokens)
+        pairs[1:] = tokens[:-1]
+        pairs[self.starts] = START
+        pairs *= np.uint64(0x9E3779B97F4A7C15)
+        pairs += tokens
         # Ordered by bucket, as the replies will be.
+        words, word = _numbered(np.append(tokens, START))
+        del tokens
         order = np.argsort(words % np.uint64(buckets), kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.words, self.word = words[order], place[self.word]
+        place = np.empty(len(order), dtype=np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.words, self.word = words[order], place[word]
+        del word
         self.start_word = self.word[-1]
         self.word = self.word[:-1]
-        self.context = np.concatenate(([self.start_word], self.word[:-1]))
-        self.context[self.starts] = self.start_word
+        pairs = mix(pairs)
+        bucket = (pairs >> KEY_BITS) % np.uint64(buckets)
+        bucket <<= KEY_BITS
+        pairs &= np.uint64((1 << 40) - 1)
+        pairs |= bucket
+        del bucket
+        self.pairs, self.pair = _numbered(pairs)
+
+    def contexts(self) -> np.ndarray:
+        """The word before each token."""
+        found = np.empty_like(self.word)
+        found[1:] = self.word[:-1]
+        found[self.starts] = self.start_word
+        return found
 
     def pair_buckets(self) -> np.ndarray:
         return (self.pairs >> KEY_BITS).astype(np.int64)
@@ -143,9 +168,9 @@ def _ask_words(buckets: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Ta
         sample[part.pair] = np.arange(len(part.pair))
         own = np.flatnonzero(found & np.uint64(1))
         seen, sample = (found[own] >> np.uint64(1)).astype(np.int64), sample[own]
-        many = len(part.words)
+        many, context = len(part.words), part.contexts()
         columns = [np.bincount(part.word[part.learned], minlength=many), np.bincount(part.word[sample], minlength=many)]
-        columns += [np.bincount(part.context[sample[np.minimum(seen, 3) == n]], minlength=many) for n in (1, 2, 3)]
+        columns += [np.bincount(context[sample[np.minimum(seen, 3) == n]], minlength=many) for n in (1, 2, 3)]
         columns[0][part.start_word] = int((~part.held_out).sum())
         counts = np.column_stack(columns).astype(np.int64)
         batch = pa.Table.from_batches([exchange.pack(part.word_buckets(), {"keys": part.words, "counts": counts}, part=key[0].as_py())])
@@ -219,15 +244,19 @@ def _score(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         lower = (before - by_word[np.minimum(before, 3).astype(int)] + spread / (vocabulary + 1)) / max(pairs, 1)
         if not pairs:
             lower = np.full(len(words), 1 / (vocabulary + 1))
-        count = pair_counts[part.pair]
-        context = words[part.context]
-        seen = np.maximum(context[:, 0], 1)
-        kept = (count - by_pair[np.minimum(count, 3).astype(int)]) / seen
-        left = np.where(context[:, 0] > 0, context[:, 2:] @ by_pair[1:] / seen, 1.0)
-        token = words[part.word, 0]
-        scores = np.log10(kept + left * lower[part.word])
-        base = np.log10((token + 0.5) / (learned + 0.5 * (vocabulary + 1)))
-        sums = [np.add.reduceat(values, part.starts) for values in ((token > 0).astype(np.int64), base, scores)]
+        # Everything is worked out per distinct bigram or word; tokens only gather it.
+        kept = pair_counts - by_pair[np.minimum(pair_counts, 3).astype(np.int8)]
+        seen = np.maximum(words[:, 0], 1)
+        left = np.where(words[:, 0] > 0, words[:, 2:] @ by_pair[1:] / seen, 1.0)
+        context = part.contexts()
+        scores = left[context]
+        scores *= lower[part.word]
+        scores += kept[part.pair] / seen[context]
+        del context
+        np.log10(scores, out=scores)
+        known = (words[:, 0] > 0).astype(np.int64)[part.word]
+        base = np.log10((words[:, 0] + 0.5) / (learned + 0.5 * (vocabulary + 1)))[part.word]
+        sums = [np.add.reduceat(values, part.starts) for values in (known, base, scores)]
         return pa.table(
             [part.ids, part.held_out, part.lengths, sums[0], np.full(len(part.ids), int(learned)), sums[1], sums[2]], names
         )

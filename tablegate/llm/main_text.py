@@ -7,15 +7,19 @@ that are short or in between stay open.  In the second pass an open block takes
 label of its nearest decided neighbours, those in its own article first.
 
 Articles and names are evidence, not proof: a story may stand outside the page's only
-article element, or in a wrapper that is named after the sidebar it also holds.
+article element, or in a wrapper that is named after the sidebar it also holds.  On a
+page in a language without listed stop words, length and links decide alone.
+
+Reading a page takes time in line with its size, whatever tags or quotes it leaves open.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -34,8 +38,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Words in a class, id or role that name a part beside the main text.
 BESIDE = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
-    "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup",
+    "contentinfo", "cookie", "cookies", "disclaimer", "discussion", "discussions", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation",
+    "newsletter", "notice", "pagination", "popup", "promo", "promoted", "reactions", "related", "replies", "respond", "responses", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 # Frequent function words of English, French, German, Spanish, Italian, Portuguese and Dutch.
@@ -49,13 +53,22 @@ STOP_WORDS = set(
 SHORT, LONG = 70, 200
 LINKED = 0.5
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
+#: A page with a smaller share of stop words is in a language without listed ones.
+NO_STOPS = 0.03
 #: An element named as beside the text is a wrapper if it has so many times the main text outside it.
 WRAPPED = 10
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
+_START = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*+)|[!?/])")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+>""")
+_OVER = {tag: re.compile(rf"</{tag}(?![a-z0-9-])", re.I) for tag in SKIPPED}
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=\s|/|$|=)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Short blocks that are legal notices or links to them.
+_NOTICE = re.compile(
+    r"(?:©|\(c\)|copyright\b).*|.*\ball rights reserved\W*|imprint|impressum|legal notice|disclaimer|(?:privacy|cookie) (?:policy|notice)|terms (?:of (?:use|service)|and conditions)",
+    re.I | re.S,
+)
 
 GOOD, BAD, OPEN = 1, -1, 0
 
@@ -84,11 +97,43 @@ def _inside(place: _Place, tag: str, attributes: str) -> _Place:
     return place._replace(named=place.named + 1) if words & BESIDE or ("header" in words and not place.article) else place
 
 
+def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """The text before each tag, whether the tag closes, its name and attributes; text before anything else has no name.
+
+    Comments and what skipped elements hold are left out.
+    """
+    at, size, last, quotes = 0, len(page), page.rfind(">"), True
+    while at < size:
+        start = _START.search(page, at)
+        if not start or (not start[1] and start.end() > last):
+            yield page[at:], False, "", ""
+            return
+        text = page[at : start.start()]
+        if start[1]:
+            over = page.find("-->", start.end())
+            at = over + 3 if over >= 0 else size
+            yield text, False, "", ""
+            continue
+        whole = _ATTRIBUTES.match(page, start.end()) if quotes and start[3] else None
+        if start[3] and not whole:
+            quotes = False  # One is never closed, so from here on tags end at the next bracket.
+        at = whole.end() if whole else page.index(">", start.end()) + 1
+        tag, attributes = (start[3] or "").lower(), page[start.end() : at - 1]
+        if tag not in SKIPPED:
+            yield text, bool(start[2]), tag, attributes
+            continue
+        yield text, False, "", ""
+        if not start[2] and not attributes.endswith("/"):
+            over = _OVER[tag].search(page, at)
+            at = page.find(">", over.end()) + 1 or size if over else size
+
+
 def blocks(page: str) -> Iterator[_Block]:
     """The page's blocks in order, with white space put right and character references decoded."""
     opened: list[tuple[str, _Place]] = []
+    open_tags: Counter[str] = Counter()
     pieces: list[str] = []
-    linked, links, articles, at, end = 0, 0, 0, 0, len(page)
+    linked, links, articles = 0, 0, 0
 
     def block() -> Iterator[_Block]:
         nonlocal linked
@@ -98,65 +143,76 @@ def blocks(page: str) -> Iterator[_Block]:
         pieces.clear()
         linked = 0
 
-    while at < end:
-        match = _TAG.search(page, at)
-        text = page[at : match.start() if match else end]
+    def enter(tag: str, place: _Place) -> None:
+        opened.append((tag, place))
+        open_tags[tag] += 1
+
+    def leave() -> str:
+        tag = opened.pop()[0]
+        open_tags[tag] -= 1
+        return tag
+
+    for text, closing, tag, attributes in _tags(page):
         pieces.append(text)
         if links:
             linked += len(text)
-        if not match:
-            break
-        at = match.end()
-        closing, tag, attributes = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
         if not tag:
             continue
-        tag = tag.lower()
-        if tag in SKIPPED:
-            if not closing and not attributes.endswith("/"):
-                over = re.compile(rf"</{tag}\s*[^>]*>", re.I).search(page, at)
-                at = over.end() if over else end
-            continue
         if tag == "a":
             links = 0 if closing else 1
         place = opened[-1][1] if opened else _Place()
         if tag in INLINE:
-            # An inline element matters only if it stands beside the text, such as a share button.
-            if not closing and attributes and not place.beside and tag != "a" and (inside := _inside(place, tag, attributes)) != place:
-                yield from block()
-                opened.append((tag, inside))
-            elif closing and opened and opened[-1][0] == tag:
+            # An inline element matters only if it stands beside the text, such as a share button, with all that it holds.
+            within = bool(opened) and opened[-1][0] == tag
+            if closing and within:
                 yield from block()
-                opened.pop()
+                leave()
+            elif not closing and tag not in VOID and tag != "a":
+                inside = _inside(place, tag, attributes) if attributes and not place.beside else place
+                if within or inside != place:
+                    yield from block()
+                    enter(tag, inside)
             continue
         yield from block()
         if tag in VOID:
             continue
         if closing:
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth][0] == tag:
-                    del opened[depth:]
-                    break
+            while open_tags[tag] and leave() != tag:
+                pass
         else:
             if opened and opened[-1][0] == "p":  # a block ends an open paragraph
-                opened.pop()
+                leave()
                 place = opened[-1][1] if opened else _Place()
             inside = _inside(place, tag, attributes)
             if tag in ("article", "main") and not place.article:
                 articles += 1
                 inside = inside._replace(article=articles)
-            opened.append((tag, inside))
+            enter(tag, inside)
     yield from block()
 
 
-def _judge(block: _Block) -> int:
-    """First pass: what a block is, seen alone and without its names."""
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(word in STOP_WORDS for word in words) / len(words)
+
+
+def _judge(block: _Block, listed: bool) -> int:
+    """First pass: what a block is, seen alone and without its names; ``listed``: in a language with listed stop words."""
     size = len(block.text)
-    if block.place.beside or block.linked > LINKED * size:
+    if block.place.beside:
+        return BAD
+    if block.linked > LINKED * size:
+        # Headings and list items of an article may be links; their neighbours tell.
+        return OPEN if block.place.article else BAD
+    if size < SHORT and not block.place.article and _NOTICE.fullmatch(block.text):
         return BAD
+    if not listed:
+        # Scripts with many bytes a letter say more with fewer.
+        size = len(block.text.encode(errors="replace"))
+        return GOOD if size > LONG or (block.place.article and size >= SHORT) else OPEN
     if size < SHORT:
         return OPEN
-    words = block.text.lower().split()
-    stops = sum(word in STOP_WORDS for word in words) / len(words)
+    stops = _stop_share(block.text)
     if stops >= MANY_STOPS:
         label = GOOD if size > LONG else OPEN
     else:
@@ -188,16 +244,26 @@ def _settle(labels: list[int], edge: int) -> list[int]:
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by one space; '' if there is none."""
     found = list(blocks(page or ""))
-    alone = [_judge(block) for block in found]
+    body = " ".join(block.text for block in found if not block.place.beside and 2 * block.linked <= len(block.text))
+    listed = not body or _stop_share(body) >= NO_STOPS
+    alone = [_judge(block, listed) for block in found]
     # Names count from the outermost element on that isn't just a wrapper of the main text.
-    levels = sorted({block.place.named for block, label in zip(found, alone, strict=True) if label != BAD})
-    sizes = [sum(len(b.text) for b, label in zip(found, alone, strict=True) if label == GOOD and b.place.named <= level) for level in levels]
-    wrapper = next((level for at, level in enumerate(levels) if sizes[at] and WRAPPED * sizes[at] >= sizes[min(at + 1, len(sizes) - 1)]), min(levels, default=0))
+    sizes: Counter[int] = Counter()
+    for block, label in zip(found, alone, strict=True):
+        if label != BAD:
+            sizes[block.place.named] += len(block.text) if label == GOOD else 0
+    levels = sorted(sizes)
+    within = list(accumulate(sizes[level] for level in levels))
+    wrapper = next((level for at, level in enumerate(levels) if within[at] and WRAPPED * within[at] >= within[min(at + 1, len(levels) - 1)]), min(levels, default=0))
     labels = [BAD if block.place.named > wrapper else label for block, label in zip(found, alone, strict=True)]
     settled: list[int] = []
     for article, group in groupby(range(len(found)), key=lambda at: found[at].place.article):
-        part = [labels[at] for at in group]
-        settled += _settle(part, OPEN) if article and GOOD in part else part
+        places = list(group)
+        part = [labels[at] for at in places]
+        if article and GOOD in part:
+            settled += _settle(part, OPEN)
+        else:  # Links without a text around them are a list of links.
+            settled += [BAD if found[at].linked > LINKED * len(found[at].text) else labels[at] for at in places]
     if GOOD not in settled:
         return " ".join(block.text for block, label in zip(found, settled, strict=True) if label == OPEN)
     return " ".join(block.text for block, label in zip(found, _settle(settled, BAD), strict=True) if label == GOOD)

@@ -4,6 +4,8 @@ import hashlib
 import itertools
 import math
 import random
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -122,6 +124,42 @@ def test_scores_are_a_distribution(spark, docs):
     assert sum(r.score for r in rows if not r.held_out) > sum(r.base_score for r in rows if not r.held_out)
 
 
+def test_scores_match_a_plain_model(spark):
+    rng = random.Random(4)
+    # Words of uneven frequency, so that bigrams and words are seen once, twice, three and four times.
+    say = lambda: " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(0, 40)))
+    texts = [say() for _ in range(150)] + ["", None, "Unseen W1"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    tokens = [["<", *split(text, True), ">"] for text in texts]
+    learned = [pair for doc, words in enumerate(tokens) if doc % 5 != 1 for pair in itertools.pairwise(words)]
+    pairs, uses = Counter(learned), Counter(first for first, _ in learned)
+    before, after = Counter(word for _, word in pairs), {}
+    for (first, _), count in pairs.items():
+        after.setdefault(first, []).append(count)
+
+    def cuts(counts):
+        n = [0, *(sum(count == k for count in counts) for k in (1, 2, 3, 4))]
+        assert all(n[1:])
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+
+    by_pair, by_word = cuts(pairs.values()), cuts(before.values())
+    spread = sum(by_word[min(count, 3)] for count in before.values()) / (len(before) + 1)
+
+    def chance(first, word):
+        lower = (before[word] - by_word[min(before[word], 3)] + spread) / len(pairs)
+        if first not in uses:
+            return lower
+        left = sum(by_pair[min(count, 3)] for count in after[first])
+        return (pairs[first, word] - by_pair[min(pairs[first, word], 3)] + left * lower) / uses[first]
+
+    for first in ("<", b"w1", b"unseen"):
+        assert sum(chance(first, word) for word in [*before, "unknown"]) == pytest.approx(1)
+    found = {r.doc_id: r.score for r in language_model.score_texts(table, table["doc_id"] % 5 == 1).collect()}
+    for doc, words in enumerate(tokens):
+        assert found[doc] == pytest.approx(sum(math.log10(chance(*pair)) for pair in itertools.pairwise(words)))
+
+
 def test_mix_meets_targets(docs):
     rows = mixture.mix_sources(docs).collect()
     taken, sizes = {}, {}
@@ -176,9 +214,10 @@ def test_page_languages_use_markup_and_address(spark):
     # One word of both languages: only the markup, or else the address, can tell.
     rows += [(90, "http://new.example.fr/", page(None, "table")), (91, "http://new.example.uk/", page(None, "table"))]
     rows += [(n, f"http://t{n}.example.org/", page(lang, "table")) for n, lang in [(92, "en"), (93, "fr")]]
+    rows += [(95, "http://new.example.fr/", page("fr", "")), (96, "http://new.example.uk/", None)]
     table = spark.createDataFrame([*rows, (94, None, None)], "page_id long, url string, html string")
     found = {r.page_id: r.language for r in language.identify_page_languages(table).collect()}
-    assert [found[n] for n in (0, 1, 90, 91, 92, 93, 94)] == ["en", "fr", "fr", "en", "en", "fr", "und"]
+    assert [found[n] for n in (0, 1, 90, 91, 92, 93, 94, 95, 96)] == ["en", "fr", "fr", "en", "en", "fr", "und", "fr", "en"]
 
 
 def test_languages_of_other_scripts_are_kept(spark):
@@ -216,6 +255,32 @@ def test_main_text():
     assert main_text.main_text(wrapped) == story
 
 
+def test_main_text_in_any_language():
+    for body in ("Сегодня хорошая погода, и мы долго гуляем по старому парку у реки. " * 4, "今天天气很好我们去公园散步然后回家吃饭。" * 8):
+        assert main_text.main_text(f"<nav><a href=x>x</a></nav><div><p>{body}</p></div><div class=ads>{body}</div>") == body.strip()
+
+
+def test_main_text_keeps_links_of_the_article_and_drops_what_is_beside_it():
+    body = "The cat was on the mat and it is of the best that there is in all of the town. " * 4
+    story = " ".join(body.split())
+    linked = f"<article><h2><a href=a>A linked heading</a></h2><p>{body}</p><ul><li><a href=b>First</a><li><a href=c>Second</a></ul><p>{body}</p></article>"
+    assert main_text.main_text(linked) == f"A linked heading {story} First Second {story}"
+    assert main_text.main_text(f"<p>{body}<span class=share><span>Tweet</span> Share it</span></p><p>{body}</p>") == f"{story} {story}"
+    for name in ("discussion", "responses"):
+        assert main_text.main_text(f"<p>{body}</p><section id={name}><p>{body}</p></section>") == story
+    assert main_text.main_text("<p>Copyright 2020</p><p>Imprint</p>") == ""
+    assert main_text.main_text("<main><ul><li><a href=a>News</a><li><a href=b>Sport</a></ul></main>") == ""
+
+
+def test_main_text_of_broken_pages_takes_linear_time():
+    start = time.monotonic()
+    for part in ("<a", "<a ", '<a ">"', "</script ", "<div>", "<div class=ad>x", "<!--", "<", "<title", "<p '"):
+        main_text.main_text(part * 30000)
+        main_text.main_text(part * 30000 + ">")
+    main_text.main_text("<div>" * 30000 + "</b></table>" * 30000)
+    assert time.monotonic() - start < 60
+
+
 def test_archives_round_trip(spark):
     rows = [(4, "http://b.example.com/x", "é" * 80), (2, "http://a.example.com/", "é" * 80), (9, None, None), (7, "http://a.example.com/", "s"), (8, "u", "s")]
     path = new_work_dir(spark, "test")
