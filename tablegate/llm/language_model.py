@@ -110,10 +110,31 @@ class _Part:
         return (self.words % np.uint64(self.buckets)).astype(np.int64)
 
 
+def _by_significance(entries: bytes | memoryview | pa.Buffer) -> bytes:
+    """64-bit entries as all lowest bytes, then all second ones and so on: small numbers then compress to little."""
+    return np.frombuffer(entries, dtype=np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _entries(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    """The 64-bit entries of each row, as before ``_by_significance``."""
+    return [np.ascontiguousarray(np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(8, -1).T).view(dtype).ravel() for value in column]
+
+
+def _all_entries(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=dtype), *_entries(column, dtype)])
+
+
+def _to_send(batch: pa.RecordBatch) -> pa.Table:
+    columns = {name: batch.column(name) for name in ("bucket", "part")}
+    for name in ("keys", "counts"):
+        columns[name] = pa.array([_by_significance(value.as_buffer()) for value in batch.column(name)], pa.binary())
+    return pa.table(columns, schema=_ASKED)
+
+
 def _in_order(replies: pa.Table, kind: int, dtype: type) -> np.ndarray:
     """Replies of one kind, joined in the order of their buckets."""
     rows = replies.filter(pa.compute.equal(replies["kind"], kind)).sort_by("bucket")
-    return exchange.unpack(rows["counts"], dtype)
+    return _all_entries(rows["counts"], dtype)
 
 
 _ASKED = pa.schema([("bucket", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -123,26 +144,22 @@ _REPLIED = pa.schema([("part", pa.int64()), ("kind", pa.int64()), ("bucket", pa.
 def _ask_pairs(buckets: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
     def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         part = _Part(rows, buckets)
-        counts = np.bincount(part.pair[part.learned], minlength=len(part.pairs)).astype(np.uint32)
+        counts = np.bincount(part.pair[part.learned], minlength=len(part.pairs))
         # Sorted keys travel as steps from one to the next.
         bucket = part.pair_buckets()
         steps = np.diff(part.pairs, prepend=np.uint64(0))
         starts, _ = exchange.runs(bucket)
         steps[starts] = part.pairs[starts] & np.uint64((1 << 40) - 1)
-        steps = steps.astype(np.uint32) if steps.max() < 1 << 32 else steps
-        batch = exchange.pack(bucket, {"keys": steps, "counts": counts}, part=key[0].as_py())
-        return pa.Table.from_batches([batch]).select(_ASKED.names)
+        return _to_send(exchange.pack(bucket, {"keys": steps, "counts": counts}, part=key[0].as_py()))
 
     return ask
 
 
 def _answer_pairs(asked: pa.Table) -> pa.Table:
     """Each bigram's count in all learned texts, doubled, plus one for the part that owns it."""
-    keys, sizes = [], []
-    for steps, counts in zip(asked["keys"], asked["counts"], strict=True):
-        sizes.append(len(counts.as_buffer()) // 4)
-        keys.append(np.cumsum(np.frombuffer(steps.as_buffer(), dtype=f"u{len(steps.as_buffer()) // sizes[-1]}").astype(np.uint64)))
-    counts = exchange.unpack(asked["counts"], np.uint32).astype(np.int64)
+    keys = [np.cumsum(steps) for steps in _entries(asked["keys"], np.uint64)]
+    sizes = [len(found) for found in keys]
+    counts = _all_entries(asked["counts"], np.int64)
     _, pair = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(pair, weights=counts).astype(np.int64)
     part = np.repeat(asked["part"].to_numpy(), sizes)
@@ -152,7 +169,7 @@ def _answer_pairs(asked: pa.Table) -> pa.Table:
     replies = totals[pair] * 2 + ((first[pair] == part) & (counts > 0))
     replies = np.split(replies.astype(np.uint64), np.cumsum(sizes)[:-1])
     return pa.table(
-        [asked["part"], pa.array(np.zeros(len(sizes), dtype=np.int64)), asked["bucket"], pa.array([r.tobytes() for r in replies])],
+        [asked["part"], pa.array(np.zeros(len(sizes), dtype=np.int64)), asked["bucket"], pa.array([_by_significance(r) for r in replies])],
         schema=_REPLIED,
     )
 
@@ -173,18 +190,18 @@ def _ask_words(buckets: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Ta
         columns += [np.bincount(context[sample[np.minimum(seen, 3) == n]], minlength=many) for n in (1, 2, 3)]
         columns[0][part.start_word] = int((~part.held_out).sum())
         counts = np.column_stack(columns).astype(np.int64)
-        batch = pa.Table.from_batches([exchange.pack(part.word_buckets(), {"keys": part.words, "counts": counts}, part=key[0].as_py())])
+        batch = _to_send(exchange.pack(part.word_buckets(), {"keys": part.words, "counts": counts}, part=key[0].as_py()))
         # Bigrams by count, under a bucket of their own sign so that they are summed, not looked up.
         tally = np.bincount(np.minimum(seen, 5), minlength=6)[1:5].astype(np.int64)
-        extra = pa.table([[-1], [key[0].as_py()], [b""], [tally.tobytes()]], schema=_ASKED)
-        return pa.concat_tables([batch.select(_ASKED.names).cast(_ASKED), extra])
+        extra = pa.table([[-1], [key[0].as_py()], [b""], [_by_significance(tally)]], schema=_ASKED)
+        return pa.concat_tables([batch, extra])
 
     return ask
 
 
 def _word_sums(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words, word = np.unique(exchange.unpack(asked["keys"], np.uint64), return_inverse=True)
-    counts = exchange.unpack(asked["counts"], np.int64).reshape(-1, WORD_COLUMNS)
+    words, word = np.unique(_all_entries(asked["keys"], np.uint64), return_inverse=True)
+    counts = _all_entries(asked["counts"], np.int64).reshape(-1, WORD_COLUMNS)
     totals = np.column_stack([np.bincount(word, weights=counts[:, c], minlength=len(words)) for c in range(WORD_COLUMNS)])
     return words, word, totals.astype(np.int64)
 
@@ -196,7 +213,7 @@ def _answer_words(asked: pa.Table) -> pa.Table:
     sizes = [len(keys.as_buffer()) // 8 for keys in asked["keys"]]
     replies = np.split(totals[word], np.cumsum(sizes)[:-1])
     return pa.table(
-        [asked["part"], pa.array(np.ones(len(sizes), dtype=np.int64)), asked["bucket"], pa.array([r.tobytes() for r in replies])],
+        [asked["part"], pa.array(np.ones(len(sizes), dtype=np.int64)), asked["bucket"], pa.array([_by_significance(np.ascontiguousarray(r)) for r in replies])],
         schema=_REPLIED,
     )
 
@@ -205,7 +222,7 @@ def _count_totals(asked: pa.Table) -> pa.Table:
     """One bucket's share of the totals."""
     found = np.zeros(TOTALS, dtype=np.int64)
     if asked["bucket"][0].as_py() < 0:
-        found[7:] = exchange.unpack(asked["counts"], np.int64).reshape(-1, 4).sum(axis=0)
+        found[7:] = _all_entries(asked["counts"], np.int64).reshape(-1, 4).sum(axis=0)
     else:
         words, _, totals = _word_sums(asked)
         totals = totals[words != START]
