@@ -14,6 +14,9 @@ recognised by content.  JSON: a line must be one object; keys are the contract
 names (case-sensitive); id must be an integer, salary a number, a bare NaN or
 a string holding a decimal number, registration_dttm a time string, and the
 other columns strings.
+
+With ``mend``, three faults whose meaning is plain are read as meant: semicolons between
+the fields of a CSV line, 'n/a' for a missing id, salary or time, and times as 'DD/MM/YYYY HH:MM'.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import decimal_number
-from tablegate.functions.time import parse_utc_timestamp
+from tablegate.functions.time import parse_day_first, parse_utc_timestamp
 
 # Column names and order of the userdata v1 landing contract.
 USER_COLUMNS = [
@@ -39,6 +42,7 @@ _BARE_NAN = r'(?<!\\)("salary"\s*:\s*)(NaN)(?=\s*[,}])'
 # Spark's CSV parser fails on a line with more columns than this.
 _PARSER_COLUMNS = 20_000
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_MISSING = "n/a"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -46,17 +50,17 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def csv_fields(line: Column) -> Column:
-    """The 13 unquoted fields of one CSV line (null for empty fields); null if it has fewer or more."""
-    schema = ", ".join(f"c{n} string" for n in range(len(USER_COLUMNS))) + ", broken string"
+def csv_fields(line: Column, width: int = len(USER_COLUMNS), separator: str = ",") -> Column:
+    """The ``width`` unquoted fields of one CSV line (null for empty fields); null if it has fewer or more."""
+    schema = ", ".join(f"c{n} string" for n in range(width)) + ", broken string"
     # The parser takes a new buffer for each line; by default that is two megabytes.
-    options = {"escape": '"', "columnNameOfCorruptRecord": "broken", "inputBufferSize": "4096"}
+    options = {"escape": '"', "columnNameOfCorruptRecord": "broken", "inputBufferSize": "4096", "sep": separator}
     line = _strip_cr(line)
-    commas = lambda text: F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
-    outside = commas(F.when(commas(line) > _PARSER_COLUMNS, F.regexp_replace(line, _QUOTED_FIELD, "")))
-    too_many = F.coalesce(outside >= len(USER_COLUMNS), F.lit(False))
+    commas = lambda text: F.length(text) - F.length(F.replace(text, F.lit(separator), F.lit("")))
+    outside = commas(F.when(commas(line) > _PARSER_COLUMNS, F.regexp_replace(line, _QUOTED_FIELD.replace(",", separator), "")))
+    too_many = F.coalesce(outside >= width, F.lit(False))
     row = F.from_csv(F.when(~too_many, line), schema, options)
-    fields = F.array(*(F.nullif(row[f"c{n}"], F.lit("")) for n in range(len(USER_COLUMNS))))
+    fields = F.array(*(F.nullif(row[f"c{n}"], F.lit("")) for n in range(width)))
     return F.when(~too_many & row["broken"].isNull(), fields)
 
 
@@ -68,17 +72,21 @@ def _int_ok(value: Column) -> Column:
     return value.between(INT_MIN, INT_MAX)
 
 
-def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def _instant(text: Column, mend: bool) -> Column:
+    return F.coalesce(parse_utc_timestamp(text), parse_day_first(text)) if mend else parse_utc_timestamp(text)
+
+
+def parse_csv_lines(lines: DataFrame, line_col: str = "line", mend: bool = False) -> DataFrame:
     """Add status, reason and the 13 typed contract columns for CSV lines."""
     f = F.col("_fields")
-    at = {c: f[i] for i, c in enumerate(USER_COLUMNS)}
+    at = {c: F.nullif(f[i], F.lit(_MISSING)) if mend and c not in TEXT_COLUMNS else f[i] for i, c in enumerate(USER_COLUMNS)}
     header = F.transform(f, lambda x: F.lower(F.regexp_replace(F.coalesce(x, F.lit("")), "^﻿", "")))
     is_header = header == F.array(*[F.lit(c) for c in USER_COLUMNS])
     id_long = _as_int(at["id"])
     id_bad = at["id"].isNotNull() & ~F.coalesce(_int_ok(id_long), F.lit(False))
     salary = decimal_number(at["salary"])
     salary_bad = at["salary"].isNotNull() & salary.isNull()
-    ts = parse_utc_timestamp(at["registration_dttm"])
+    ts = _instant(at["registration_dttm"], mend)
     ts_bad = at["registration_dttm"].isNotNull() & ts.isNull()
     blank = F.col(line_col).rlike(_BLANK)
     status = (
@@ -94,7 +102,10 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "salary": salary,
         **{c: at[c] for c in TEXT_COLUMNS},
     }
-    parsed = lines.withColumn("_fields", csv_fields(F.col(line_col))).withColumn("status", status)
+    fields = csv_fields(F.col(line_col))
+    if mend:
+        fields = F.coalesce(fields, csv_fields(F.col(line_col), separator=";"))
+    parsed = lines.withColumn("_fields", fields).withColumn("status", status)
     ok = F.col("status") == "row"
     return parsed.select(
         *lines.columns,
@@ -108,7 +119,7 @@ def _variant_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
 
-def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_json_lines(lines: DataFrame, line_col: str = "line", mend: bool = False) -> DataFrame:
     """Add status, reason and the 13 typed contract columns for JSON lines.
 
     Lines are parsed into VARIANT values; a bare NaN salary, which strict JSON
@@ -124,7 +135,10 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     def present(key: str) -> Column:
         t = _variant_type(F.col("_v"), key)
-        return t.isNotNull() & (t != "VOID")
+        found = t.isNotNull() & (t != "VOID")
+        if mend and key not in TEXT_COLUMNS:
+            found &= ~((t == "STRING") & (F.try_variant_get(F.col("_v"), f"$.{key}", "string") == _MISSING))
+        return found
 
     def type_of(key: str) -> Column:
         return _variant_type(F.col("_v"), key)
@@ -146,7 +160,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     salary_ok = ~present("salary") | salary.isNotNull()
 
     ts_text = F.try_variant_get(F.col("_v"), "$.registration_dttm", "string")
-    ts = parse_utc_timestamp(ts_text)
+    ts = _instant(ts_text, mend)
     ts_ok = ~present("registration_dttm") | ((type_of("registration_dttm") == "STRING") & ts.isNotNull())
 
     texts_ok = F.lit(True)
@@ -177,15 +191,15 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, mend: bool = False) -> DataFrame:
     """Parse a raw_lines-shaped table (file_format 'csv' or 'json') in one pass.
 
     The typing expressions are large; filter the result only after
     materialising it (``materialized_parse``), since a filter on ``status``
     pushed below the parse would repeat the parse for every reference.
     """
-    csv = parse_csv_lines(lines.where(F.col("file_format") == "csv"))
-    js = parse_json_lines(lines.where(F.col("file_format") == "json"))
+    csv = parse_csv_lines(lines.where(F.col("file_format") == "csv"), mend=mend)
+    js = parse_json_lines(lines.where(F.col("file_format") == "json"), mend=mend)
     return csv.unionByName(js)
 
 

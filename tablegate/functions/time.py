@@ -28,6 +28,17 @@ def utc_month(ts: Column) -> Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
+def utc_instant(times: Column) -> Column:
+    """A time without zone (``timestamp_ntz``) as the instant it names in UTC."""
+    return F.concat(times.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def parse_day_first(text: Column) -> Column:
+    """'DD/MM/YYYY HH:MM' as that minute in UTC; anything else, or an impossible time, gives null."""
+    shaped = text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")
+    return F.when(shaped, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("dd/MM/yyyy HH:mmX")))
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """'YYYY-MM-DDTHH:MM:SSZ' or 'YYYY-MM-DD HH:MM:SS' as a UTC instant.
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablegate.functions.exports import USER_COLUMNS, materialized_parse, parse_csv_lines, parse_export_lines, parse_json_lines
+from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
+from tablegate.operators.merge import append_new_rows
 from tablegate.plans.curate import contract_v1, curate_frame
 from tablegate.session import new_work_dir
 from tablegate.sources.files import read_landing_table
@@ -62,6 +65,28 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined(materialized_parse(parse_export_lines(_lines(spark, data_dir))))
 
 
+def recover_lines(lines: DataFrame, quarantine: DataFrame, contract: StructType, target: str, left: str) -> DataFrame:
+    """Mend quarantined lines and add those that then keep every rule to the curated table at ``target``.
+
+    ``lines`` holds the raw lines, ``quarantine`` those set aside (``QUARANTINE_COLUMNS``).  Lines that stay in
+    quarantine are written to ``left`` with their reason.  Rows that the table holds already are not
+    added again.  Returns line_id and the curated columns of every recovered line.
+    """
+    broken = lines.join(quarantine.select("line_id"), "line_id", "left_semi")
+    mended = materialized_parse(parse_export_lines(broken, mend=True)).where(F.col("status") == "row")
+    write_table(quarantine.join(mended.select("line_id"), "line_id", "left_anti").select(*QUARANTINE_COLUMNS), left)
+    append_new_rows(curate_frame(mended.select(*USER_COLUMNS), contract), target)
+    return tag_column(rename_column(mended.select("line_id", *USER_COLUMNS), "cc", "cc_mod"), "cc_mod", MODIFIED_TAG)
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all export lines, then recover from quarantine what can be mended; the recovered lines."""
+    contract, lines, work = contract_v1(spark, data_dir), _lines(spark, data_dir), new_work_dir(spark, "recovered-lines")
+    parsed = materialized_parse(parse_export_lines(lines))
+    write_table(curate_frame(accepted_rows(parsed), contract), f"{work}/curated")
+    return recover_lines(lines, quarantined(parsed), contract, f"{work}/curated", f"{work}/quarantine")
+
+
 def file_quality(parsed: DataFrame) -> DataFrame:
     """Per export file: lines, blank, header, accepted and quarantined counts."""
     s = F.col("status")

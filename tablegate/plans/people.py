@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablegate.functions.time import utc_instant
 from tablegate.functions.tokens import read_key, tokenised
+from tablegate.operators.asof import attach_state
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.history import merge_versions
 from tablegate.plans.analytics import link_identities
@@ -44,6 +46,19 @@ def maintain_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_history(f"{work}/first", conformed_drift(spark, data_dir), f"{work}/second")
 
 
+def attach_user_state_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activity event with its user's country, title and salary as they stood at that moment."""
+    events = read_landing_table(spark, data_dir, "events")
+    time = F.col("ts") if dict(events.dtypes)["ts"] == "timestamp" else utc_instant(F.col("ts"))
+    events = events.select("event_id", time.alias("event_ts"), "user_id", "event_type", "value", "props")
+    users = read_landing_table(spark, data_dir, "user_records").select(
+        F.col("id").cast("bigint").alias("user_id"), F.col("registration_dttm").alias("event_ts"), "country", "title", "salary"
+    )
+    found = attach_state(events, users, "user_id", "event_ts")
+    state = F.col("state")
+    return found.select(*events.columns, state["event_ts"].alias("valid_from"), *(state[c].alias(c) for c in ("country", "title", "salary")))
+
+
 def _usable(field: T.StructField) -> Column:
     column = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
@@ -122,6 +137,12 @@ SELECT DISTINCT registration_dttm, id, first_name, last_name, email, gender, ip_
 FROM user_records
 WHERE id IS NULL OR id NOT IN (SELECT id FROM user_records_drift WHERE id IS NOT NULL)
 """
+STATE_TIMES_OF_EVENTS_SQL = """
+SELECT event_id, ts AT TIME ZONE 'UTC' AS event_ts, user_id, event_type, value, props,
+       (SELECT max(registration_dttm) FROM user_records u
+        WHERE u.id = e.user_id AND u.registration_dttm <= e.ts AT TIME ZONE 'UTC') AS valid_from
+FROM events e
+"""
 VALIDITY_SPANS_SQL = """
 WITH times AS (
   SELECT id, registration_dttm AS valid_from FROM user_records

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tablegate.functions.exports import USER_COLUMNS, parse_export_lines
+from tablegate.operators import proposal
 from tablegate.plans import exports
 
 TEXT = [c for c in USER_COLUMNS if c not in ("registration_dttm", "id", "salary")]
@@ -220,3 +221,54 @@ def test_odd_lines_do_not_stop_the_job(spark):
         0: ("quarantine", "field_count"), 1: ("quarantine", "bad_value"), 2: ("quarantine", "field_count"),
         3: ("quarantine", "bad_value"), 4: ("quarantine", "bad_value"), 5: ("row", None),
     }
+
+
+def test_plain_faults_are_mended(spark, scratch):
+    # Made up for the test: broken export lines.
+    fields = lambda at="2024-05-06 07:08:09", key="7", pay="1.5", name="A": [at, key, name, *["x"] * 7, pay, "t", "c"]
+    csv = [
+        ",".join(fields()),
+        ";".join(fields(name='"a;b"')),
+        ",".join(fields(key="n/a", pay="n/a", name="n/a")),
+        ";".join(fields(at="31/01/2024 23:59", pay="n/a")) + "\r",
+        ",".join(fields(at="31/02/2024 23:59")),
+        ",".join(fields(key="123x")),
+        ",".join(fields()[:9]),
+        ";".join([*fields(), "more"]),
+        ",".join(fields(key="N/A")),
+        ";".join(USER_COLUMNS),
+    ]
+    js = [{"id": "n/a", "salary": "n/a", "registration_dttm": "01/02/2024 03:04", "title": "n/a"}, {"id": "7"}, {"id": 7, "registration_dttm": "n/a"}]
+    rows = [(n, "f", n, "csv", line) for n, line in enumerate(csv)] + [(100 + n, "g", n, "json", json.dumps(line)) for n, line in enumerate(js)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, file_format string, line string")
+    parsed = exports.materialized_parse(parse_export_lines(lines))
+    contract = parsed.select(*USER_COLUMNS).schema
+    exports.write_table(exports.curate_frame(exports.accepted_rows(parsed), contract), f"{scratch}/curated")
+    recover = lambda left: exports.recover_lines(lines, exports.quarantined(parsed), contract, f"{scratch}/curated", f"{scratch}/{left}")
+    found = {r.line_id: r for r in recover("left").collect()}
+    assert sorted(found) == [1, 2, 3, 100, 102]
+    assert (found[1].first_name, found[2].first_name, found[2].id, found[2].salary) == ("a;b", "n/a", None, None)
+    assert found[3].registration_dttm == dt.datetime(2024, 1, 31, 23, 59) and found[3].comments == "c"
+    assert (found[100].registration_dttm, found[100].title, found[102].id) == (dt.datetime(2024, 2, 1, 3, 4), "n/a", 7)
+    left = {r.line_id: r.reason for r in spark.read.parquet(f"{scratch}/left").collect()}
+    assert left == {4: "bad_value", 5: "bad_value", 6: "field_count", 7: "field_count", 8: "bad_value", 9: "field_count", 101: "bad_value"}
+    assert spark.read.parquet(f"{scratch}/curated").count() == 6
+    recover("again")
+    assert spark.read.parquet(f"{scratch}/curated").count() == 6
+
+
+def test_contract_is_proposed_from_values(spark):
+    columns = {
+        "n": ["1"] * 19 + ["x"], "big": ["3000000000", "-5"] * 10, "share": ["1e3", "nan", "-0.5", "7"] * 5, "day": ["2024-02-29"] * 20,
+        "at": ["2024-02-29 01:02:03", "2024-02-29T01:02:03Z"] * 10, "code": ["007"] * 20, "mixed": ["1"] * 18 + ["x", "y"], "empty": [""] * 20, "few": ["5"] + [""] * 19,
+    }
+    header = ",".join(columns)
+    lines = [(1, "\ufeff" + header.upper()), (1, header + "\r"), (1, "other,header"), (2, " "), (3, "cut,short")]
+    lines += [(n + 2, ",".join(values)) for n, values in enumerate(zip(*columns.values(), strict=True))]
+    found = proposal.propose_columns(spark.createDataFrame(lines, "line_no int, line string"))
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [
+        (1, "n", "integer", 20, 1), (2, "big", "long", 20, 0), (3, "share", "double", 20, 0), (4, "day", "date", 20, 0), (5, "at", "timestamp", 20, 0),
+        (6, "code", "string", 20, 0), (7, "mixed", "string", 20, 0), (8, "empty", "string", 0, 0), (9, "few", "integer", 1, 0),
+    ]
+    assert proposal.proposed_schema(found).names == list(columns)
+    assert proposal.propose_columns(spark.createDataFrame([], "line_no int, line string")).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck_connection, spark_rows
 from tablegate.functions.tokens import read_key, tokenised
+from tablegate.operators.asof import attach_state
 from tablegate.operators.history import merge_versions
 from tablegate.plans import comparison, people
 from tablegate.session import new_work_dir
@@ -47,6 +48,29 @@ def test_one_busy_id_spreads_over_ranges(spark):
     assert versions(merged) == {(7, day, day + 1 if day < 1999 else None, str(day)) for day in days} | {(8, 1, None, "z")}
 
 
+def test_events_get_the_state_of_their_moment(spark):
+    rng = random.Random(2)
+    at = lambda: rng.choice([None, *(START + timedelta(hours=h) for h in range(0, 200, 4))])
+    # One busy key, keys without states, missing keys and times, repeated rows.
+    states = [(rng.choice([1, 1, 1, 2, 3, None]), at(), rng.choice(["a", "b", None])) for _ in range(60)]
+    events = [(n, rng.choice([1, 1, 1, 2, 3, 4, None]), at()) for n in range(300)]
+    events += events[:5]
+    found = attach_state(
+        spark.createDataFrame(events, "event int, key int, at timestamp"), spark.createDataFrame(states + states[:9], "key int, at timestamp, name string"), "key", "at"
+    ).collect()
+    assert sorted((r.event, r.key, r.at) for r in found if r.key and r.at) == sorted(e for e in events if e[1] and e[2]) and len(found) == len(events)
+    for r in found:
+        times = [time for key, time, _ in states if r.at and time and key == r.key and key and time <= r.at]
+        assert (r.state and r.state["at"]) == (max(times) if times else None)
+        assert not times or (r.key, r.state["at"], r.state["name"]) in states
+
+
+def test_state_times_of_events_match_sql(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        found = people.attach_user_state_to_events(spark, f"{data_root}/{scale}")
+        assert_same(found.drop("country", "title", "salary"), duck_connection(f"{data_root}/{scale}"), people.STATE_TIMES_OF_EVENTS_SQL)
+
+
 def test_history_spans_match_sql(spark, sf):
     history = people.maintain_user_history(spark, sf)
     assert_same(history.select("id", "valid_from", "valid_to"), duck_connection(sf), people.VALIDITY_SPANS_SQL)
