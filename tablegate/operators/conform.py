@@ -28,8 +28,10 @@ def _salary_number(c: Column) -> Column:
     return decimal_number(F.trim(F.regexp_replace(c, ",", "")))
 
 
-def conform_drifted(df: DataFrame) -> DataFrame:
-    """The drifted batch in contract v1's 13 columns and order, repeats kept."""
+def conform_drifted(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The drifted batch in contract v1's 13 columns and order, repeats kept.
+
+    The columns of ``keep`` follow unchanged; others are dropped."""
     return df.select(
         "registration_dttm",
         _id_as_int(F.col("id")).alias("id"),
@@ -44,6 +46,7 @@ def conform_drifted(df: DataFrame) -> DataFrame:
         _salary_number(F.col("salary")).alias("salary"),
         "title",
         "comments",
+        *keep,
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablegate.operators.dedup import latest_per_key
 
@@ -27,15 +28,16 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str | None = None) -> Dat
     return batch.subtract(target)
 
 
-def append_new_rows(batch: DataFrame, target_uri: str, key: str | None = "id") -> int:
+def append_new_rows(batch: DataFrame, target_uri: str, key: str | None = "id", schema: T.StructType | None = None) -> int:
     """Append to the Parquet table at ``target_uri`` only rows it lacks.
 
     Rerunning with the same batch adds nothing.  Files are committed by
     Spark's output committer, so a failed append leaves the table as it was.
-    Returns the number of rows appended.
+    ``schema`` is the table's, if its files have different ones; columns that
+    a file lacks are null.  Returns the number of rows appended.
     """
     spark = batch.sparkSession
-    target = spark.read.parquet(target_uri)
+    target = (spark.read.schema(schema) if schema else spark.read).parquet(target_uri)
     fresh = new_rows(batch, target, key if key in target.columns else None)
     staged = fresh.checkpoint(eager=True)
     n = staged.count()

@@ -8,19 +8,22 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablegate.functions.exports import materialized_parse, parse_export_lines
 from tablegate.functions.time import utc_date, utc_month
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.conform import cast_losses, conform_drifted
-from tablegate.operators.contracts import require_schema
+from tablegate.operators.contracts import load_contract, require_schema
 from tablegate.operators.dedup import latest_per_key
+from tablegate.operators.deliveries import deliver
+from tablegate.operators.extension import extended, widened
 from tablegate.operators.merge import append_new_rows, snapshot_diff, upsert_latest
-from tablegate.plans.curate import contract_v1, curate_frame, curate_user_batch
+from tablegate.plans.curate import contract_v1, curate, curate_frame, curate_user_batch
 from tablegate.plans.exports import accepted_rows, quarantined
 from tablegate.session import new_work_dir, path_exists, rename_path
 from tablegate.sources.files import read_landing_table
-from tablegate.sources.sinks import cap_partitions, write_table
+from tablegate.sources.sinks import cap_partitions, write_table, write_text_document
 
 # Month recomputed by the backfill job unless another is given.
 DEFAULT_BACKFILL_MONTH = "2025-03"
@@ -62,6 +65,35 @@ def incremental_curate_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def append_batch(batch: DataFrame, contract: T.StructType, target: str, stored: T.StructType) -> int:
+    """Curate a batch under the contract of its own shape and append the rows that ``target`` lacks.
+
+    ``stored`` is the table's schema; columns that the batch lacks become null.  Returns the number of rows added.
+    """
+    return append_new_rows(widened(curate_frame(batch, contract), stored), target, schema=stored)
+
+
+def extend_curated_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after taking in the drift batch with its new phone column.
+
+    Contract v1 with the phone added is published as a contract of its own, which the batch must meet.
+    Files written before stay as they are, and their rows have no phone.
+    """
+    work, contract = new_work_dir(spark, "extended"), contract_v1(spark, data_dir)
+    curated = curate(spark, f"{data_dir}/user_records.parquet", contract, f"{work}/curated")
+    phone = T.StructField("phone", T.StringType())
+    write_text_document(spark, extended(contract, phone).json(), f"{work}/contract")
+    batch = conform_drifted(read_landing_table(spark, data_dir, "user_records_drift"), keep=("phone",))
+    stored = extended(curated.schema, phone)
+    append_batch(batch, load_contract(spark, f"{work}/contract"), f"{work}/curated", stored)
+    return spark.read.schema(stored).parquet(f"{work}/curated")
+
+
+def deliver_batch(batch: DataFrame, contract: T.StructType, table: str, delivery: str) -> None:
+    """Curate a named delivery into a table from which it can be withdrawn again."""
+    deliver(_tagged(require_schema(batch, contract)), table, delivery)
+
+
 def upsert_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed curated table (latest row per id) after merging the drift batch.
 
@@ -198,6 +230,13 @@ SELECT DISTINCT * FROM (
   UNION ALL
   SELECT {_CURATED_COLUMNS} FROM ({CONFORMED_DRIFT_SQL}))
 """
+EXTENDED_ROWS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT {_CURATED_COLUMNS}, CAST(NULL AS VARCHAR) AS phone FROM user_records
+  UNION ALL
+  SELECT {_CURATED_COLUMNS}, phone
+  FROM ({CONFORMED_DRIFT_SQL.replace("title, comments", "title, comments, phone")}))
+"""
 MONTH_PARTITIONED_ROWS_SQL = f"""
 SELECT DISTINCT {_CURATED_COLUMNS}, strftime(timezone('UTC', registration_dttm), '%Y-%m') AS registration_month
 FROM user_records
