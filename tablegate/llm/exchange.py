@@ -149,13 +149,19 @@ def pairs_within(starts: np.ndarray, ends: np.ndarray, most: int) -> Iterator[tu
     small = ends - starts <= most
     lengths = (ends - starts)[small]
     places = np.repeat(starts[small] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    last = np.repeat(ends[small], lengths)
-    for distance in range(1, most):
+    yield from pairs_up_to(places, np.repeat(ends[small], lengths))
+
+
+def pairs_up_to(places: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs each place with all that follow it before its ``last``, one distance at a time."""
+    distance = 1
+    while True:
         inside = places + distance < last
-        if not inside.any():
-            return
         places, last = places[inside], last[inside]
+        if not len(places):
+            return
         yield places, places + distance
+        distance += 1
 
 
 def stars(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -31,8 +31,10 @@ from tablegate.llm import exchange
 from tablegate.llm.words import hash_words, mix, slices, text_buffers, word_hashes
 
 WORD_BITS, RARITY_BITS = np.uint64(36), 7
-#: Groups up to this size compare their pairs outright, within the task.
-SMALL_GROUP = 256
+#: Groups up to this size compare their pairs outright, within the task: whole sets, and lines by their marks.
+SMALL_GROUP, SMALL_MARKED_GROUP = 256, 2048
+#: More links than this are reduced to those that connect the same lines.
+LINKS_AT_ONCE = 1 << 21
 #: Words of 64 bits in a line's parity mark.
 MARK_WORDS = 4
 _PLACE = np.dtype([("size", "<i4"), ("place", "<i4"), ("mark", "<u8", (MARK_WORDS,))])
@@ -98,13 +100,24 @@ def _rarity(texts: DataFrame) -> np.ndarray:
     return np.minimum(3 * np.log2(counts + 1), (1 << RARITY_BITS) - 1).astype(np.uint64)
 
 
-def _may_match(percent: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Length, positional and parity filter for lines (size, place, mark) that share a word at these places."""
-    sizes = ones["size"] + others["size"]
-    rest = np.minimum(ones["size"] - ones["place"], others["size"] - others["place"])
-    most = np.minimum(ones["place"], others["place"]) + rest
-    apart = np.bitwise_count(ones["mark"] ^ others["mark"]).sum(axis=-1, dtype=np.int64)
-    return ((100 + percent) * most >= percent * sizes) & ((100 + percent) * apart <= (100 - percent) * sizes)
+class _Held:
+    """Lines that are held under one of their words: sizes, the word's places, and parity marks."""
+
+    def __init__(self, percent: int, sizes: np.ndarray, places: np.ndarray, marks: np.ndarray):
+        self.percent, self.sizes, self.places, self.marks = percent, sizes.astype(np.int64), places.astype(np.int64), marks
+        self.rest = self.sizes - self.places
+
+    def may_match(self, ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """Which of these pairs pass the length, positional and parity filters, the cheap ones first.
+
+        The lines of a pair share the word that they are held under; ``ones`` may be a single line.
+        """
+        sizes = self.sizes[ones] + self.sizes[others]
+        most = np.minimum(self.places[ones], self.places[others]) + np.minimum(self.rest[ones], self.rest[others])
+        hit = np.flatnonzero((100 + self.percent) * most >= self.percent * sizes)
+        marks = self.marks[ones if np.ndim(ones) == 0 else ones[hit]] ^ self.marks[others[hit]]
+        apart = np.bitwise_count(marks).sum(axis=-1, dtype=np.int64)
+        return hit[(100 + self.percent) * apart <= (100 - self.percent) * sizes[hit]]
 
 
 def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
@@ -149,30 +162,39 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     def meet(group: pa.Table) -> pa.Table:
         keys, names = exchange.unpack(group["keys"], np.int64), exchange.unpack(group["names"], np.int64)
         places = exchange.unpack(group["places"], _PLACE)
-        order = np.lexsort((names, keys))
+        # Within a word by size, so that each line only meets those after it whose size can match.
+        order = np.lexsort((names, places["size"], keys))
         order = order[np.concatenate(([True], (np.diff(keys[order]) != 0) | (np.diff(names[order]) != 0)))]
         keys, names, places = keys[order], names[order], places[order]
+        held = _Held(percent, places["size"], places["place"], places["mark"])
         starts, ends = exchange.runs(keys)
-        ones, others = [], []
-        for a, b in exchange.pairs_within(starts, ends, SMALL_GROUP):
-            hit = _may_match(percent, places[a], places[b])
+        run, step = np.repeat(np.arange(len(starts)), ends - starts), held.sizes.max() + 1
+        longest = np.minimum(100 * held.sizes // percent, step - 1)
+        last = np.searchsorted(run * step + held.sizes, run * step + longest, side="right")
+        ones, others, links = [], [], 0
+        large = ends - starts > SMALL_MARKED_GROUP
+        small = np.flatnonzero(~large[run])
+        for a, b in exchange.pairs_up_to(small, last[small]):
+            hit = held.may_match(a, b)
             ones.append(names[a[hit]])
             others.append(names[b[hit]])
-        large = ends - starts > SMALL_GROUP
+            links += len(hit)
+            if links > LINKS_AT_ONCE:
+                a, b = exchange.stars(np.concatenate(ones), np.concatenate(others))
+                ones, others, links = [a], [b], 0
+        shortest = -(-percent * held.sizes // 100)
+        first = np.searchsorted(run * step + held.sizes, run * step + shortest)
         for start, end in zip(starts[large], ends[large], strict=True):
-            # By size, so that each line only looks at those of a size that can match.
-            order = start + np.argsort(places["size"][start:end], kind="stable")
-            held, sizes = places[order], places["size"][order].astype(np.int64)
 
-            def near(x: int, rest: np.ndarray, held: np.ndarray = held, sizes: np.ndarray = sizes) -> np.ndarray:
-                low, high = np.searchsorted(sizes[rest], [-(-percent * sizes[x] // 100), 100 * sizes[x] // percent + 1])
+            def near(x: int, rest: np.ndarray, start: int = start) -> np.ndarray:
+                low, high = np.searchsorted(rest, (first[start + x] - start, last[start + x] - start))
                 hit = np.zeros(len(rest), dtype=bool)
-                hit[low:high] = _may_match(percent, held[rest[low:high]], held[x])
+                hit[low + held.may_match(start + x, start + rest[low:high])] = True
                 return hit
 
             a, b = exchange.spanning_links(end - start, near)
-            ones.append(names[order][a])
-            others.append(names[order][b])
+            ones.append(names[start + a])
+            others.append(names[start + b])
         a, b = exchange.stars(np.concatenate([names[:0], *ones]), np.concatenate([names[:0], *others]))
         return pa.table({"a": a, "b": b})
 
@@ -212,7 +234,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
         keys = members[starts[line] + place]
         order = np.lexsort((line, keys))
         keys, line = keys[order], line[order]
-        held = np.rec.fromarrays([sizes[line], place[order], marks[line]], dtype=_PLACE)
+        held = _Held(percent, sizes[line], place[order], marks[line])
         first, last = exchange.runs(keys)
         later, earlier, matched = [], [], np.zeros(len(sizes), dtype=bool)
 
@@ -232,7 +254,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
                 matched[b[hit]] = True
 
         for a, b in exchange.pairs_within(first, last, SMALL_GROUP):
-            hit = _may_match(percent, held[a], held[b])
+            hit = held.may_match(a, b)
             confirm(line[a[hit]], line[b[hit]])
         for start, end in zip(first[last - first > SMALL_GROUP], last[last - first > SMALL_GROUP], strict=True):
             waiting = np.arange(start + 1, end)
@@ -240,7 +262,7 @@ def repeated_lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
                 waiting = waiting[(waiting > one) & ~matched[line[waiting]]]
                 if not len(waiting):
                     break
-                hit = waiting[_may_match(percent, held[waiting], held[one])]
+                hit = waiting[held.may_match(one, waiting)]
                 if len(hit):
                     confirm(np.full(len(hit), line[one]), line[hit])
         if later:

@@ -331,9 +331,9 @@ def test_long_lines_with_common_rare_words_stay_apart():
     sets = [np.unique(np.concatenate([shared, rng.integers(0, 1 << 36, 240, dtype=np.uint64)])) for _ in range(200)]
     sizes = np.array([len(s) for s in sets])
     marks = line_dedup._marks(np.concatenate(sets), np.cumsum(sizes) - sizes)
-    places = np.rec.fromarrays([sizes, np.zeros(200, dtype=int), marks], dtype=line_dedup._PLACE)
+    held = line_dedup._Held(80, sizes, np.zeros(200, dtype=int), marks)
     ones, others = np.triu_indices(200, 1)
-    assert not line_dedup._may_match(80, places[ones], places[others]).any()
+    assert not len(held.may_match(ones, others))
 
 
 def test_columns_of_any_name_and_no_rows(spark, docs):
