@@ -89,7 +89,10 @@ def test_repeated_passages_go(docs):
     assert any(r[2] for r in expected)
 
 
-def test_repeated_lines_go(docs):
+@pytest.mark.parametrize("group,links", [(2048, 1 << 21), (1, 1 << 21), (2048, 0)], ids=["pairs", "large groups", "many links"])
+def test_repeated_lines_go(docs, monkeypatch, group, links):
+    monkeypatch.setattr(line_dedup, "SMALL_MARKED_GROUP", group)
+    monkeypatch.setattr(line_dedup, "LINKS_AT_ONCE", links)
     seen, expected = [], {}
     for doc, text, *_ in sorted((r for r in made_up_documents() if r[0] not in (None, 3) and r[1] is not None), key=lambda r: r[0]):
         kept = []
