@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators.identity import connected_components
+from tablegate.operators.identity import linked_components
 from tablegate.session import checkpoint_root
 
 #: Bytes of sets compared in one task; larger families are compared block against block.
@@ -184,8 +184,7 @@ def stars(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node of the links (a, b); the component is its smallest node."""
     checkpoint_root(links.sparkSession)
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
-    return connected_components(ends, "node", "key")
+    return linked_components(links)
 
 
 def membership_bits(keys: DataFrame, column: str) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.rows import row_digest, row_hash
 from tablegate.functions.text import normalized_card, normalized_email
-from tablegate.operators.identity import connected_components
+from tablegate.operators.identity import linked_components, value_links
 from tablegate.sources.files import read_landing_table
 
 # Relative standard error of the distinct-email sketch (about 0.9% at the
@@ -127,10 +127,12 @@ def identity_edges(df: DataFrame) -> DataFrame:
 def link_identities(df: DataFrame) -> DataFrame:
     """id, identity (smallest linked id) and group_size for every non-null id."""
     ids = df.where(F.col("id").isNotNull()).select("id").distinct()
-    comps = connected_components(identity_edges(df), "id", "key")
-    labelled = ids.join(comps, "id", "left").select("id", F.coalesce("component", "id").alias("identity"))
-    sizes = labelled.groupBy("identity").agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, "identity").select("id", "identity", "group_size")
+    linked = linked_components(value_links(identity_edges(df)))
+    sizes = linked.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    grouped = linked.join(sizes, "component").select(F.col("node").alias("id"), "component", "group_size")
+    return ids.join(grouped, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("identity"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size")
+    )
 
 
 def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import normalized_card, normalized_email
+from tablegate.operators.identity import connected_components, value_links
 from tablegate.plans import analytics, learning
 
 
@@ -173,3 +174,10 @@ def test_long_chain_links_in_few_rounds(spark):
     df = spark.createDataFrame(rows, "id int, email string, cc string")
     got = {r["id"]: (r["identity"], r["group_size"]) for r in analytics.link_identities(df).collect()}
     assert got == {i: (0, n + 1) for i in range(n + 1)}
+
+
+def test_only_shared_values_make_links(spark):
+    # Made-up edges for the test: x is used by 3, 1 and 2, y by 3 alone.
+    edges = spark.createDataFrame([(3, "x"), (1, "x"), (2, "x"), (3, "y"), (3, None)], "id int, key string")
+    assert sorted(tuple(r) for r in value_links(edges).collect()) == [(2, 1), (3, 1)]
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
