@@ -72,22 +72,28 @@ def golden_records(users: DataFrame, identities: DataFrame) -> DataFrame:
     """One record per identity: each field's latest usable value, chosen on its own.
 
     ``identities`` has id, identity and group_size.  Null, NaN, '' and spaces are not usable.  At equal times
-    the greatest value is taken.  Values are first reduced per id, in the tasks that read them.
+    the greatest value is taken.  Values are first reduced per id, in the tasks that read them; only those of
+    ids that share their identity with others are then brought together.
     """
     fields = [field for field in users.schema if field.name not in ("id", "registration_dttm")]
 
     def candidate(field: T.StructField) -> Column:
         value = F.col(field.name)
-        # The text tells 0.0 from -0.0, which are equal as numbers.
-        return F.struct(F.col("registration_dttm").alias("time"), value.alias("value"), value.cast("string").alias("text"))
+        parts = [F.col("registration_dttm").alias("time"), value.alias("value")]
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            # The text tells 0.0 from -0.0, which are equal as numbers.
+            parts.append(value.cast("string").alias("text"))
+        return F.struct(*parts)
 
     best = [F.max(F.when(_usable(field), candidate(field))).alias(field.name) for field in fields]
     per_id = users.where("id is not null").groupBy("id").agg(F.max("registration_dttm").alias("last_registration"), *best)
-    joined = per_id.join(identities, "id").groupBy("identity").agg(
+    named = per_id.join(identities, "id").drop("id")
+    merged = named.where("group_size > 1").groupBy("identity").agg(
         F.first("group_size").alias("group_size"),
         F.max("last_registration").alias("last_registration"),
         *(F.max(field.name).alias(field.name) for field in fields),
     )
+    joined = named.where("group_size = 1").unionByName(merged)
     return joined.select("identity", "group_size", "last_registration", *(F.col(f.name)["value"].alias(f.name) for f in fields))
 
 

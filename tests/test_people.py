@@ -188,3 +188,12 @@ def test_value_shifts_match_plain_counts(spark):
     nothing = comparison.compare_values(frames[0], frames[1].limit(0)).collect()
     assert len(nothing) == 3 and all(r.new_null_share is None and r.unseen_share is None and r["shift"] is None for r in nothing)
     assert spark_rows(comparison.compare_values(*frames).select("shift")).keys() == spark_rows(comparison.compare_values(*frames[::-1]).select("shift")).keys()
+
+
+def test_golden_record_of_a_single_id_is_not_regrouped(spark):
+    # Made-up users for the test; 1 and 2 are one person.
+    users = spark.createDataFrame([(1, 1, "a", -0.0), (2, 2, " ", 0.0), (3, 1, "c", None)], "id int, registration_dttm int, title string, salary double")
+    linked = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 3, 1)], "id int, identity int, group_size long")
+    found = people.golden_records(users, linked)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 2, "a", 0.0), (3, 1, 1, "c", None)]
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
