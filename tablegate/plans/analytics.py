@@ -144,7 +144,5 @@ def identity_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many identities have each group size, to watch for over-linking
     through shared gateways or placeholder values: group_size, identities, ids."""
     linked = link_identities(_users(spark, data_dir))
-    per_identity = linked.groupBy("identity").agg(F.count(F.lit(1)).alias("group_size"))
-    return per_identity.groupBy("group_size").agg(
-        F.count(F.lit(1)).alias("identities"), (F.count(F.lit(1)) * F.col("group_size")).alias("ids")
-    )
+    ids = linked.groupBy("group_size").agg(F.count(F.lit(1)).alias("ids"))
+    return ids.select("group_size", F.expr("ids div group_size").alias("identities"), "ids")

@@ -167,6 +167,11 @@ def test_group_size_distribution_adds_up(spark, sf):
     assert all(r["ids"] == r["identities"] * r["group_size"] for r in sizes)
 
 
+def test_group_sizes_are_counted_once(spark, sf):
+    plan = analytics.identity_group_sizes(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [group_size" in plan and "Aggregate [identity" not in plan
+
+
 def test_long_chain_links_in_few_rounds(spark):
     # Made-up chain for the test: id i shares an email with id i + 1.
     n = 64
