@@ -44,7 +44,9 @@ def merge_versions(history: DataFrame | None, batch: DataFrame, key: str, time:
     if history is not None:
         stored = history.drop("valid_to")
         new = stored.unionByName(new.join(stored.select(key, "valid_from"), [key, "valid_from"], "left_anti"))
-    ended = with_next(new, key, "valid_from", "valid_to")
+    # Ends follow from the times alone, so the other columns stay where they are.
+    ends = with_next(new.select(key, "valid_from"), key, "valid_from", "valid_to")
+    ended = new.join(ends, [key, "valid_from"])
     return ended.select(
         key, "valid_from", "valid_to", *(F.col(c).alias(c, metadata=batch.schema[c].metadata) for c in others)
     )

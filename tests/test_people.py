@@ -14,6 +14,7 @@ from compare import assert_same, duck_connection, spark_rows
 from tablegate.functions.tokens import read_key, tokenised
 from tablegate.operators.asof import attach_state
 from tablegate.operators.history import merge_versions
+from tablegate.operators import history
 from tablegate.plans import comparison, people
 from tablegate.session import new_work_dir
 from tablegate.sources import replace
@@ -190,6 +191,16 @@ def test_value_shifts_match_plain_counts(spark):
     assert spark_rows(comparison.compare_values(*frames).select("shift")).keys() == spark_rows(comparison.compare_values(*frames[::-1]).select("shift")).keys()
 
 
+def test_only_times_are_sorted_to_end_versions(spark, monkeypatch):
+    # Made-up registrations for the test.
+    batch = spark.createDataFrame([(1, 10, "a"), (1, 20, "b"), (2, 5, "c")], "id int, at int, title string")
+    seen, with_next = [], history.with_next
+    monkeypatch.setattr(history, "with_next", lambda rows, *names: seen.append(rows.columns) or with_next(rows, *names))
+    found = history.merge_versions(None, batch, "id", "at").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 10, 20, "a"), (1, 20, None, "b"), (2, 5, None, "c")]
+    assert seen == [["id", "valid_from"]]
+
+
 def test_golden_record_of_a_single_id_is_not_regrouped(spark):
     # Made-up users for the test; 1 and 2 are one person.
     users = spark.createDataFrame([(1, 1, "a", -0.0), (2, 2, " ", 0.0), (3, 1, "c", None)], "id int, registration_dttm int, title string, salary double")
