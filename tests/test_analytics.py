@@ -186,3 +186,11 @@ def test_only_shared_values_make_links(spark):
     edges = spark.createDataFrame([(3, "x"), (1, "x"), (2, "x"), (3, "y"), (3, None)], "id int, key string")
     assert sorted(tuple(r) for r in value_links(edges).collect()) == [(2, 1), (3, 1)]
     assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_size_estimates_stay_small_over_rounds(spark):
+    # Made-up chain for the test: nodes i and i + 1 share value i.
+    edges = spark.createDataFrame([(i + side, i) for i in range(200) for side in (0, 1)], "id int, key int")
+    found = connected_components(edges)
+    assert found.where("component = 0").count() == 201
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 300
