@@ -6,8 +6,8 @@ exact:
 
 1. Runs are ordered by rarity.  Linked sets share one of their rarest runs
    (prefix filter), so each set is sent to the groups of those runs only.
-2. A set is also a point: runs are hashed into groups and counted, with more
-   groups for sets of ``LARGE`` runs and more.
+2. A set is also a point: runs are hashed into groups and counted.  Sets are
+   classed by size, as larger ones need more groups to be told apart.
    The sum of the coordinate minima of two points bounds the sets' overlap.
    An R-tree over the points finds the neighbours that the bound allows; a
    group passes on as many links as connect them, never all its pairs.
@@ -20,6 +20,7 @@ runs are known by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,11 +31,27 @@ from pyspark.sql import functions as F
 from tablegate.llm import exchange
 from tablegate.llm.words import mix, shingle_sets, slices, windows, word_hashes
 
-#: Groups of a point, for small and for large sets; few groups tell large sets apart badly.
-SMALL_GROUPS, LARGE_GROUPS, LARGE = 16, 128, 1500
+#: Sets of fewer runs are in the first size class; each further class reaches four times as far.
+SMALL = 512
 LEAF = 32
 
 
+def size_class(runs: int) -> int:
+    return max(0, (runs // SMALL).bit_length() + 1) // 2
+
+
+def group_number(number: int, percent: int) -> int:
+    """Groups of a point in a size class, a power of two.
+
+    Points of unrelated sets of n runs differ by about 1.13 * sqrt(n * groups), give or take
+    0.85 * sqrt(n).  With four times that to spare, it is more than linked sets can differ by.
+    With fewer groups chance links join most of a large corpus into one family.
+    """
+    root = math.sqrt(SMALL << 2 * number)
+    least = ((2 * (100 - percent) / (100 + percent) * root + 4 * 0.85) / 1.13) ** 2
+    return 1 << math.ceil(math.log2(least))
+
+
 class CountTree:
     """An R-tree over count vectors: boxes of ``LEAF`` points, and boxes of ``LEAF`` boxes.
 
@@ -127,8 +144,19 @@ def set_table(docs: DataFrame, id_column: str, text_column: str, width: int) ->
     )
 
 
-def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between set fingerprints that the count vectors allow."""
+def _class_buckets(sets: DataFrame, size: int) -> dict[int, int]:
+    """Buckets of each size class, by its share of all runs: a point goes to many buckets of its class."""
+    bits = F.length(F.bin("n_shingles")).alias("bits")
+    runs: dict[int, int] = {}
+    for length, held in sets.where("n_shingles > 0").groupBy(bits).agg(F.sum("n_shingles")).collect():
+        number = size_class(1 << length - 1)
+        runs[number] = runs.get(number, 0) + held
+    buckets = exchange.group_count(sets.sparkSession, size, 8 << 20)
+    return {number: -(-buckets * held // sum(runs.values())) for number, held in runs.items()}
+
+
+def _family_links(texts: DataFrame, buckets: dict[int, int], width: int, percent: int) -> DataFrame:
+    """Links (a, b) between set fingerprints that the count vectors allow; ``buckets`` has a number for each size class."""
 
     def all_runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch, "text"):
@@ -136,13 +164,12 @@ def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> Data
 
     spark = texts.sparkSession
     frequency = spark.sparkContext.broadcast(exchange.frequency_cells(texts, all_runs))
-    buckets = exchange.group_count(spark, size, 16 << 20)
 
-    def packed_class(sets: dict[int, tuple[np.ndarray, np.ndarray]], groups: int) -> pa.RecordBatch:
+    def packed_class(sets: dict[int, tuple[np.ndarray, np.ndarray]], number: int) -> pa.RecordBatch:
         """Rare runs by bucket; a set's name, size and point go to each of its buckets once."""
         keys = np.concatenate([rare for rare, _ in sets.values()])
         owner = np.repeat(np.arange(len(sets)), [len(rare) for rare, _ in sets.values()])
-        bucket = (keys % np.uint64(buckets)).astype(np.int64)
+        bucket, groups = (keys % np.uint64(buckets[number])).astype(np.int64), group_number(number, percent)
         order = np.lexsort((owner, bucket))
         keys, owner, bucket = keys[order], owner[order], bucket[order]
         starts, ends = exchange.runs(bucket * len(sets) + owner)
@@ -162,27 +189,26 @@ def _family_links(texts: DataFrame, size: int, width: int, percent: int) -> Data
         counts = frequency.value
         for batch in batches:
             for part in slices(batch, "text", 16 << 20):
-                small, large = {}, {}
+                classes, seen = {number: {} for number in buckets}, set()
                 for members in shingle_sets(part.column("text"), width):
                     name = fingerprint(members) if len(members) else None
-                    if name is None or name in small or name in large:
+                    if name is None or name in seen:
                         continue
+                    seen.add(name)
                     least = -(-percent * len(members) // 100)
                     rare = members[np.lexsort((members, counts[exchange.cells(members)]))[: len(members) - least + 1]]
-                    # A set just below the border may be linked to either class.
-                    if len(members) < LARGE:
-                        small[name] = rare, members
-                    if 100 * len(members) >= percent * LARGE:
-                        large[name] = rare, members
-                if small:
-                    yield packed_class(small, SMALL_GROUPS)
-                if large:
-                    yield packed_class(large, LARGE_GROUPS)
+                    # Two sets meet in the class of the larger one.
+                    for number in range(size_class(len(members)), size_class(100 * len(members) // percent) + 1):
+                        if number in classes:
+                            classes[number][name] = rare, members
+                for number, held in classes.items():
+                    if held:
+                        yield packed_class(held, number)
 
     def meet(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         points = np.concatenate(
             [
-                np.frombuffer(row.as_buffer(), dtype=f"u{size.as_py()}").reshape(-1, key[1].as_py()).astype(np.int32)
+                np.frombuffer(row.as_buffer(), dtype=f"u{size.as_py()}").reshape(-1, key[1].as_py())
                 for row, size in zip(group["points"], group["point_bytes"], strict=True)
             ]
         )
@@ -249,7 +275,7 @@ def _true_links(texts: DataFrame, families: DataFrame, width: int, percent: int)
             )
             return 100 * shared >= percent * (sizes[others] + sizes[member] - shared)
 
-        groups = LARGE_GROUPS if sizes.max() >= LARGE else SMALL_GROUPS
+        groups = group_number(size_class(int(sizes.max())), percent)
         a, b = connect(np.array([count_vector(s, groups) for s in sets]), sizes, percent, decide)
         return pa.table({"a": names[a], "b": names[b]})
 
@@ -272,7 +298,7 @@ def similar_components(
     size = exchange.text_size(docs, text_column)
     exchange.checkpoint_root(docs.sparkSession)
     sets = set_table(docs, id_column, text_column, width).checkpoint()
-    loose = exchange.components(_family_links(texts, size, width, percent))
+    loose = exchange.components(_family_links(texts, _class_buckets(sets, size), width, percent))
     sizes = sets.where("set_id is not null").select(F.col("set_id").alias("node"), "n_shingles").distinct()
     families = loose.join(sizes, "node").checkpoint()
     linked = exchange.components(_true_links(texts, families, width, percent))

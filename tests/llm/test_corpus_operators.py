@@ -70,6 +70,24 @@ def test_groups_match_all_pairs(docs):
     assert found == {(doc, len(sets[doc]), root[doc]) for doc in sets}
 
 
+@pytest.mark.parametrize("runs_each", [300, 1500, 6000])
+def test_unrelated_sets_make_no_family(runs_each):
+    made_up = np.random.default_rng(5).integers(0, 1 << 63, (60, runs_each), dtype=np.uint64)
+    made_up[1, : runs_each * 9 // 10] = made_up[0, : runs_each * 9 // 10]
+    groups = similar_documents.group_number(similar_documents.size_class(runs_each), 80)
+    points = np.array([similar_documents.count_vector(members, groups) for members in made_up])
+    a, b = similar_documents.connect(points, np.full(60, runs_each), 80)
+    assert list(zip(a.tolist(), b.tolist())) == [(0, 1)]
+
+
+def test_linked_sets_of_different_size_classes_meet(spark):
+    # Texts made up for the test: the shorter of each pair is in a lower size class.
+    texts = [" ".join(f"{name}{n}" for n in range(length)) for name, length in [("a", 500), ("a", 530), ("b", 1900), ("b", 2100)]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = similar_documents.similar_components(table, width=5, percent=80)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
+
+
 def test_repeated_passages_go(docs):
     first, rows = {}, [(doc, split(text)) for doc, text, *_ in made_up_documents()]
     for doc, words in rows:
