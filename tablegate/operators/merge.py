@@ -67,12 +67,16 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "id", order: s
     )
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+def snapshot_diff(old: DataFrame, new: DataFrame, key: str | None = None) -> DataFrame:
     """Distinct rows present in exactly one snapshot, with change
     'added' (only in ``new``) or 'removed' (only in ``old``).
 
-    Both sides are tagged and grouped once by all columns.
+    Both sides are tagged and grouped once by all columns.  With ``key``, by
+    which ``new`` was stored (``write_by_key``), only the rows of ``old`` are
+    shuffled, to where ``new`` has their key: equal rows have equal keys.
     """
+    if key is not None:
+        old = old.repartition(int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     both = old.withColumn("_new", F.lit(False)).union(new.select(*old.columns).withColumn("_new", F.lit(True)))
     sides = both.groupBy(*old.columns).agg(F.min("_new").alias("_only_new"), F.max("_new").alias("_any_new"))
     change = F.when(F.col("_only_new"), "added").otherwise("removed").alias("change")

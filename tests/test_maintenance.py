@@ -1,5 +1,7 @@
 """Merges, backfills, partitioned writes and multi-source curation."""
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from compare import assert_same, duck_connection
 from tablegate.operators.merge import append_new_rows, snapshot_diff, upsert_latest
 from tablegate.plans import maintenance, curate
 from tablegate.session import list_files
-from tablegate.sources.sinks import write_table
+from tablegate.sources.sinks import TargetExists, write_by_key, write_table
 
 TAG = {"tag": "this column has been modified"}
 
@@ -76,6 +78,35 @@ def test_snapshot_diff_marks_sides(spark):
     assert got == [(2, "b", "removed"), (3, "c", "added")]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_stored_by_key_stay_where_they_are(spark, scratch):
+    # Made-up rows, one key being null and one text holding a quote.
+    rows = spark.createDataFrame([(n, f"it's {n}") for n in range(50)] + [(None, "x")], "id int, v string")
+    stored = write_by_key(rows, f"{scratch}/it's", "id")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert stored.inputFiles() and all("/it's/" in unquote(path) for path in stored.inputFiles())
+    assert "Exchange" not in _plan(stored.groupBy("id").count())
+    with pytest.raises(TargetExists):
+        write_by_key(rows, f"{scratch}/it's", "id")
+    assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("by_key_")]
+
+
+def test_snapshots_compared_by_key(spark, scratch):
+    # Made-up snapshots; rows without a key count like any other.
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n"), (None, "m"), (4, None)], "id int, v string")
+    new = write_by_key(spark.createDataFrame([(1, "a"), (2, "c"), (None, "n"), (4, None)], "id int, v string"), scratch, "id")
+    assert sorted(map(str, snapshot_diff(old, new, "id").collect())) == sorted(map(str, snapshot_diff(old, new).collect()))
+    assert snapshot_diff(old, new, "id").count() == 3
+
+
+def test_curated_snapshots_shuffle_only_the_old_one(spark, sf):
+    plan = _plan(maintenance.curated_snapshot_diff(spark, sf))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Union") < plan.index("Exchange")
+
+
 def test_backfill_touches_one_month_only(spark, sf):
     out = maintenance.backfill_by_month(spark, sf)
     assert out.schema["cc_mod"].metadata == TAG
