@@ -27,7 +27,7 @@ from tablegate.functions.rows import row_digest
 from tablegate.operators.columns import MODIFIED_TAG, rename_column, tag_column
 from tablegate.operators.contracts import audit_file_list
 from tablegate.session import make_dirs, readable_path
-from tablegate.streaming.common import MAX_FILE_AGE, read_changelog, run_to_end, write_epoch
+from tablegate.streaming.common import MAX_FILE_AGE, read_changelog, run_to_end, state_on_disk, write_epoch
 
 ROW_KEY = "_row_key"
 VIOLATION_SCHEMA = "file_path string, rule string, column_name string, expected_type string, actual_type string"
@@ -108,7 +108,8 @@ def start_curate(
         .option("checkpointLocation", f"{work}/checkpoints/curate")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(f"{work}/sink")
+    with state_on_disk(spark):
+        return writer.start(f"{work}/sink")
 
 
 def curate_stream(
