@@ -10,10 +10,10 @@ from tablegate.functions.exports import parse_export_lines
 from tablegate.operators.dedup import latest_per_key
 from tablegate.plans.curate import contract_v1, curate_frame
 from tablegate.plans.landing import route_files
-from tablegate.session import new_work_dir
+from tablegate.session import list_names, new_work_dir
 from tablegate.streaming import jobs
-from tablegate.streaming.common import file_stream
-from tablegate.streaming.curation import curate_stream
+from tablegate.streaming.common import STATE_STORE, file_stream, run_to_end
+from tablegate.streaming.curation import curate_stream, start_curate
 from tablegate.streaming.landing import route_stream
 
 
@@ -55,6 +55,15 @@ def test_curation_stream_resumes_after_restart(spark, sf, users):
     assert spark_rows(out) == spark_rows(curate_frame(users, contract))
 
 
+def test_curation_state_is_kept_on_disk(spark, sf, users):
+    work = new_work_dir(spark, "test-state")
+    users.limit(20).write.parquet(f"{work}/gated/epoch=0")
+    run_to_end(start_curate(spark, contract_v1(spark, sf), work))
+    # Only the RocksDB store writes its snapshots as archives.
+    assert any(name.endswith(".zip") for name in list_names(spark, f"{work}/checkpoints/curate/state/0/0"))
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_hourly_counts_match_batch(spark, sf, users):
     out = jobs.stream_registrations_per_hour(spark, sf)
     batch = users.where(F.col("registration_dttm").isNotNull()).groupBy(
